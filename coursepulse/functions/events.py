@@ -36,7 +36,7 @@ def parse_sale_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     kinds = {k: _kind(v, k) for k in REQUIRED_TEXT + ["price"]}
     date_text = F.try_variant_get(v, "$.sale_date", "string")
     real_date = F.when(date_text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                       F.try_to_date(date_text, F.lit("yyyy-MM-dd")))
+                       F.try_to_date(date_text, "yyyy-MM-dd"))
     price_kind = kinds["price"]
     price = F.try_variant_get(v, "$.price", MONEY.simpleString())
     price_ok = (price_kind.isNull() | (price_kind == "VOID") | price.isNotNull())

@@ -73,8 +73,14 @@ def connection_key_check(visits: DataFrame) -> DataFrame:
         F.coalesce(copies.select("exact_copies").scalar(), F.lit(0)).cast("bigint").alias("exact_copies"))
 
 
+_NUMBER = r"^[+-]?(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?$"
+
+
 def _fraction_digits(text):
-    return F.length(F.regexp_extract(text, r"\.(\d*)$", 1))
+    """Fractional digits a decimal text needs once its exponent is applied (0E-9 needs 9)."""
+    digits = F.length(F.regexp_extract(text, _NUMBER, 2))
+    exponent = F.coalesce(F.regexp_extract(text, _NUMBER, 3).try_cast("int"), F.lit(0))
+    return F.greatest(digits - exponent, F.lit(0))
 
 
 def fits(text, dtype: T.DataType):
@@ -82,9 +88,9 @@ def fits(text, dtype: T.DataType):
     if isinstance(dtype, T.StringType):
         return F.lit(True)
     if isinstance(dtype, T.DateType):
-        return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull()
+        return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     if isinstance(dtype, T.DecimalType):
-        return (text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+        return (text.rlike(_NUMBER) & text.rlike(r"\d")
                 & (_fraction_digits(text) <= dtype.scale)
                 & text.try_cast(dtype).isNotNull())
     return text.try_cast(dtype).isNotNull()

@@ -94,8 +94,13 @@ def course_summary(daily: DataFrame) -> DataFrame:
         .alias("avg_daily_revenue"))
 
 
-POPULARITY_ORDER = [F.col("total_revenue").desc_nulls_last(), F.col("course_id").asc_nulls_first()]
-COURSE_DATE_ORDER = [F.col("course_id").asc_nulls_first(), F.col("sale_date").asc_nulls_first()]
+def popularity_order() -> list[Column]:
+    """Highest total revenue first, ties by course id."""
+    return [F.col("total_revenue").desc_nulls_last(), F.col("course_id").asc_nulls_first()]
+
+
+def course_date_order() -> list[Column]:
+    return [F.col("course_id").asc_nulls_first(), F.col("sale_date").asc_nulls_first()]
 
 
 def sales_trend(mart: DataFrame, start, as_of=None) -> DataFrame:

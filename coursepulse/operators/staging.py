@@ -21,7 +21,8 @@ _SALE_TYPES = [
 ]
 
 
-def stage_sales(raw: DataFrame, money_type: T.DataType | None = MONEY) -> DataFrame:
+def stage_sales(raw: DataFrame, money_type: T.DataType | None = MONEY,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed sales: every raw row kept, text unchanged, with ``sale_year`` and ``sale_month``.
 
     Columns are found by name.  A value that cannot be typed stops the job.
@@ -33,9 +34,10 @@ def stage_sales(raw: DataFrame, money_type: T.DataType | None = MONEY) -> DataFr
     for name, target in _SALE_TYPES:
         target = target or money_type or types[name]
         cols.append(strict_cast(F.col(name), types[name], target, name))
-    staged = raw.select(*cols)
-    return staged.select("*", year_of(F.col("sale_date")).alias("sale_year"),
-                         month_of(F.col("sale_date")).alias("sale_month"))
+    staged = raw.select(*cols, *keep)
+    return staged.select(*[n for n, _ in _SALE_TYPES],
+                         year_of(F.col("sale_date")).alias("sale_year"),
+                         month_of(F.col("sale_date")).alias("sale_month"), *keep)
 
 
 def completed(sales: DataFrame) -> DataFrame:

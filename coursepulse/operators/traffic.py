@@ -24,7 +24,9 @@ def hourly_traffic(visits: DataFrame, time_col: str = "visit_time") -> DataFrame
         F.count(F.lit(1)).alias("total_visits"))
 
 
-TRAFFIC_ORDER = [F.col("total_visits").desc(), F.col("visit_hour").asc()]
+def traffic_order() -> list[Column]:
+    """Busiest hour first, ties by hour."""
+    return [F.col("total_visits").desc(), F.col("visit_hour").asc()]
 
 
 def hourly_audience(visits: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -35,9 +37,13 @@ def hourly_audience(visits: DataFrame, by: list[str] | None = None) -> DataFrame
         F.count_distinct("user_id").alias("unique_users"))
 
 
-PEAK_ORDER = [F.col("total_views").desc(), F.col("connection_hour").asc()]
-DEVICE_ORDER = [F.col("total_views").desc(), F.col("connection_hour").asc_nulls_first(),
-                F.col("device").asc_nulls_first()]
+def peak_order() -> list[Column]:
+    return [F.col("total_views").desc(), F.col("connection_hour").asc()]
+
+
+def device_order() -> list[Column]:
+    return [F.col("total_views").desc(), F.col("connection_hour").asc_nulls_first(),
+            F.col("device").asc_nulls_first()]
 
 
 def approx_hourly_audience(visits: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def sales_trend_report(spark: SparkSession, tables_dir: str, start="2026-01-01",
                        as_of=None) -> DataFrame:
     """Daily and MTD revenue per course from ``start`` through ``as_of`` (default today)."""
     return sales.sales_trend(mart_of(spark, tables_dir), start, as_of).orderBy(
-        *sales.COURSE_DATE_ORDER)
+        *sales.course_date_order())
 
 
 SALES_TREND_REPORT_SQL = with_mart("""
@@ -122,7 +122,7 @@ FROM per, tot
 
 def course_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time popularity: totals and mean daily revenue per course, best first."""
-    return sales.course_summary(mart_of(spark, tables_dir)).orderBy(*sales.POPULARITY_ORDER)
+    return sales.course_summary(mart_of(spark, tables_dir)).orderBy(*sales.popularity_order())
 
 
 POPULARITY_SQL = with_mart("""

@@ -34,7 +34,7 @@ SELECT connection_id, user_id, visit_time, CAST(hour(visit_time) AS INTEGER) AS
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per hour of day, busiest first."""
-    return traffic.hourly_traffic(_visits(spark, tables_dir)).orderBy(*traffic.TRAFFIC_ORDER)
+    return traffic.hourly_traffic(_visits(spark, tables_dir)).orderBy(*traffic.traffic_order())
 
 
 HOURLY_TRAFFIC_SQL = """
@@ -45,7 +45,7 @@ FROM user_connections GROUP BY 1 ORDER BY total_visits DESC, visit_hour
 
 def peak_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views and distinct users per hour of day, busiest first."""
-    return traffic.hourly_audience(_visits(spark, tables_dir)).orderBy(*traffic.PEAK_ORDER)
+    return traffic.hourly_audience(_visits(spark, tables_dir)).orderBy(*traffic.peak_order())
 
 
 PEAK_TIME_REPORT_SQL = """
@@ -57,7 +57,7 @@ FROM user_connections GROUP BY 1 ORDER BY total_views DESC, connection_hour
 
 def hourly_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_audience(_visits(spark, tables_dir), by=["device"]).orderBy(
-        *traffic.DEVICE_ORDER)
+        *traffic.device_order())
 
 
 HOURLY_BY_DEVICE_SQL = """

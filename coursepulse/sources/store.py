@@ -6,9 +6,14 @@ Layouts:
   stream micro-batch) is replaced with dynamic partition overwrite, which
   rewrites exactly the partitions present in the new batch; a month is read with
   partition pruning on year and month.
-- MTD mart: ``sale_year=Y/sale_month=M/sale_date=D``.  A month is rebuilt by
-  overwriting its ``sale_year=Y/sale_month=M`` folder as a whole, which clears
-  days that lost all their sales and leaves other months untouched.
+- MTD mart: ``sale_year=Y/sale_month=M/sale_date=D``, so a date-range read
+  scans only its days.  A month is rebuilt by overwriting its
+  ``sale_year=Y/sale_month=M`` folder as a whole, which clears days that lost
+  all their sales and leaves other months untouched.
+- Refreshed MTD mart: ``sale_year=Y/sale_month=M``, rows sorted by course and
+  date.  A month is the unit a refresh rewrites, so all months a batch touches
+  are replaced by one job with dynamic partition overwrite; day filters still
+  skip row groups through Parquet statistics.
 
 Both are read back with an explicit schema, so partition values keep their
 declared types and null partitions come back as nulls.
@@ -50,14 +55,44 @@ def overwrite_mart_month(month_rows: DataFrame, path: str, year, month) -> None:
      .parquet(month_path(path, year, month)))
 
 
-def read_mart(spark: SparkSession, path: str) -> DataFrame:
+def read_mart(spark: SparkSession, path: str, partitions: list[str] = MART_PARTITIONS) -> DataFrame:
     """The stored mart in mart column order; empty if nothing was stored yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], MTD_MART)
-    stored = spark.read.schema(_reorder(MTD_MART, MART_PARTITIONS)).parquet(path)
+    stored = spark.read.schema(_reorder(MTD_MART, partitions)).parquet(path)
     return stored.select(*MTD_MART_COLUMNS)
 
 
+MONTH_PARTITIONS = ["sale_year", "sale_month"]
+
+
+def replace_mart_months(months_rows: DataFrame, path: str, months: list[tuple]) -> None:
+    """Replace the stored months ``months`` of a month-partitioned mart with ``months_rows``.
+
+    Months with rows are replaced together by one dynamic-overwrite job.  A
+    month left without any row has its folder overwritten empty, so it cannot
+    keep stale days.
+    """
+    rows = months_rows.select(*MTD_MART_COLUMNS)
+    (rows.repartition(*MONTH_PARTITIONS).sortWithinPartitions(*MONTH_PARTITIONS, "course_id", "sale_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*MONTH_PARTITIONS).parquet(path))
+    present = {(r.sale_year, r.sale_month) for r in rows.select(*MONTH_PARTITIONS).distinct().collect()}
+    for year, month in months:
+        if (year, month) not in present and path_exists(spark_of(rows), month_path(path, year, month)):
+            empty = rows.limit(0).drop(*MONTH_PARTITIONS)
+            empty.write.mode("overwrite").parquet(month_path(path, year, month))
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
+def read_month_mart(spark: SparkSession, path: str) -> DataFrame:
+    """A month-partitioned mart in mart column order."""
+    return read_mart(spark, path, MONTH_PARTITIONS)
+
+
 def staged_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
     fields = list(STAGED_SALES.fields) + [T.StructField(batch_col, batch_type)]
     return _reorder(T.StructType(fields), ["sale_year", "sale_month", batch_col])
@@ -77,6 +112,17 @@ def read_staged(spark: SparkSession, path: str, batch_col: str, batch_type: T.Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_staged_months(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,
+                       months: list[tuple]) -> DataFrame:
+    """Staged rows of the given (year, month) pairs; only those month folders are listed."""
+    schema = staged_schema(batch_col, batch_type)
+    paths = [month_path(path, y, m) for y, m in months]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+
+
 def in_month(year, month):
     """Null-safe filter on a (year, month) pair, so the null month can be addressed too."""
     return (F.col("sale_year").eqNullSafe(F.lit(year).cast("int"))
