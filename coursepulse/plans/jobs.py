@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.operators import dedup, quality, sales, traffic
+from coursepulse.plans.sql import with_mart
 from coursepulse.operators.ranking import serial_numbers
 from coursepulse.operators.staging import extract_day, stage_connections
 from coursepulse.schemas import MONEY, MTD_MART, MTD_MART_COLUMNS
@@ -216,3 +217,45 @@ def activity_log_append(spark: SparkSession, tables_dir: str, now: dt.datetime |
     logs = read_table(spark, tables_dir, "activity_logs")
     return append_activity(spark, logs, f"{work_dir(spark, 'activity_log')}/log",
                            [F.col("event_time"), F.col("id")], now)
+
+
+# Reference statements over views named like the raw tables (DuckDB SQL).
+
+SALES_DATA_TESTS_SQL = """
+SELECT 'unique' AS test_name, 'order_id' AS column_name, count(*) AS failures, count(*) = 0 AS passed
+FROM (SELECT order_id FROM course_sales WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1) d
+UNION ALL SELECT 'not_null', 'order_id', count(*) FILTER (WHERE order_id IS NULL),
+                 count(*) FILTER (WHERE order_id IS NULL) = 0 FROM course_sales
+UNION ALL SELECT 'not_null', 'course_id', count(*) FILTER (WHERE course_id IS NULL),
+                 count(*) FILTER (WHERE course_id IS NULL) = 0 FROM course_sales
+UNION ALL SELECT 'not_null', 'price', count(*) FILTER (WHERE price IS NULL),
+                 count(*) FILTER (WHERE price IS NULL) = 0 FROM course_sales
+"""
+
+CHECK_UNIQUE_ORDERS_SQL = """
+SELECT order_id, count(*) AS n_rows FROM course_sales WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE order_id IS NULL) AS null_order_id,
+       count(*) FILTER (WHERE course_id IS NULL) AS null_course_id,
+       count(*) FILTER (WHERE price IS NULL) AS null_price
+FROM course_sales
+"""
+
+INCREMENTAL_EXTRACT_SQL = """
+SELECT * FROM course_sales
+WHERE loaded_at >= TIMESTAMP '2026-02-28 00:00:00' AND loaded_at < TIMESTAMP '2026-03-01 00:00:00'
+"""
+
+CHECK_MART_TYPES_SQL = with_mart("""
+SELECT column_name, declared_type, total_rows, null_values, CAST(0 AS BIGINT) AS bad_values FROM (
+  SELECT 'sale_date' AS column_name, 'DATE' AS declared_type, count(*) AS total_rows,
+         count(*) FILTER (WHERE sale_date IS NULL) AS null_values FROM mart
+  UNION ALL SELECT 'course_id', 'STRING', count(*), count(*) FILTER (WHERE course_id IS NULL OR course_id = '')
+  FROM mart
+  UNION ALL SELECT 'daily_revenue', 'NUMERIC', count(*), count(*) FILTER (WHERE daily_revenue IS NULL) FROM mart
+  UNION ALL SELECT 'mtd_cumulative_revenue', 'NUMERIC', count(*),
+                   count(*) FILTER (WHERE mtd_cumulative_revenue IS NULL) FROM mart) r
+""")

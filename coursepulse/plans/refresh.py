@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from coursepulse.operators import dedup, quality, sales, traffic
 from coursepulse.operators.staging import stage_sales
 from coursepulse.plans.jobs import POPULARITY_FILE, DAILY_MART_FILE, load_course_marts
+from coursepulse.plans.sql import MART_COLUMNS, with_mart
 from coursepulse.schemas import COURSE_SALES
 from coursepulse.sources import store, warehouse
 from coursepulse.sources.paths import path_exists, work_dir
@@ -345,3 +346,6 @@ def staged_sales_upsert(spark: SparkSession, tables_dir: str, cutoff="2026-03-01
     _commit(spark, root, dedup.latest_order_state(raw.filter(F.col("loaded_at") < cut)))
     batch = raw.filter((F.col("loaded_at") >= cut) & F.col("order_id").isNotNull())
     return merge_orders(spark, root, batch)
+
+
+MONTH_REBUILD_SQL = with_mart(f"SELECT {MART_COLUMNS} FROM mart WHERE sale_year = 2026 AND sale_month = 1")

@@ -225,3 +225,41 @@ def course_views_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.coalesce(F.col("total_sales_count"), F.lit(0)).cast("bigint").alias("total_sales_count"),
                    F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(38,9)").alias("total_revenue")))
     return ranking.rank_desc(out, "views", "views_rank")
+
+
+SALES_ENGAGEMENT_SQL = """
+WITH kept AS (SELECT * FROM course_sales WHERE payment_status = 'COMPLETED'),
+sold AS (SELECT sale_date, course_id, count(order_id) AS daily_sales_count,
+                CAST(sum(price) AS DECIMAL(38,9)) AS daily_revenue
+         FROM kept GROUP BY sale_date, course_id),
+viewed AS (SELECT CAST(v.visit_time AS DATE) AS activity_date, c.course_id, count(*) AS views
+           FROM user_connections v JOIN course_catalog c
+             ON split_part(v.viewed_page, '?', 1) = c.detail_page
+           GROUP BY 1, 2)
+SELECT coalesce(w.activity_date, s.sale_date) AS activity_date,
+       CASE WHEN w.activity_date IS NOT NULL THEN w.course_id ELSE s.course_id END AS course_id,
+       CAST(coalesce(w.views, 0) AS BIGINT) AS views,
+       CAST(coalesce(s.daily_sales_count, 0) AS BIGINT) AS daily_sales_count,
+       CASE WHEN s.sale_date IS NULL THEN CAST(0 AS DECIMAL(38,9)) ELSE s.daily_revenue END AS daily_revenue,
+       CASE WHEN coalesce(w.views, 0) <> 0
+            THEN CAST(coalesce(s.daily_sales_count, 0) AS DOUBLE) / w.views END AS sales_per_view
+FROM viewed w FULL OUTER JOIN sold s
+  ON w.activity_date = s.sale_date AND w.course_id IS NOT DISTINCT FROM s.course_id
+WHERE coalesce(w.activity_date, s.sale_date) IS NOT NULL
+"""
+
+COURSE_VIEWS_RANK_SQL = """
+WITH kept AS (SELECT * FROM course_sales WHERE payment_status = 'COMPLETED'),
+sold AS (SELECT course_id, count(order_id) AS n, CAST(sum(price) AS DECIMAL(38,9)) AS revenue
+         FROM kept GROUP BY course_id),
+pages AS (SELECT split_part(viewed_page, '?', 1) AS page, count(*) AS views,
+                 count(DISTINCT user_id) AS unique_viewers
+          FROM user_connections WHERE viewed_page IS NOT NULL GROUP BY 1),
+base AS (SELECT c.course_id, c.title, CAST(coalesce(p.views, 0) AS BIGINT) AS views,
+                CAST(coalesce(p.unique_viewers, 0) AS BIGINT) AS unique_viewers,
+                CAST(coalesce(s.n, 0) AS BIGINT) AS total_sales_count,
+                CAST(coalesce(s.revenue, 0) AS DECIMAL(38,9)) AS total_revenue
+         FROM course_catalog c LEFT JOIN pages p ON p.page = c.detail_page
+         LEFT JOIN sold s ON s.course_id = c.course_id)
+SELECT *, CAST(rank() OVER (ORDER BY views DESC) AS INTEGER) AS views_rank FROM base
+"""
