@@ -39,7 +39,9 @@ def parse_sale_events(df: DataFrame, value_col: str = "value") -> DataFrame:
                        F.try_to_date(date_text, "yyyy-MM-dd"))
     price_kind = kinds["price"]
     price = F.try_variant_get(v, "$.price", MONEY.simpleString())
-    price_ok = (price_kind.isNull() | (price_kind == "VOID") | price.isNotNull())
+    numeric_kind = price_kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)") | (
+        price_kind == "STRING")
+    price_ok = price_kind.isNull() | (price_kind == "VOID") | (numeric_kind & price.isNotNull())
     reason = F.when(v.isNull(), F.lit("not valid JSON"))
     reason = reason.when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
     for key in REQUIRED_TEXT:
@@ -53,7 +55,7 @@ def parse_sale_events(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.try_variant_get(v, "$.order_id", "string").alias("order_id"),
         F.try_variant_get(v, "$.user_id", "string").alias("user_id"),
         F.try_variant_get(v, "$.course_id", "string").alias("course_id"),
-        price.alias("price"),
+        F.when(price_ok, price).alias("price"),
         F.try_variant_get(v, "$.payment_status", "string").alias("payment_status"),
         real_date.alias("sale_date"),
         reason.alias("reason"),
