@@ -62,11 +62,14 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     An ordered write range-partitions the rows, so part files follow one another
     in order without funnelling the mart through a single task.  Decimals are
     written as plain text (``0.000000000``, never ``0E-9``) so any loader reads
-    them exactly.
+    them exactly.  Text is written as stored: Spark's default trimming of
+    leading and trailing spaces on write is switched off.
     """
+    if order_by:
+        df = df.orderBy(*order_by)
     df = df.select(*[F.col(f.name).cast("string").alias(f.name)
                      if isinstance(f.dataType, T.DecimalType) else F.col(f.name)
                      for f in df.schema.fields])
-    if order_by:
-        df = df.orderBy(*order_by)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
