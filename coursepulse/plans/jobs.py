@@ -75,8 +75,8 @@ def run_course_analytics(spark: SparkSession, tables_dir: str, out_dir: str) ->
     from it.  Returns the popularity mart, best course first.
     """
     raw, _visits = _inputs(spark, tables_dir, "course_sales", "user_connections")
-    store.write_mart(sales.mtd_mart(raw), f"{out_dir}/mart")
-    mart = store.read_mart(spark, f"{out_dir}/mart")
+    sales.mtd_mart(raw).write.mode("overwrite").parquet(f"{out_dir}/mart")
+    mart = spark.read.schema(MTD_MART).parquet(f"{out_dir}/mart")
     write_csv(mart.drop("mtd_cumulative_sales_count"), f"{out_dir}/{DAILY_MART_FILE}",
               sales.course_date_order())
     popularity = sales.course_summary(mart)

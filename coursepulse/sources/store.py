@@ -38,9 +38,18 @@ def _reorder(schema: T.StructType, partitions: list[str]) -> T.StructType:
     return T.StructType(data + parts)
 
 
+def writers(df: DataFrame) -> int:
+    """Parallel writer tasks for a partitioned write: one per core of the cluster.
+
+    An explicit count keeps adaptive execution from coalescing a small
+    shuffle into a single task that would write every partition folder alone.
+    """
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def write_mart(mart: DataFrame, path: str) -> None:
     """Replace the whole stored mart, one folder per day, one file per day folder."""
-    (mart.select(*MTD_MART_COLUMNS).repartition(*MART_PARTITIONS)
+    (mart.select(*MTD_MART_COLUMNS).repartition(writers(mart), *MART_PARTITIONS)
      .write.mode("overwrite").partitionBy(*MART_PARTITIONS).parquet(path))
 
 
@@ -51,7 +60,7 @@ def month_path(path: str, year, month) -> str:
 def overwrite_mart_month(month_rows: DataFrame, path: str, year, month) -> None:
     """Replace one month of the stored mart with ``month_rows`` (possibly none)."""
     rows = month_rows.select(*[c for c in MTD_MART_COLUMNS if c not in ("sale_year", "sale_month")])
-    (rows.repartition("sale_date").write.mode("overwrite").partitionBy("sale_date")
+    (rows.repartition(writers(rows), "sale_date").write.mode("overwrite").partitionBy("sale_date")
      .parquet(month_path(path, year, month)))
 
 
@@ -74,7 +83,7 @@ def replace_mart_months(months_rows: DataFrame, path: str, months: list[tuple])
     keep stale days.
     """
     rows = months_rows.select(*MTD_MART_COLUMNS)
-    (rows.repartition(*MONTH_PARTITIONS).sortWithinPartitions(*MONTH_PARTITIONS, "course_id", "sale_date")
+    (rows.repartition(writers(rows), *MONTH_PARTITIONS).sortWithinPartitions(*MONTH_PARTITIONS, "course_id", "sale_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTH_PARTITIONS).parquet(path))
     present = {(r.sale_year, r.sale_month) for r in rows.select(*MONTH_PARTITIONS).distinct().collect()}
@@ -101,7 +110,7 @@ def staged_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
 def write_staged_batches(staged: DataFrame, path: str, batch_col: str) -> None:
     """Replace the stored partitions of every batch present in ``staged``."""
     parts = ["sale_year", "sale_month", batch_col]
-    (staged.repartition(*parts).write.mode("overwrite")
+    (staged.repartition(writers(staged), *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
