@@ -59,3 +59,16 @@ def month_index(year: Column, month: Column) -> Column:
 def share_pct(part: Column, whole: Column) -> Column:
     """100 x part / whole as a double; null when either is null or whole is 0."""
     return F.when(whole != 0, part.cast("double") * 100.0 / whole.cast("double"))
+
+
+def wall_clock_micros(col: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, computed field by field.
+
+    Unlike casts through the session time zone, this never shifts a wall time
+    that a daylight-saving change skips or repeats, so it orders exactly as the
+    stored values do.
+    """
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return (days * 86_400_000_000 + F.hour(col).cast("bigint") * 3_600_000_000
+            + F.minute(col).cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint"))

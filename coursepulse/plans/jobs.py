@@ -116,10 +116,12 @@ def warehouse_load(spark: SparkSession, tables_dir: str, database: str = "course
 
 
 def check_mart_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the daily mart as CSV, read it back as text and count values that miss their types."""
+    """Write the daily mart as CSV, read it back as text, store it in its declared types
+    (values that do not fit become null) and count the values that do not fit."""
     out_dir = work_dir(spark, "check_mart_types")
     write_csv(sales.mtd_mart(read_table(spark, tables_dir, "course_sales")), f"{out_dir}/{TREND_FILE}")
     text = read_csv(spark, f"{out_dir}/{TREND_FILE}")
+    quality.conform(text, DECLARED_MART_TYPES).write.mode("overwrite").parquet(f"{out_dir}/conformed")
     return quality.conform_report(text, DECLARED_MART_TYPES)
 
 

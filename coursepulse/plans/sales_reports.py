@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.operators import dedup, ranking, sales
+from coursepulse.operators import dedup, quality, ranking, sales
 from coursepulse.operators.staging import completed, stage_sales
 from coursepulse.plans.sql import MART_COLUMNS, with_mart
 from coursepulse.sources.tables import read_table
@@ -26,8 +26,10 @@ def mart_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed sales, every raw row kept, with sale year and month."""
-    return stage_sales(_raw(spark, tables_dir))
+    """Typed sales, every raw row kept, with sale year and month; staging test failures are logged."""
+    raw = _raw(spark, tables_dir)
+    quality.report_failures(quality.sales_data_tests(raw), "course_sales staging tests")
+    return stage_sales(raw)
 
 
 STAGE_SALES_SQL = """

@@ -111,7 +111,7 @@ p2,u2,B,20,CANCELLED,2026-01-01,2026-01-01 11:00:00,2026-01-02 03:00:00
 """)
     latest = {r.order_id: r.payment_status for r in dedup.latest_order_state(raw).collect()}
     assert latest == {"p1": "REFUNDED", "p2": "CANCELLED"}
-    order = dedup.latest_order_state_order()
+    order = dedup.LATEST_ORDER_STATE
     early = raw.filter(F.col("loaded_at") < F.lit(dt.datetime(2026, 1, 10)))
     late = raw.filter(F.col("loaded_at") >= F.lit(dt.datetime(2026, 1, 10)))
     merged = dedup.upsert_by_key(dedup.latest_order_state(early), late, "order_id", order)
@@ -126,3 +126,13 @@ def test_serial_numbers_match_a_global_row_number(spark):
     got = sorted((r.n, r.id) for r in numbered.collect())
     expected = sorted(rows, key=lambda r: (r[2], r[0]))
     assert got == [(11 + i, r[0]) for i, r in enumerate(expected)]
+
+
+def test_first_by_handles_a_hot_key_and_descending_times(spark):
+    rows = [("hot", dt.datetime(2026, 3, 8, 2, 30) - dt.timedelta(minutes=i), f"s{i % 3}") for i in range(3000)]
+    rows += [("hot", dt.datetime(2026, 3, 8, 2, 30), None), ("cold", None, "x"), ("cold", None, "a")]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, s string").repartition(6)
+    got = {r.k: (r.t, r.s) for r in dedup.first_by(df, "k", [("t", True, True), ("s", False, True)]).collect()}
+    assert got == {"hot": (dt.datetime(2026, 3, 8, 2, 30), "s0"), "cold": (None, "a")}
+    plan = dedup.first_by(df, "k", [("t", True, True)])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
