@@ -178,8 +178,14 @@ def bulk_load_relational(spark: SparkSession, tables_dir: str, url: str,
 
 
 def relational_bulk_load(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
-    """Bulk-load into ``url``; by default an in-process embedded database private to this run."""
+    """Bulk-load into ``url``; by default an in-process embedded database private to this run.
+
+    The default only works where executors share the driver's process (a local
+    session); on a cluster pass the URL of a database every executor can reach.
+    """
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("relational_bulk_load needs a JDBC url reachable from every executor")
         name = work_dir(spark, "relational").rsplit("/", 1)[-1].replace("-", "_")
         url = f"jdbc:derby:memory:{name};create=true"
     return bulk_load_relational(spark, tables_dir, url, dict(DERBY_DRIVER))
@@ -261,3 +267,9 @@ SELECT column_name, declared_type, total_rows, null_values, CAST(0 AS BIGINT) AS
   UNION ALL SELECT 'mtd_cumulative_revenue', 'NUMERIC', count(*),
                    count(*) FILTER (WHERE mtd_cumulative_revenue IS NULL) FROM mart) r
 """)
+
+WAREHOUSE_LOAD_SQL = with_mart("""
+SELECT 'daily_course_sales_mtd' AS table_name, 'loaded' AS status, count(*) AS row_count FROM mart
+UNION ALL
+SELECT 'course_popularity_rank', 'loaded', count(DISTINCT coalesce(course_id, '<null>')) FROM mart
+""")

@@ -13,9 +13,9 @@ from coursepulse.streaming.sales import _append, _complete_to_table
 from coursepulse.streaming.sources import stream_table
 
 
-def land_activity(logs: DataFrame, target: str, checkpoint: str):
+def land_activity(logs: DataFrame, target: str, checkpoint: str, every: str | None = None):
     """Append every activity row once to ``target`` with its date and hour; restarts resume."""
-    return _append(with_activity_parts(logs), target, checkpoint)
+    return _append(with_activity_parts(logs), target, checkpoint, every)
 
 
 def stream_activity_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/hours")
 
 
-def hourly_timeline(logs: DataFrame, root: str, checkpoint: str) -> list:
+def hourly_timeline(logs: DataFrame, root: str, checkpoint: str, every: str | None = None) -> list:
     """Start the two live counts behind the hourly timeline.
 
     Actions per one-hour window come from a plain streaming count.  Exact
@@ -65,8 +65,8 @@ def hourly_timeline(logs: DataFrame, root: str, checkpoint: str) -> list:
     actions = windows.groupBy("window_start").agg(F.count(F.lit(1)).alias("actions"))
     users = windows.dropDuplicates(["window_start", "user_id"]).groupBy("window_start").agg(
         F.count("user_id").alias("unique_users"))
-    return [_complete_to_table(actions, f"{root}/actions", f"{checkpoint}/actions"),
-            _complete_to_table(users, f"{root}/users", f"{checkpoint}/users")]
+    return [_complete_to_table(actions, f"{root}/actions", f"{checkpoint}/actions", every),
+            _complete_to_table(users, f"{root}/users", f"{checkpoint}/users", every)]
 
 
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -76,22 +76,27 @@ def stage_sale_events(events: DataFrame, quarantine: bool = True) -> tuple[DataF
     return staged, bad
 
 
-def _append(df: DataFrame, path: str, checkpoint: str):
-    """Start an exactly-once append of a stream into Parquet table ``path``, processing what is there."""
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
+def _trigger(writer, every: str | None):
+    """Process what is available and stop (``every=None``), or run a micro-batch every ``every``."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
+def _append(df: DataFrame, path: str, checkpoint: str, every: str | None = None):
+    """Start an exactly-once append of a stream into Parquet table ``path``."""
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start(path)
 
 
 def append_sale_events(events: DataFrame, target: str, quarantine_path: str, checkpoint: str,
-                       wait: bool = True) -> list:
+                       wait: bool = True, every: str | None = None) -> list:
     """Continuously append staged events to ``target`` and bad messages to ``quarantine_path``.
 
     Both sinks are Spark file sinks with their own checkpoints: a restart
     resumes after the last committed batch, so no message is lost or repeated.
     """
     staged, bad = stage_sale_events(events, quarantine=True)
-    queries = [_append(staged, target, f"{checkpoint}/staged"),
-               _append(bad, quarantine_path, f"{checkpoint}/quarantine")]
+    queries = [_append(staged, target, f"{checkpoint}/staged", every),
+               _append(bad, quarantine_path, f"{checkpoint}/quarantine", every)]
     if wait:
         for q in queries:
             q.awaitTermination()
@@ -155,7 +160,7 @@ def stream_dedup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 BATCH_COL = "batch_id"
 
 
-def maintain_mtd(events: DataFrame, root: str, checkpoint: str):
+def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | None = None):
     """Keep the MTD mart under ``root`` up to date from a stream of sale messages.
 
     Each micro-batch stages its valid messages into ``staged_events``
@@ -182,8 +187,8 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str):
             store.replace_mart_months(sales.mtd_from_staged(stored), mart_path, months)
         log.info("batch %d rebuilt months %s", batch_id, months)
 
-    return (events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
 
 
 def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,12 +198,16 @@ def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_month_mart(spark, f"{root}/mart")
 
 
-def _complete_to_table(agg: DataFrame, path: str, checkpoint: str):
-    """Run a streaming aggregate in complete mode, replacing table ``path`` after each batch."""
+def _complete_to_table(agg: DataFrame, path: str, checkpoint: str, every: str | None = None):
+    """Run a streaming aggregate in complete mode, replacing table ``path`` after each batch.
+
+    The aggregate's state lives in the checkpoint, so a restart continues the
+    counts without counting any row twice.
+    """
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
-    return (agg.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
 
 
 def live_daily_course_sales(events: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ PAIRS = {
     "incremental_extract": (jobs.incremental_extract, jobs.INCREMENTAL_EXTRACT_SQL),
     "check_mart_types": (jobs.check_mart_types, jobs.CHECK_MART_TYPES_SQL),
     "month_rebuild": (refresh.month_rebuild, refresh.MONTH_REBUILD_SQL),
+    "warehouse_load": (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
     "stream_monitor": (live_sales.stream_monitor, live_sales.STREAM_MONITOR_SQL),
     "stream_stage_sales": (live_sales.stream_stage_sales, live_sales.STAGED_EVENTS_SQL),
     "stream_dedup_sales": (live_sales.stream_dedup_sales, live_sales.STREAM_DEDUP_SALES_SQL),

@@ -119,3 +119,17 @@ def test_stream_and_batch_reconcile_on_the_same_rows(spark):
     got = {r.sale_date: (r.difference, r.matched) for r in sale_stream.reconcile(mart, live_rows).collect()}
     assert got == {dt.date(2026, 1, 1): (Decimal(0), True), dt.date(2026, 1, 2): (Decimal(0), True)}
     assert sales is not None
+
+
+def test_live_approx_users_stay_within_five_percent(spark, tmp_path, data_dir):
+    logs = read_table(spark, f"{data_dir}/sf0.01", "activity_logs")
+    src, root = str(tmp_path / "logs"), str(tmp_path / "live")
+    logs.repartition(3).write.parquet(src)
+    live._complete_to_table(live.live_approx_hourly_users(stream_files(spark, src, "activity_logs", 1)),
+                            f"{root}/hours", f"{root}/ck").awaitTermination()
+    got = spark.read.parquet(f"{root}/hours")
+    exact = logs.groupBy(F.hour("event_time").alias("activity_hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("u"))
+    joined = got.join(exact, "activity_hour")
+    assert joined.filter(F.col("total_actions") != F.col("n")).count() == 0
+    assert joined.select(F.max(F.abs(F.col("approx_users") - F.col("u")) / F.col("u"))).first()[0] < 0.05

@@ -55,11 +55,24 @@ def test_approx_audience_close_to_exact(spark, data_dir):
     visits = read_table(spark, f"{data_dir}/sf0.01", "user_connections")
     approx = traffic.approx_hourly_audience(visits)
     exact = traffic.hourly_audience(visits)
-    worst = approx.join(exact, "connection_hour").select(
+    assert approx.count() == exact.count()
+    joined = approx.join(exact, "connection_hour")
+    assert joined.filter(approx.total_views != exact.total_views).count() == 0
+    worst = joined.select(
         F.max(F.abs(F.col("approx_unique_users") - F.col("unique_users")) / F.col("unique_users"))).first()[0]
     assert worst < 0.05
 
 
+def test_approx_daily_users_close_to_exact(spark, data_dir):
+    from coursepulse.sources.tables import read_table
+    visits = read_table(spark, f"{data_dir}/odd", "user_connections")
+    joined = traffic.approx_daily_active_users(visits).join(traffic.daily_active_users(visits), "visit_date")
+    assert joined.count() == traffic.daily_active_users(visits).count()
+    worst = joined.select(F.max(F.abs(F.col("approx_active_users") - F.col("active_users"))
+                                / F.col("active_users"))).first()[0]
+    assert worst < 0.05
+
+
 def test_dedup_connections_keeps_earliest_whole_row(spark):
     visits = frame(spark, USER_CONNECTIONS, VISITS)
     kept = {r.connection_id: (r.user_id, r.device) for r in dedup.dedup_connections(visits).collect()}
