@@ -20,3 +20,27 @@ def with_activity_parts(logs: DataFrame) -> DataFrame:
     return logs.select("id", "user_id", "event_type", "event_time",
                        F.to_date("event_time").alias("activity_date"),
                        hour_of_day(F.col("event_time")).alias("activity_hour"))
+
+
+FUNNEL_STEPS = ["view_course", "add_to_cart", "purchase"]
+
+
+def daily_funnel(logs: DataFrame) -> DataFrame:
+    """Distinct users per day who viewed a course, added one to the cart and purchased.
+
+    Event types are compared after trimming and lower-casing, so ``LOGIN`` and
+    ``purchase `` count as their plain forms.  (day, step, user) triples are
+    de-duplicated first with a map-side-combined aggregate, then counted per day,
+    which avoids one expanded copy of the log per distinct count.
+    """
+    step = F.lower(F.trim(F.col("event_type")))
+    triples = (logs.filter(F.col("user_id").isNotNull() & step.isin(FUNNEL_STEPS))
+               .select(F.to_date("event_time").alias("activity_date"), step.alias("step"), "user_id")
+               .distinct())
+    counts = triples.groupBy("activity_date").agg(
+        *[F.count_if(F.col("step") == s).alias(n)
+          for s, n in zip(FUNNEL_STEPS, ["viewers", "cart_users", "buyers"])])
+    return counts.select(
+        "activity_date", "viewers", "cart_users", "buyers",
+        F.when(F.col("viewers") > 0, F.col("cart_users") / F.col("viewers")).alias("cart_rate"),
+        F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")).alias("purchase_rate"))

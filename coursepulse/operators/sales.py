@@ -289,3 +289,19 @@ def orphan_course_ids(raw_sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def default_month(today: dt.date | None = None) -> tuple[int, int]:
     today = today or dt.date.today()
     return today.year, today.month
+
+
+def category_monthly_revenue(monthly: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Monthly completed revenue per catalog category.
+
+    Course ids are matched to the catalog exactly; revenue of ids the catalog
+    does not know, and of the catalog's courses without a category, is reported
+    under a null category.  Monthly rows are one per course and month, so the
+    join with the catalog (a dimension table) follows the aggregation.
+    """
+    categories = catalog.select("course_id", "category")
+    joined = monthly.join(categories, "course_id", "left")
+    return joined.groupBy("sale_year", "sale_month", "category").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("sales_count").cast("bigint").alias("sales_count"),
+        F.count(F.lit(1)).alias("courses"))

@@ -306,3 +306,17 @@ SELECT order_id, user_id, course_id, price, payment_status, sale_date, created_a
   FROM course_sales WHERE order_id IS NOT NULL) t
 WHERE rn = 1
 """
+
+
+def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue, sales and courses per catalog category and calendar month."""
+    monthly = sales.monthly_course_revenue(mart_of(spark, tables_dir))
+    return sales.category_monthly_revenue(monthly, read_table(spark, tables_dir, "course_catalog"))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = with_mart(f""", {_MONTHLY.strip()}
+SELECT m.sale_year, m.sale_month, c.category, CAST(sum(m.revenue) AS DECIMAL(38,9)) AS revenue,
+       CAST(sum(m.sales_count) AS BIGINT) AS sales_count, count(*) AS courses
+FROM monthly m LEFT JOIN course_catalog c ON c.course_id = m.course_id
+GROUP BY 1, 2, 3
+""")

@@ -263,3 +263,23 @@ base AS (SELECT c.course_id, c.title, CAST(coalesce(p.views, 0) AS BIGINT) AS vi
          LEFT JOIN sold s ON s.course_id = c.course_id)
 SELECT *, CAST(rank() OVER (ORDER BY views DESC) AS INTEGER) AS views_rank FROM base
 """
+
+
+def activity_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct users at each step from course view to cart to purchase, with rates."""
+    return activity.daily_funnel(_logs(spark, tables_dir))
+
+
+ACTIVITY_FUNNEL_SQL = """
+WITH t AS (SELECT DISTINCT CAST(event_time AS DATE) AS activity_date, lower(trim(event_type)) AS step, user_id
+           FROM activity_logs
+           WHERE user_id IS NOT NULL AND lower(trim(event_type)) IN ('view_course', 'add_to_cart', 'purchase')),
+c AS (SELECT activity_date, count(*) FILTER (WHERE step = 'view_course') AS viewers,
+             count(*) FILTER (WHERE step = 'add_to_cart') AS cart_users,
+             count(*) FILTER (WHERE step = 'purchase') AS buyers
+      FROM t GROUP BY activity_date)
+SELECT activity_date, viewers, cart_users, buyers,
+       CASE WHEN viewers > 0 THEN CAST(cart_users AS DOUBLE) / viewers END AS cart_rate,
+       CASE WHEN viewers > 0 THEN CAST(buyers AS DOUBLE) / viewers END AS purchase_rate
+FROM c
+"""
