@@ -66,13 +66,6 @@ def stage_connections(raw: DataFrame) -> DataFrame:
                          "device", "viewed_page")
 
 
-def between_days(df: DataFrame, column: str, first_day, next_day) -> DataFrame:
-    """Rows whose ``column`` lies in the half-open day range ``[first_day, next_day)``."""
-    start = F.lit(first_day).cast("timestamp_ntz")
-    end = F.lit(next_day).cast("timestamp_ntz")
-    return df.filter((F.col(column) >= start) & (F.col(column) < end))
-
-
 def extract_day(df: DataFrame, time_col: str, run_date) -> DataFrame:
     """Rows of the day before ``run_date``: ``run_date - 1 day <= time_col < run_date``."""
     run = F.lit(run_date).cast("date")

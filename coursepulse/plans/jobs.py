@@ -18,7 +18,7 @@ from coursepulse.operators import dedup, quality, sales, traffic
 from coursepulse.plans.sql import with_mart
 from coursepulse.operators.ranking import serial_numbers
 from coursepulse.operators.staging import extract_day, stage_connections
-from coursepulse.schemas import MONEY, MTD_MART, MTD_MART_COLUMNS
+from coursepulse.schemas import MONEY, MTD_MART
 from coursepulse.sources import store, warehouse
 from coursepulse.sources.paths import ensure_checkpoint_dir, path_exists, table_path, work_dir
 from coursepulse.sources.tables import read_csv, read_table, require_inputs, write_csv

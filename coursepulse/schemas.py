@@ -110,8 +110,3 @@ QUARANTINE = T.StructType([
     T.StructField("raw_value", T.BinaryType()),
     T.StructField("reason", T.StringType()),
 ])
-
-
-def with_fields(schema: T.StructType, *extra: T.StructField) -> T.StructType:
-    """A copy of ``schema`` with ``extra`` fields appended."""
-    return T.StructType(list(schema.fields) + list(extra))

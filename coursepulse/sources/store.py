@@ -7,13 +7,12 @@ Layouts:
   rewrites exactly the partitions present in the new batch; a month is read with
   partition pruning on year and month.
 - MTD mart: ``sale_year=Y/sale_month=M/sale_date=D``, so a date-range read
-  scans only its days.  A month is rebuilt by overwriting its
-  ``sale_year=Y/sale_month=M`` folder as a whole, which clears days that lost
-  all their sales and leaves other months untouched.
+  scans only its days; written whole.
 - Refreshed MTD mart: ``sale_year=Y/sale_month=M``, rows sorted by course and
   date.  A month is the unit a refresh rewrites, so all months a batch touches
-  are replaced by one job with dynamic partition overwrite; day filters still
-  skip row groups through Parquet statistics.
+  are replaced by one job with dynamic partition overwrite, which also clears
+  days that lost all their sales and leaves other months untouched; day
+  filters still skip row groups through Parquet statistics.
 
 Both are read back with an explicit schema, so partition values keep their
 declared types and null partitions come back as nulls.
@@ -57,13 +56,6 @@ def month_path(path: str, year, month) -> str:
     return f"{path}/sale_year={partition_value(year)}/sale_month={partition_value(month)}"
 
 
-def overwrite_mart_month(month_rows: DataFrame, path: str, year, month) -> None:
-    """Replace one month of the stored mart with ``month_rows`` (possibly none)."""
-    rows = month_rows.select(*[c for c in MTD_MART_COLUMNS if c not in ("sale_year", "sale_month")])
-    (rows.repartition(writers(rows), "sale_date").write.mode("overwrite").partitionBy("sale_date")
-     .parquet(month_path(path, year, month)))
-
-
 def read_mart(spark: SparkSession, path: str, partitions: list[str] = MART_PARTITIONS) -> DataFrame:
     """The stored mart in mart column order; empty if nothing was stored yet."""
     if not path_exists(spark, path):

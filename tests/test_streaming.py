@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sorted_rows
-from coursepulse.operators import sales
 from coursepulse.schemas import SALE_EVENTS
 from coursepulse.sources import store
 from coursepulse.sources.tables import read_table
@@ -118,7 +117,6 @@ def test_stream_and_batch_reconcile_on_the_same_rows(spark):
                                       "sale_date date, course_id string, revenue decimal(38,9)")
     got = {r.sale_date: (r.difference, r.matched) for r in sale_stream.reconcile(mart, live_rows).collect()}
     assert got == {dt.date(2026, 1, 1): (Decimal(0), True), dt.date(2026, 1, 2): (Decimal(0), True)}
-    assert sales is not None
 
 
 def test_live_approx_users_stay_within_five_percent(spark, tmp_path, data_dir):
