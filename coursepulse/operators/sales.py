@@ -138,7 +138,7 @@ def revenue_to_date(mart: DataFrame) -> DataFrame:
     """Daily revenue beside month-, year- and all-time running revenue per course.
 
     The all-time window is planned first; its course partitioning also serves
-    the year and month windows, so the mart is shuffled once.
+    the year window, so both share one shuffle of the (small) daily mart.
     """
     out = cumulative(dated(mart), {"daily_revenue": "running_revenue"}, reset=None)
     out = cumulative(out, {"daily_revenue": "ytd_revenue"}, reset="year")
