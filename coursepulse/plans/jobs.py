@@ -227,7 +227,7 @@ def activity_log_append(spark: SparkSession, tables_dir: str, now: dt.datetime |
                            [F.col("event_time"), F.col("id")], now)
 
 
-# Reference statements over views named like the raw tables (DuckDB SQL).
+# Each query's result stated in DuckDB SQL over views named like the raw tables.
 
 SALES_DATA_TESTS_SQL = """
 SELECT 'unique' AS test_name, 'order_id' AS column_name, count(*) AS failures, count(*) = 0 AS passed

@@ -1,4 +1,4 @@
-"""Reference SQL shared by the named queries' own SQL statements.
+"""SQL shared by the statements that state each named query's result.
 
 The statements run on DuckDB over views named like the raw tables; each named
 query keeps its complete statement as a constant beside its code.

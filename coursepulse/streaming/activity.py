@@ -86,7 +86,7 @@ def stream_hourly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_timeline(spark, root)
 
 
-# Reference statements over views named like the raw tables (DuckDB SQL).
+# Each query's result stated in DuckDB SQL over views named like the raw tables.
 
 STREAM_PEAK_HOURS_SQL = """
 SELECT CAST(hour(event_time) AS INTEGER) AS activity_hour, count(*) AS total_actions

@@ -256,7 +256,7 @@ def stream_stage_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_append_table(spark, tables_dir)
 
 
-# Reference statements over views named like the raw tables (DuckDB SQL).
+# Each query's result stated in DuckDB SQL over views named like the raw tables.
 
 STAGED_EVENTS_SQL = """
 WITH m AS (SELECT topic_partition, event_offset, published_at, decode(value) AS v FROM sale_events),

@@ -1,4 +1,4 @@
-"""Library queries against their reference SQL (run on DuckDB) over the odd and smallest tables."""
+"""Library queries against the SQL statements of their results (run on DuckDB), on the odd and smallest tables."""
 
 import decimal
 
@@ -88,7 +88,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     path, con = folder
     query, sql = PAIRS[name]
     df = query(spark, path)
