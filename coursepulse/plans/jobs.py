@@ -85,6 +85,7 @@ def run_course_analytics(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def course_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly course job into a new run folder; returns the popularity mart."""
     return run_course_analytics(spark, tables_dir, work_dir(spark, "course_analytics"))
 
 
@@ -98,6 +99,7 @@ def run_traffic_and_trend(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def traffic_and_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hand-run traffic and trend job into a new run folder; returns the hourly traffic mart."""
     return run_traffic_and_trend(spark, tables_dir, work_dir(spark, "traffic_and_trend"))
 
 
@@ -126,14 +128,17 @@ def check_mart_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging model's four data tests on raw sales: failures per test, reported, never stopping."""
     return quality.sales_data_tests(read_table(spark, tables_dir, "course_sales"))
 
 
 def check_unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids that occur in more than one raw sales row, with their row counts."""
     return quality.repeated_values(read_table(spark, tables_dir, "course_sales"), "order_id")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls in the sales columns staging requires (order, course, price), over every row."""
     return quality.null_counts(read_table(spark, tables_dir, "course_sales"),
                                ["order_id", "course_id", "price"])
 

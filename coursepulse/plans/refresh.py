@@ -78,12 +78,14 @@ def finished_run_dates(spark: SparkSession, runs_path: str) -> set[dt.date]:
     """Run dates recorded as finished (one small row per date)."""
     if not path_exists(spark, runs_path):
         return set()
-    return {r.run_date for r in spark.read.schema(RUNS).parquet(runs_path).select("run_date").distinct().collect()}
+    dates = spark.read.schema(RUNS).parquet(runs_path).select("run_date").distinct()
+    return {r.run_date for r in dates.collect()}
 
 
 def record_run_dates(spark: SparkSession, runs_path: str, run_dates: list[dt.date]) -> None:
     now = dt.datetime.now().replace(microsecond=0)
-    spark.createDataFrame([(d, now) for d in run_dates], RUNS).coalesce(1).write.mode("append").parquet(runs_path)
+    rows = spark.createDataFrame([(d, now) for d in run_dates], RUNS)
+    rows.coalesce(1).write.mode("append").parquet(runs_path)
 
 
 def extract_load_days(raw_sales: DataFrame, run_dates: list[dt.date]) -> DataFrame:
@@ -204,7 +206,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None,
     own refresh runs, reloads the marts and returns the stored mart.
     """
     raw = read_table(spark, tables_dir, "course_sales")
-    bounds = raw.agg(F.min(F.to_date("loaded_at")).alias("lo"), F.max(F.to_date("loaded_at")).alias("hi")).first()
+    bounds = raw.agg(F.min(F.to_date("loaded_at")).alias("lo"),
+                     F.max(F.to_date("loaded_at")).alias("hi")).first()
     if bounds.lo is None:
         raise RefreshError("no loaded sales rows")
     run_date = as_date(run_date) if run_date else bounds.hi + dt.timedelta(days=1)

@@ -56,6 +56,7 @@ ORDER BY course_id NULLS FIRST, sale_date
 
 
 def running_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time running revenue and sales per course, never restarting."""
     return sales.running_totals(mart_of(spark, tables_dir))
 
 
@@ -69,6 +70,7 @@ WINDOW w AS (PARTITION BY course_id ORDER BY sale_date)
 
 
 def ytd_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date revenue and sales per course, restarting each 1 January."""
     return sales.ytd_revenue(mart_of(spark, tables_dir))
 
 
@@ -82,6 +84,7 @@ WINDOW w AS (PARTITION BY course_id, sale_year ORDER BY sale_date)
 
 
 def revenue_to_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue beside month-, year- and all-time running revenue per course."""
     return sales.revenue_to_date(mart_of(spark, tables_dir))
 
 
@@ -97,6 +100,7 @@ FROM mart WHERE sale_date IS NOT NULL
 
 def revenue_by_course_report(spark: SparkSession, tables_dir: str, start="2026-01-01",
                              end="2026-06-30") -> DataFrame:
+    """Revenue, sales and days with sales per course over a date range (the chart's data)."""
     return sales.revenue_by_course(mart_of(spark, tables_dir), start, end)
 
 
@@ -109,6 +113,7 @@ GROUP BY course_id
 
 
 def revenue_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's completed revenue and its percentage of the total."""
     return sales.revenue_share(completed(_raw(spark, tables_dir)))
 
 
@@ -155,6 +160,7 @@ SELECT 'worst', course_id, total_revenue FROM c WHERE total_revenue = (SELECT mi
 
 
 def monthly_course_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue, sales and days with sales per course and calendar month."""
     return sales.monthly_course_revenue(mart_of(spark, tables_dir))
 
 
@@ -171,6 +177,7 @@ MONTHLY_COURSE_REVENUE_SQL = with_mart(
 
 
 def monthly_revenue_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per course beside the previous month's, with the percentage change."""
     return sales.monthly_revenue_growth(sales.monthly_course_revenue(mart_of(spark, tables_dir)))
 
 
@@ -185,6 +192,7 @@ FROM monthly m LEFT JOIN monthly p
 
 
 def monthly_top_courses(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The top-earning courses of each calendar month (three by default), ties at the cut kept."""
     monthly = sales.monthly_course_revenue(mart_of(spark, tables_dir))
     return sales.top_courses_per_month(monthly, n)
 
@@ -222,6 +230,7 @@ FROM tot
 
 def dense_daily_sales(spark: SparkSession, tables_dir: str, start="2025-01-01",
                       end="2026-06-30") -> DataFrame:
+    """Every course for every day of a range, zeros where nothing was sold."""
     return sales.dense_daily_sales(mart_of(spark, tables_dir), start, end)
 
 
@@ -242,6 +251,7 @@ DENSE_DAILY_SALES_SQL = with_mart(", " + _GRID.format(first="2025-01-01", end="2
 
 def dense_mtd_mart(spark: SparkSession, tables_dir: str, start="2025-01-01",
                    end="2026-06-30") -> DataFrame:
+    """The MTD mart over the dense course-by-day grid, flat on days without sales."""
     return sales.dense_mtd_mart(mart_of(spark, tables_dir), start, end)
 
 
@@ -255,6 +265,7 @@ WINDOW w AS (PARTITION BY course_id, sale_year, sale_month ORDER BY sale_date)
 
 
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and amounts per month, course and payment status: what the completed-only filter leaves out."""
     return sales.status_breakdown(_raw(spark, tables_dir))
 
 
@@ -266,6 +277,7 @@ FROM course_sales GROUP BY ALL
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale month, rows loaded after the next night's batch and the longest delay."""
     return sales.late_arrivals(_raw(spark, tables_dir))
 
 
@@ -280,6 +292,7 @@ FROM course_sales WHERE sale_date IS NOT NULL GROUP BY 1, 2
 
 
 def orphan_course_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course ids in raw sales that match no catalog course, with counts and amounts."""
     catalog = read_table(spark, tables_dir, "course_catalog")
     return sales.orphan_course_ids(_raw(spark, tables_dir), catalog)
 
@@ -295,6 +308,7 @@ GROUP BY course_id
 
 
 def latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's current state: its most recently loaded raw row."""
     return dedup.latest_order_state(_raw(spark, tables_dir))
 
 

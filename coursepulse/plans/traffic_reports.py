@@ -23,6 +23,7 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_connections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed visits, one row per raw row, with the hour of the visit time."""
     return stage_connections(_visits(spark, tables_dir))
 
 
@@ -56,6 +57,7 @@ FROM user_connections GROUP BY 1 ORDER BY total_views DESC, connection_hour
 
 
 def hourly_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and distinct users per hour of day and device, busiest first."""
     return traffic.hourly_audience(_visits(spark, tables_dir), by=["device"]).orderBy(
         *traffic.device_order())
 
@@ -68,6 +70,7 @@ FROM user_connections GROUP BY 1, 2
 
 
 def peak_and_trough_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest and the quietest hours of day by visits, ties kept."""
     hourly = traffic.hourly_traffic(_visits(spark, tables_dir))
     return ranking.extremes(hourly, "total_visits", ("peak", "trough"), ["visit_hour", "total_visits"])
 
@@ -82,6 +85,7 @@ SELECT 'trough', visit_hour, total_visits FROM h WHERE total_visits = (SELECT mi
 
 
 def weekday_hour_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and distinct users per weekday and hour: the grid behind a viewing heat map."""
     return traffic.weekday_hour_traffic(_visits(spark, tables_dir))
 
 
@@ -93,6 +97,7 @@ FROM user_connections GROUP BY 1, 2
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and exact distinct visitors per calendar day."""
     return traffic.daily_active_users(_visits(spark, tables_dir))
 
 
@@ -104,6 +109,7 @@ FROM user_connections GROUP BY 1
 
 
 def hourly_traffic_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and distinct users per clock hour along the timeline."""
     return traffic.hourly_timeline(_visits(spark, tables_dir))
 
 
@@ -115,14 +121,17 @@ FROM user_connections GROUP BY 1
 
 
 def approx_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per hour of day with a sketch-based distinct-user estimate for very large logs."""
     return traffic.approx_hourly_audience(_visits(spark, tables_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per day with a sketch-based estimate of distinct visitors."""
     return traffic.approx_daily_active_users(_visits(spark, tables_dir))
 
 
 def hourly_activity_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User actions and distinct users per hour of day and action type."""
     return activity.hourly_activity_by_type(_logs(spark, tables_dir))
 
 
@@ -134,6 +143,7 @@ FROM activity_logs GROUP BY 1, 2
 
 
 def dedup_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One visit per visit id, the earliest, so the id can be the visits table's primary key."""
     return dedup.dedup_connections(_visits(spark, tables_dir))
 
 
@@ -147,6 +157,7 @@ WHERE rn = 1
 
 
 def dedup_activity_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Double-logged actions removed, keeping the first-logged (smallest id) row of each."""
     return dedup.dedup_activity_logs(_logs(spark, tables_dir))
 
 
@@ -156,6 +167,7 @@ SELECT min(id) AS id, user_id, event_type, event_time FROM activity_logs GROUP B
 
 
 def check_connection_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the visit id can be a primary key: null ids, repeated ids, extra rows, exact copies."""
     return quality.connection_key_check(_visits(spark, tables_dir))
 
 

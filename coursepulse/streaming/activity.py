@@ -19,6 +19,7 @@ def land_activity(logs: DataFrame, target: str, checkpoint: str, every: str | No
 
 
 def stream_activity_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every activity row exactly once, with its date and hour, in a table."""
     root = work_dir(spark, "activity_stream")
     land_activity(stream_table(spark, tables_dir, "activity_logs"), f"{root}/activity",
                   f"{root}/checkpoint").awaitTermination()
@@ -32,6 +33,7 @@ def live_peak_hours(logs: DataFrame) -> DataFrame:
 
 
 def stream_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live actions per hour of day from the activity stream."""
     root = work_dir(spark, "peak_hours_stream")
     _complete_to_table(live_peak_hours(stream_table(spark, tables_dir, "activity_logs")),
                        f"{root}/hours", f"{root}/checkpoint").awaitTermination()
@@ -46,6 +48,7 @@ def live_approx_hourly_users(logs: DataFrame) -> DataFrame:
 
 
 def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live actions and a distinct-user estimate per hour of day from the activity stream."""
     root = work_dir(spark, "approx_users_stream")
     _complete_to_table(live_approx_hourly_users(stream_table(spark, tables_dir, "activity_logs")),
                        f"{root}/hours", f"{root}/checkpoint").awaitTermination()
@@ -80,6 +83,7 @@ def read_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live actions and exact distinct users per clock-hour window from the activity stream."""
     root = work_dir(spark, "timeline_stream")
     for q in hourly_timeline(stream_table(spark, tables_dir, "activity_logs"), root, f"{root}/checkpoint"):
         q.awaitTermination()

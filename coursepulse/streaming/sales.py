@@ -153,6 +153,7 @@ def dedup_sale_events(staged: DataFrame) -> DataFrame:
 
 
 def stream_dedup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the sale events, then keep each order's earliest-published event."""
     target, _ = _landed_events(spark, tables_dir)
     return dedup_sale_events(read_landed(spark, target, STAGED_EVENTS))
 
@@ -219,6 +220,7 @@ def live_daily_course_sales(events: DataFrame) -> DataFrame:
 
 
 def stream_daily_course_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live completed-sale count and revenue per sale date and course, after every message."""
     root = work_dir(spark, "stream_daily_sales")
     _complete_to_table(live_daily_course_sales(stream_table(spark, tables_dir, "sale_events")),
                        f"{root}/daily", f"{root}/checkpoint").awaitTermination()
@@ -247,6 +249,7 @@ def dated(df: DataFrame) -> DataFrame:
 
 
 def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily completed revenue per course from the batch mart against the event stream's."""
     mart = sales.mtd_mart(read_table(spark, tables_dir, "course_sales"))
     return reconcile(mart, stream_daily_course_sales(spark, tables_dir))
 
