@@ -220,7 +220,7 @@ def append_activity(spark: SparkSession, actions: DataFrame, log_path: str, orde
             F.coalesce(F.max("id"), F.lit(0))).first()[0]
     numbered = serial_numbers(actions, order_by, "id", start_after=start_after)
     rows = numbered.select("id", "user_id", "event_type",
-                           F.lit(now).cast("timestamp_ntz").alias("logged_at"))
+                           F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("logged_at"))
     rows.write.mode("append").parquet(log_path)
     return spark.read.schema(ACTIVITY_LOG).parquet(log_path)
 

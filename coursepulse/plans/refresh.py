@@ -93,8 +93,8 @@ def extract_load_days(raw_sales: DataFrame, run_dates: list[dt.date]) -> DataFra
     load_days = sorted({d - dt.timedelta(days=1) for d in run_dates})
     lo = dt.datetime.combine(load_days[0], dt.time())
     hi = dt.datetime.combine(load_days[-1] + dt.timedelta(days=1), dt.time())
-    window = (F.col("loaded_at") >= F.lit(lo).cast("timestamp_ntz")) & (
-        F.col("loaded_at") < F.lit(hi).cast("timestamp_ntz"))
+    window = (F.col("loaded_at") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")) & (
+        F.col("loaded_at") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
     batch = raw_sales.filter(window).withColumn(LOAD_DAY, F.to_date("loaded_at"))
     contiguous = len(load_days) == (load_days[-1] - load_days[0]).days + 1
     return batch if contiguous else batch.filter(F.col(LOAD_DAY).isin(load_days))

@@ -70,6 +70,11 @@ def stage_sale_events(events: DataFrame, quarantine: bool = True) -> tuple[DataF
         parsed = parsed.withColumn("reason", F.when(
             F.col("reason").isNotNull(),
             F.raise_error(F.concat(F.lit("invalid sale event: "), F.col("reason")))))
+    return split_parsed(parsed)
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged sales and quarantined messages from messages already parsed."""
     staged = parsed.filter(F.col("reason").isNull()).select(*staged_event_columns(META))
     bad = parsed.filter(F.col("reason").isNotNull()).select(
         *META, F.col("value").alias("raw_value"), "reason")
@@ -168,18 +173,17 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | Non
     partitioned by month and batch id (a retried batch replaces its own
     partitions), sets invalid ones aside in ``quarantine``, and rebuilds only
     the months the batch touched.  A late sale therefore corrects every later
-    day of its month and nothing else, and no watermark drops anything.
+    day of its month and nothing else, and no watermark drops anything.  The
+    parsed micro-batch is persisted for its few passes and released after.
     """
     staged_path, mart_path, bad_path = f"{root}/staged_events", f"{root}/mart", f"{root}/quarantine"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged, bad = stage_sale_events(batch, quarantine=True)
+    def rebuild(spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        staged, bad = split_parsed(parsed)
         bad.write.mode("overwrite").parquet(f"{bad_path}/{BATCH_COL}={batch_id}")
-        staged = staged.select(*[c for c in STAGED_EVENTS.fieldNames()]).withColumn(
-            BATCH_COL, F.lit(batch_id).cast("bigint"))
         staged = staged.select("order_id", "user_id", "course_id", "price", "payment_status",
-                               "sale_date", "sale_year", "sale_month", BATCH_COL)
+                               "sale_date", "sale_year", "sale_month",
+                               F.lit(batch_id).cast("bigint").alias(BATCH_COL))
         store.write_staged_batches(staged, staged_path, BATCH_COL)
         months = [(r.sale_year, r.sale_month) for r in staged.select(
             "sale_year", "sale_month").distinct().collect()]
@@ -188,6 +192,13 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | Non
             store.replace_mart_months(sales.mtd_from_staged(stored), mart_path, months)
         log.info("batch %d rebuilt months %s", batch_id, months)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sale_events(batch).persist()
+        try:
+            rebuild(batch.sparkSession, parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, every).start()
 

@@ -99,3 +99,20 @@ def test_upsert_equals_latest_state_and_repeats_are_no_ops(spark, tmp_path, data
     version = refresh._current_version(spark, root)
     refresh.merge_orders(spark, root, batch)
     assert refresh._current_version(spark, root) == version
+
+
+def test_load_day_boundaries_do_not_depend_on_the_session_zone(spark):
+    raw = frame(spark, COURSE_SALES, """
+m1,u1,A,1,COMPLETED,2026-03-07,2026-03-07 10:00:00,2026-03-08 00:00:00
+m2,u1,A,1,COMPLETED,2026-03-07,2026-03-07 10:00:00,2026-03-08 02:30:00
+m3,u1,A,1,COMPLETED,2026-03-07,2026-03-07 10:00:00,2026-03-08 23:59:59
+m4,u1,A,1,COMPLETED,2026-03-07,2026-03-07 10:00:00,2026-03-09 00:00:00
+m5,u1,A,1,COMPLETED,2026-03-07,2026-03-07 10:00:00,2026-03-07 23:59:59
+""")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.order_id for r in refresh.extract_load_days(raw, [dt.date(2026, 3, 9)]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {"m1", "m2", "m3"}
