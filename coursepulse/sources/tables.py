@@ -73,3 +73,4 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     (df.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+

@@ -103,3 +103,20 @@ def test_activity_log_appends_with_continuing_ids(spark, tables, tmp_path):
 def test_mart_type_check_on_the_written_mart(spark, tables):
     report = {r.column_name: r.bad_values for r in jobs.check_mart_types(spark, tables).collect()}
     assert report == {"sale_date": 0, "course_id": 0, "daily_revenue": 0, "mtd_cumulative_revenue": 0}
+
+
+def test_serving_sql_on_registered_views(spark, data_dir):
+    from coursepulse.plans import sales_reports, traffic_reports
+    from coursepulse.plans.views import register_views
+    tables = f"{data_dir}/sf0.001"
+    assert "daily_course_sales_mtd" in register_views(spark, tables)
+    trend = spark.sql("""
+        SELECT sale_date, course_id, daily_revenue, mtd_cumulative_revenue
+        FROM daily_course_sales_mtd WHERE sale_date BETWEEN '2026-01-01' AND current_date()
+        ORDER BY course_id, sale_date""")
+    assert sorted_rows(trend) == sorted_rows(sales_reports.sales_trend_report(spark, tables))
+    peak = spark.sql("""
+        SELECT EXTRACT(HOUR FROM visit_time) AS connection_hour, COUNT(connection_id) AS total_views,
+               COUNT(DISTINCT user_id) AS unique_users
+        FROM user_connection_hourly GROUP BY 1 ORDER BY total_views DESC""")
+    assert sorted_rows(peak) == sorted_rows(traffic_reports.peak_time_report(spark, tables))
