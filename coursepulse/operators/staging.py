@@ -45,15 +45,22 @@ def completed(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("payment_status") == F.lit(COMPLETED))
 
 
-def stage_connections(raw: DataFrame) -> DataFrame:
+def stage_connections(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """Typed visits, one row per raw row, with ``visit_hour`` taken from ``visit_time``.
 
     The client's own ``connection_hour`` is not used.  A ``visit_time`` that
-    does not parse stops the job.
+    does not parse stops the job; text times follow ``time_format`` when given
+    (a Spark datetime pattern), ISO text otherwise.
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
-    visit_time = strict_cast(F.col("visit_time"), types["visit_time"], T.TimestampNTZType(),
-                             "visit_time")
+    if time_format and isinstance(types["visit_time"], T.StringType):
+        text = F.col("visit_time")
+        parsed = F.to_timestamp_ntz(text, F.lit(time_format))
+        visit_time = F.when(text.isNotNull() & parsed.isNull(), F.raise_error(
+            F.concat(F.lit("cannot parse visit_time: "), text))).otherwise(parsed).alias("visit_time")
+    else:
+        visit_time = strict_cast(F.col("visit_time"), types["visit_time"], T.TimestampNTZType(),
+                                 "visit_time")
     staged = raw.select(
         strict_cast(F.col("connection_id"), types["connection_id"], T.StringType(), "connection_id"),
         strict_cast(F.col("user_id"), types["user_id"], T.StringType(), "user_id"),

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import hour_of_day, hour_start, page_path, weekday_of
+from coursepulse.operators.ranking import rank_desc
+from coursepulse.operators.sales import course_summary
+from coursepulse.schemas import MONEY
 
 # Relative standard deviation asked of HyperLogLog++; 1% keeps a 5% error bound far away.
 APPROX_RSD = 0.01
@@ -94,3 +97,50 @@ def page_views(visits: DataFrame, by_day: bool) -> DataFrame:
     if not by_day:
         aggs.append(F.count_distinct("user_id").alias("unique_viewers"))
     return visits.filter(F.col("viewed_page").isNotNull()).groupBy(*keys).agg(*aggs)
+
+
+def sales_engagement(mart: DataFrame, visits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each course's daily page views beside its daily completed sales, with sales per view.
+
+    A view belongs to a course when the visited path without its query string
+    equals the course's catalog page.  Views are aggregated per (day, path)
+    before the join with the catalog, and the full outer join with the mart
+    sees one row per (day, course) on each side.  A missing side counts zero
+    views, sales and revenue; a null revenue of an existing mart row stays null.
+    """
+    pages = catalog.select("course_id", F.col("detail_page").alias("page"))
+    views = page_views(visits, by_day=True).join(pages, "page").groupBy(
+        "activity_date", "course_id").agg(F.sum("views").alias("views"))
+    sold = mart.select(F.col("sale_date").alias("activity_date"), F.col("course_id").alias("_course"),
+                       "daily_sales_count", "daily_revenue", F.lit(True).alias("_sold"))
+    joined = views.join(sold, (views.activity_date == sold.activity_date)
+                        & views.course_id.eqNullSafe(sold._course), "full_outer")
+    zero = F.lit(0).cast(MONEY)
+    out = joined.select(
+        F.coalesce(views.activity_date, sold.activity_date).alias("activity_date"),
+        F.coalesce(views.course_id, sold._course).alias("course_id"),
+        F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
+        F.coalesce(F.col("daily_sales_count"), F.lit(0)).cast("bigint").alias("daily_sales_count"),
+        F.when(F.col("_sold").isNull(), zero).otherwise(F.col("daily_revenue")).cast(MONEY)
+        .alias("daily_revenue"))
+    return out.filter(F.col("activity_date").isNotNull()).withColumn(
+        "sales_per_view", F.when(F.col("views") != 0, F.col("daily_sales_count") / F.col("views")))
+
+
+def course_views_rank(mart: DataFrame, visits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every catalog course with its all-time views, distinct viewers and sales, ranked by views.
+
+    Views and distinct viewers are aggregated per page path first; the catalog
+    (a dimension) then picks its pages, and sales come from the mart per course.
+    """
+    views = page_views(visits, by_day=False)
+    totals = course_summary(mart).select("course_id", "total_sales_count", "total_revenue")
+    out = (catalog.select("course_id", "title", "detail_page")
+           .join(views, catalog.detail_page == views.page, "left")
+           .join(totals, "course_id", "left")
+           .select("course_id", "title",
+                   F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
+                   F.coalesce(F.col("unique_viewers"), F.lit(0)).cast("bigint").alias("unique_viewers"),
+                   F.coalesce(F.col("total_sales_count"), F.lit(0)).cast("bigint").alias("total_sales_count"),
+                   F.coalesce(F.col("total_revenue"), F.lit(0)).cast(MONEY).alias("total_revenue")))
+    return rank_desc(out, "views", "views_rank")

@@ -203,40 +203,14 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily page views of each catalog course beside its daily completed sales."""
-    catalog = _catalog(spark, tables_dir).select("course_id", F.col("detail_page").alias("page"))
-    views = traffic.page_views(_visits(spark, tables_dir), by_day=True).join(catalog, "page").groupBy(
-        "activity_date", "course_id").agg(F.sum("views").alias("views"))
-    mart = sales.mtd_mart(read_table(spark, tables_dir, "course_sales")).select(
-        F.col("sale_date").alias("activity_date"), F.col("course_id").alias("_course"),
-        "daily_sales_count", "daily_revenue", F.lit(True).alias("_sold"))
-    joined = views.join(mart, (views.activity_date == mart.activity_date)
-                        & views.course_id.eqNullSafe(mart._course), "full_outer")
-    joined = joined.select(
-        F.coalesce(views.activity_date, mart.activity_date).alias("activity_date"),
-        F.coalesce(views.course_id, mart._course).alias("course_id"),
-        F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
-        F.coalesce(F.col("daily_sales_count"), F.lit(0)).cast("bigint").alias("daily_sales_count"),
-        F.when(F.col("_sold").isNull(), F.lit(0).cast("decimal(38,9)"))
-        .otherwise(F.col("daily_revenue")).cast("decimal(38,9)").alias("daily_revenue"))
-    return joined.filter(F.col("activity_date").isNotNull()).withColumn(
-        "sales_per_view",
-        F.when(F.col("views") != 0, F.col("daily_sales_count") / F.col("views")))
+    mart = sales.mtd_mart(read_table(spark, tables_dir, "course_sales"))
+    return traffic.sales_engagement(mart, _visits(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def course_views_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog courses ranked by all-time page views, with distinct viewers and sales."""
-    catalog = _catalog(spark, tables_dir)
-    views = traffic.page_views(_visits(spark, tables_dir), by_day=False)
-    totals = sales.course_summary(sales.mtd_mart(read_table(spark, tables_dir, "course_sales")))
-    out = (catalog.select("course_id", "title", "detail_page")
-           .join(views, catalog.detail_page == views.page, "left")
-           .join(totals.select("course_id", "total_sales_count", "total_revenue"), "course_id", "left")
-           .select("course_id", "title",
-                   F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
-                   F.coalesce(F.col("unique_viewers"), F.lit(0)).cast("bigint").alias("unique_viewers"),
-                   F.coalesce(F.col("total_sales_count"), F.lit(0)).cast("bigint").alias("total_sales_count"),
-                   F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(38,9)").alias("total_revenue")))
-    return ranking.rank_desc(out, "views", "views_rank")
+    mart = sales.mtd_mart(read_table(spark, tables_dir, "course_sales"))
+    return traffic.course_views_rank(mart, _visits(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 SALES_ENGAGEMENT_SQL = """

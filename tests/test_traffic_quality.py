@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,3 +151,19 @@ def test_first_by_handles_a_hot_key_and_descending_times(spark):
     assert got == {"hot": (dt.datetime(2026, 3, 8, 2, 30), "s0"), "cold": (None, "a")}
     plan = dedup.first_by(df, "k", [("t", True, True)])._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_text_visit_times_parse_by_format_and_fail_when_bad(spark):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in
+                           ["connection_id", "user_id", "visit_time", "device", "viewed_page"]])
+    good = spark.createDataFrame([("c1", "u1", "08/03/2026 02:30:15", "MOBILE", "/courses/1")], schema)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = stage_connections(good, "dd/MM/yyyy HH:mm:ss").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.visit_time == dt.datetime(2026, 3, 8, 2, 30, 15) and row.visit_hour == 2
+    bad = spark.createDataFrame([("c1", "u1", "not a time", "MOBILE", "/courses/1")], schema)
+    with pytest.raises(Exception):
+        stage_connections(bad, "dd/MM/yyyy HH:mm:ss").collect()
