@@ -120,3 +120,12 @@ def test_serving_sql_on_registered_views(spark, data_dir):
                COUNT(DISTINCT user_id) AS unique_users
         FROM user_connection_hourly GROUP BY 1 ORDER BY total_views DESC""")
     assert sorted_rows(peak) == sorted_rows(traffic_reports.peak_time_report(spark, tables))
+
+
+def test_cluster_settings_scale_with_input():
+    from coursepulse.session import cluster_settings
+    small = cluster_settings(10 * 1024 ** 3, 64, "hdfs:///shared/ck")
+    large = cluster_settings(100 * 1024 ** 4, 8000, "hdfs:///shared/ck")
+    assert small["spark.sql.shuffle.partitions"] == "128"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 1024)
+    assert large["spark.checkpoint.dir"] == "hdfs:///shared/ck"
