@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import glob
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,23 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "128"
     assert large["spark.sql.shuffle.partitions"] == str(100 * 1024)
     assert large["spark.checkpoint.dir"] == "hdfs:///shared/ck"
+
+
+def test_csv_read_finds_columns_by_name_and_rejects_bad_values(spark, tmp_path):
+    from pyspark.sql import types as T
+    path = tmp_path / "sales.csv"
+    # Made-up rows; the header order differs from the schema's.
+    path.write_text("price,order_id,sale_date\n10.50,o1,2026-01-01\n,o2,2026-01-02\n")
+    schema = T.StructType([T.StructField("order_id", T.StringType()),
+                           T.StructField("price", T.DecimalType(18, 2)),
+                           T.StructField("sale_date", T.DateType()),
+                           T.StructField("course_id", T.StringType())])
+    rows = [tuple(r) for r in read_csv(spark, str(path), schema).orderBy("order_id").collect()]
+    assert rows == [("o1", Decimal("10.50"), dt.date(2026, 1, 1), None),
+                    ("o2", None, dt.date(2026, 1, 2), None)]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("price,order_id,sale_date\nten,o1,2026-01-01\n")
+    with pytest.raises(Exception, match="price"):
+        read_csv(spark, str(bad), schema).collect()
+    with pytest.raises(MissingInputError):
+        read_csv(spark, str(tmp_path / "absent.csv"), schema)
