@@ -305,3 +305,27 @@ def category_monthly_revenue(monthly: DataFrame, catalog: DataFrame) -> DataFram
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.sum("sales_count").cast("bigint").alias("sales_count"),
         F.count(F.lit(1)).alias("courses"))
+
+
+def launch_performance(mart: DataFrame, catalog: DataFrame, days: int = 30) -> DataFrame:
+    """Each catalog course's completed revenue and sales in its first ``days`` days from launch.
+
+    The window runs from ``launched_on`` through ``launched_on + days - 1``.
+    ``days_to_first_sale`` counts days from launch to the first mart day with
+    a sale on or after launch (null if none).  Courses without sales show zeros.
+    The mart is aggregated per course before the join with the catalog.
+    """
+    launches = catalog.select("course_id", "launched_on")
+    dated_sales = mart.filter(F.col("sale_date").isNotNull() & F.col("course_id").isNotNull()).join(
+        launches, "course_id").filter(F.col("sale_date") >= F.col("launched_on"))
+    in_window = F.col("sale_date") <= F.date_add(F.col("launched_on"), days - 1)
+    per_course = dated_sales.groupBy("course_id").agg(
+        F.sum(F.when(in_window, F.col("daily_revenue"))).cast(MONEY).alias("window_revenue"),
+        F.sum(F.when(in_window, F.col("daily_sales_count"))).cast("bigint").alias("window_sales"),
+        F.min("sale_date").alias("first_sale"))
+    out = launches.join(per_course, "course_id", "left")
+    return out.select(
+        "course_id", "launched_on",
+        F.coalesce("window_revenue", F.lit(0).cast(MONEY)).cast(MONEY).alias("window_revenue"),
+        F.coalesce("window_sales", F.lit(0)).cast("bigint").alias("window_sales"),
+        F.datediff("first_sale", "launched_on").alias("days_to_first_sale"))

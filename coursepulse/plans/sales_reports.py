@@ -334,3 +334,25 @@ SELECT m.sale_year, m.sale_month, c.category, CAST(sum(m.revenue) AS DECIMAL(38,
 FROM monthly m LEFT JOIN course_catalog c ON c.course_id = m.course_id
 GROUP BY 1, 2, 3
 """)
+
+
+def launch_performance(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Each catalog course's completed revenue and sales in its first 30 days, and days to first sale."""
+    catalog = read_table(spark, tables_dir, "course_catalog")
+    return sales.launch_performance(mart_of(spark, tables_dir), catalog, days)
+
+
+LAUNCH_PERFORMANCE_SQL = with_mart("""
+, s AS (SELECT m.course_id, m.sale_date, m.daily_revenue, m.daily_sales_count, c.launched_on
+        FROM mart m JOIN course_catalog c ON c.course_id = m.course_id
+        WHERE m.sale_date IS NOT NULL AND m.sale_date >= c.launched_on),
+p AS (SELECT course_id,
+             sum(daily_revenue) FILTER (WHERE sale_date <= launched_on + INTERVAL 29 DAY) AS r,
+             sum(daily_sales_count) FILTER (WHERE sale_date <= launched_on + INTERVAL 29 DAY) AS n,
+             min(sale_date) AS first_sale
+      FROM s GROUP BY course_id)
+SELECT c.course_id, c.launched_on, CAST(coalesce(p.r, 0) AS DECIMAL(38,9)) AS window_revenue,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS window_sales,
+       CAST(p.first_sale - c.launched_on AS INTEGER) AS days_to_first_sale
+FROM course_catalog c LEFT JOIN p ON p.course_id = c.course_id
+""")

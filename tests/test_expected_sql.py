@@ -22,6 +22,7 @@ PAIRS = {
     "course_popularity": (s.course_popularity, s.POPULARITY_SQL),
     "category_monthly_revenue": (s.category_monthly_revenue, s.CATEGORY_MONTHLY_REVENUE_SQL),
     "activity_funnel": (t.activity_funnel, t.ACTIVITY_FUNNEL_SQL),
+    "launch_performance": (s.launch_performance, s.LAUNCH_PERFORMANCE_SQL),
     "best_and_worst_courses": (s.best_and_worst_courses, s.BEST_AND_WORST_COURSES_SQL),
     "monthly_course_revenue": (s.monthly_course_revenue_report, s.MONTHLY_COURSE_REVENUE_SQL),
     "monthly_revenue_growth": (s.monthly_revenue_growth_report, s.MONTHLY_REVENUE_GROWTH_SQL),
