@@ -141,6 +141,7 @@ def course_views_rank(mart: DataFrame, visits: DataFrame, catalog: DataFrame) ->
            .select("course_id", "title",
                    F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
                    F.coalesce(F.col("unique_viewers"), F.lit(0)).cast("bigint").alias("unique_viewers"),
-                   F.coalesce(F.col("total_sales_count"), F.lit(0)).cast("bigint").alias("total_sales_count"),
+                   F.coalesce(F.col("total_sales_count"), F.lit(0)).cast("bigint")
+                   .alias("total_sales_count"),
                    F.coalesce(F.col("total_revenue"), F.lit(0)).cast(MONEY).alias("total_revenue")))
     return rank_desc(out, "views", "views_rank")

@@ -49,7 +49,8 @@ def build_mtd_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return store.read_mart(spark, f"{out_dir}/mart")
 
 
-def partitioned_mart_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def partitioned_mart_write(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Store the MTD mart laid out by year, month and sale date; return the table read back."""
     out_dir = out_dir or work_dir(spark, "partitioned_mart")
     store.write_mart(sales.mtd_mart(read_table(spark, tables_dir, "course_sales")), f"{out_dir}/mart")
@@ -109,7 +110,8 @@ def load_course_marts(spark: SparkSession, marts_dir: str, database: str) -> Dat
     return warehouse.load_marts(spark, files, database)
 
 
-def warehouse_load(spark: SparkSession, tables_dir: str, database: str = "coursepulse_marts") -> DataFrame:
+def warehouse_load(spark: SparkSession, tables_dir: str,
+                   database: str = "coursepulse_marts") -> DataFrame:
     """Run the nightly course job, then load its two CSV marts as warehouse tables."""
     out_dir = work_dir(spark, "warehouse_load")
     run_course_analytics(spark, tables_dir, out_dir)
@@ -225,7 +227,8 @@ def append_activity(spark: SparkSession, actions: DataFrame, log_path: str, orde
     return spark.read.schema(ACTIVITY_LOG).parquet(log_path)
 
 
-def activity_log_append(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def activity_log_append(spark: SparkSession, tables_dir: str,
+                        now: dt.datetime | None = None) -> DataFrame:
     """Append every logged action, ordered by event time then id, to a fresh activity log."""
     logs = read_table(spark, tables_dir, "activity_logs")
     return append_activity(spark, logs, f"{work_dir(spark, 'activity_log')}/log",

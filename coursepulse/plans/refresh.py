@@ -9,7 +9,8 @@ catch-up resumes at the first unfinished date and a rerun changes nothing.
 Several consecutive run dates can be refreshed by one set of Spark jobs
 (``refresh_days``); the stored result is the same as refreshing them one by
 one, because each load day's batch replaces its own partitions and a month is
-always rebuilt from everything staged for it.
+always rebuilt from everything staged for it.  Rows in the raw store never
+change once loaded, so rerunning a load day writes the same partitions again.
 """
 
 from __future__ import annotations
@@ -160,7 +161,8 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     return store.read_month_mart(spark, sales_store.mart)
 
 
-def refresh_day(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore, run_date) -> DataFrame:
+def refresh_day(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore,
+                run_date) -> DataFrame:
     """The nightly refresh for one run date."""
     return refresh_days(spark, raw_sales, sales_store, [run_date])
 
@@ -229,20 +231,24 @@ def refresh_backfill(spark: SparkSession, tables_dir: str, first_run_date="2025-
 
 def stage_all(spark: SparkSession, raw_sales: DataFrame, staged_path: str) -> None:
     """Stage every raw row into the staged store, partitioned by its load day."""
-    staged = stage_sales(raw_sales.withColumn(LOAD_DAY, F.to_date("loaded_at")), keep=(LOAD_DAY,))
+    with_day = raw_sales.withColumn(LOAD_DAY, F.to_date("loaded_at"))
+    staged = stage_sales(with_day, keep=(LOAD_DAY,))
     store.write_staged_batches(staged, staged_path, LOAD_DAY)
 
 
-def rebuild_month(spark: SparkSession, sales_store: SalesStore, year: int, month: int) -> DataFrame:
+def rebuild_month(spark: SparkSession, sales_store: SalesStore, year: int,
+                  month: int) -> DataFrame:
     """Rebuild one month of the stored mart from the staged sales; returns that month as stored.
 
     Only that month's partitions are read and overwritten; other months are untouched.
     """
-    rebuild_months(spark, sales_store.staged, sales_store.mart, LOAD_DAY, T.DateType(), [(year, month)])
+    rebuild_months(spark, sales_store.staged, sales_store.mart, LOAD_DAY, T.DateType(),
+                   [(year, month)])
     return store.read_month_mart(spark, sales_store.mart).filter(store.in_month(year, month))
 
 
-def month_rebuild(spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 1) -> DataFrame:
+def month_rebuild(spark: SparkSession, tables_dir: str, year: int = 2026,
+                  month: int = 1) -> DataFrame:
     """Stage all sales, store the full mart, then rebuild one calendar month of it."""
     raw = read_table(spark, tables_dir, "course_sales")
     sales_store = SalesStore(work_dir(spark, "month_rebuild"))
@@ -260,7 +266,8 @@ DAY_HOURS = T.StructType([T.StructField("visit_hour", T.IntegerType()),
                           T.StructField(VISIT_DAY, T.DateType())])
 
 
-def refresh_hourly_traffic(spark: SparkSession, visits: DataFrame, root: str, run_dates: list) -> DataFrame:
+def refresh_hourly_traffic(spark: SparkSession, visits: DataFrame, root: str,
+                           run_dates: list) -> DataFrame:
     """Add the visits of the days before ``run_dates`` to the stored hour-of-day mart.
 
     Each visit day's hourly counts are stored in their own partition (replaced
@@ -273,7 +280,8 @@ def refresh_hourly_traffic(spark: SparkSession, visits: DataFrame, root: str, ru
     per_day = (days.groupBy(F.col(LOAD_DAY).alias(VISIT_DAY),
                             F.hour("loaded_at").cast("int").alias("visit_hour"))
                .agg(F.count(F.lit(1)).alias("total_visits")))
-    (per_day.select("visit_hour", "total_visits", VISIT_DAY).repartition(VISIT_DAY).write
+    (per_day.select("visit_hour", "total_visits", VISIT_DAY)
+     .repartition(store.writers(per_day), VISIT_DAY).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VISIT_DAY)
      .parquet(f"{root}/day_hours"))
     stored = spark.read.schema(DAY_HOURS).parquet(f"{root}/day_hours")
@@ -303,7 +311,8 @@ ORDER_VERSIONS = T.StructType([T.StructField("version", T.IntegerType()),
 def _current_version(spark: SparkSession, root: str) -> int:
     if not path_exists(spark, f"{root}/versions"):
         return 0
-    return spark.read.schema(ORDER_VERSIONS).parquet(f"{root}/versions").agg(F.max("version")).first()[0] or 0
+    versions = spark.read.schema(ORDER_VERSIONS).parquet(f"{root}/versions")
+    return versions.agg(F.max("version")).first()[0] or 0
 
 
 def read_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +327,8 @@ def _commit(spark: SparkSession, root: str, rows: DataFrame) -> None:
     version = _current_version(spark, root) + 1
     rows.write.mode("overwrite").parquet(f"{root}/v{version}")
     now = dt.datetime.now().replace(microsecond=0)
-    spark.createDataFrame([(version, now)], ORDER_VERSIONS).write.mode("append").parquet(f"{root}/versions")
+    record = spark.createDataFrame([(version, now)], ORDER_VERSIONS)
+    record.write.mode("append").parquet(f"{root}/versions")
 
 
 def merge_orders(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:

@@ -265,7 +265,10 @@ WINDOW w AS (PARTITION BY course_id, sale_year, sale_month ORDER BY sale_date)
 
 
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and amounts per month, course and payment status: what the completed-only filter leaves out."""
+    """Rows and amounts per month, course and payment status.
+
+    Shows what the completed-only filter of the marts leaves out.
+    """
     return sales.status_breakdown(_raw(spark, tables_dir))
 
 

@@ -85,7 +85,8 @@ def read_timeline(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live actions and exact distinct users per clock-hour window from the activity stream."""
     root = work_dir(spark, "timeline_stream")
-    for q in hourly_timeline(stream_table(spark, tables_dir, "activity_logs"), root, f"{root}/checkpoint"):
+    logs = stream_table(spark, tables_dir, "activity_logs")
+    for q in hourly_timeline(logs, root, f"{root}/checkpoint"):
         q.awaitTermination()
     return read_timeline(spark, root)
 

@@ -88,7 +88,8 @@ def _trigger(writer, every: str | None):
 
 def _append(df: DataFrame, path: str, checkpoint: str, every: str | None = None):
     """Start an exactly-once append of a stream into Parquet table ``path``."""
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = (df.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, every).start(path)
 
 
@@ -117,7 +118,8 @@ def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
 def _landed_events(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     root = work_dir(spark, "sale_events")
     target, bad = f"{root}/staged_events", f"{root}/quarantine"
-    append_sale_events(stream_table(spark, tables_dir, "sale_events"), target, bad, f"{root}/checkpoints")
+    events = stream_table(spark, tables_dir, "sale_events")
+    append_sale_events(events, target, bad, f"{root}/checkpoints")
     return target, bad
 
 
@@ -206,7 +208,8 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | Non
 def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed all sale events into a stored MTD mart; returns the mart afterwards."""
     root = work_dir(spark, "stream_mtd")
-    maintain_mtd(stream_table(spark, tables_dir, "sale_events"), root, f"{root}/checkpoint").awaitTermination()
+    events = stream_table(spark, tables_dir, "sale_events")
+    maintain_mtd(events, root, f"{root}/checkpoint").awaitTermination()
     return store.read_month_mart(spark, f"{root}/mart")
 
 
@@ -218,7 +221,8 @@ def _complete_to_table(agg: DataFrame, path: str, checkpoint: str, every: str |
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
-    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, every).start()
 
 
@@ -239,19 +243,26 @@ def stream_daily_course_sales(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def reconcile(mart: DataFrame, stream_daily: DataFrame) -> DataFrame:
-    """Daily completed revenue per course from the batch mart beside the stream's, with the difference."""
-    b = dated(mart).select(F.col("sale_date").alias("b_date"), F.col("course_id").alias("b_course"),
-                           F.coalesce("daily_revenue", F.lit(0)).cast("decimal(38,9)").alias("batch_revenue"))
-    s = dated(stream_daily).select(F.col("sale_date").alias("s_date"), F.col("course_id").alias("s_course"),
-                                   F.coalesce("revenue", F.lit(0)).cast("decimal(38,9)").alias("stream_revenue"))
+    """Daily completed revenue per course from the batch mart beside the stream's.
+
+    Keys present on either side appear once (null dates excluded); a missing
+    side or a null revenue counts as zero.
+    """
+    money = "decimal(38,9)"
+    zero = F.lit(0).cast(money)
+    b = dated(mart).select(
+        F.col("sale_date").alias("b_date"), F.col("course_id").alias("b_course"),
+        F.coalesce("daily_revenue", zero).cast(money).alias("batch_revenue"))
+    s = dated(stream_daily).select(
+        F.col("sale_date").alias("s_date"), F.col("course_id").alias("s_course"),
+        F.coalesce("revenue", zero).cast(money).alias("stream_revenue"))
     joined = b.join(s, (b.b_date == s.s_date) & b.b_course.eqNullSafe(s.s_course), "full_outer")
-    zero = F.lit(0).cast("decimal(38,9)")
+    course = F.when(F.col("b_date").isNotNull(), F.col("b_course")).otherwise(F.col("s_course"))
     out = joined.select(
-        F.coalesce("b_date", "s_date").alias("sale_date"),
-        F.when(F.col("b_date").isNotNull(), F.col("b_course")).otherwise(F.col("s_course")).alias("course_id"),
+        F.coalesce("b_date", "s_date").alias("sale_date"), course.alias("course_id"),
         F.coalesce("batch_revenue", zero).alias("batch_revenue"),
         F.coalesce("stream_revenue", zero).alias("stream_revenue"))
-    diff = (F.col("batch_revenue") - F.col("stream_revenue")).cast("decimal(38,9)")
+    diff = (F.col("batch_revenue") - F.col("stream_revenue")).cast(money)
     return out.withColumn("difference", diff).withColumn("matched", F.col("difference") == 0)
 
 
