@@ -9,13 +9,13 @@ from coursepulse.functions.columns import hour_of_day, hour_start
 from coursepulse.operators.activity import with_activity_parts
 from coursepulse.operators.traffic import APPROX_RSD
 from coursepulse.sources.paths import work_dir
-from coursepulse.streaming.sales import _append, _complete_to_table
+from coursepulse.streaming.sales import append_stream, complete_to_table
 from coursepulse.streaming.sources import stream_table
 
 
 def land_activity(logs: DataFrame, target: str, checkpoint: str, every: str | None = None):
     """Append every activity row once to ``target`` with its date and hour; restarts resume."""
-    return _append(with_activity_parts(logs), target, checkpoint, every)
+    return append_stream(with_activity_parts(logs), target, checkpoint, every)
 
 
 def stream_activity_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def live_peak_hours(logs: DataFrame) -> DataFrame:
 def stream_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live actions per hour of day from the activity stream."""
     root = work_dir(spark, "peak_hours_stream")
-    _complete_to_table(live_peak_hours(stream_table(spark, tables_dir, "activity_logs")),
+    complete_to_table(live_peak_hours(stream_table(spark, tables_dir, "activity_logs")),
                        f"{root}/hours", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/hours")
 
@@ -50,7 +50,7 @@ def live_approx_hourly_users(logs: DataFrame) -> DataFrame:
 def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live actions and a distinct-user estimate per hour of day from the activity stream."""
     root = work_dir(spark, "approx_users_stream")
-    _complete_to_table(live_approx_hourly_users(stream_table(spark, tables_dir, "activity_logs")),
+    complete_to_table(live_approx_hourly_users(stream_table(spark, tables_dir, "activity_logs")),
                        f"{root}/hours", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/hours")
 
@@ -68,8 +68,8 @@ def hourly_timeline(logs: DataFrame, root: str, checkpoint: str, every: str | No
     actions = windows.groupBy("window_start").agg(F.count(F.lit(1)).alias("actions"))
     users = windows.dropDuplicates(["window_start", "user_id"]).groupBy("window_start").agg(
         F.count("user_id").alias("unique_users"))
-    return [_complete_to_table(actions, f"{root}/actions", f"{checkpoint}/actions", every),
-            _complete_to_table(users, f"{root}/users", f"{checkpoint}/users", every)]
+    return [complete_to_table(actions, f"{root}/actions", f"{checkpoint}/actions", every),
+            complete_to_table(users, f"{root}/users", f"{checkpoint}/users", every)]
 
 
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:

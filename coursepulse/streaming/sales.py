@@ -81,16 +81,16 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, bad
 
 
-def _trigger(writer, every: str | None):
+def with_trigger(writer, every: str | None):
     """Process what is available and stop (``every=None``), or run a micro-batch every ``every``."""
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, every: str | None = None):
+def append_stream(df: DataFrame, path: str, checkpoint: str, every: str | None = None):
     """Start an exactly-once append of a stream into Parquet table ``path``."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, every).start(path)
+    return with_trigger(writer, every).start(path)
 
 
 def append_sale_events(events: DataFrame, target: str, quarantine_path: str, checkpoint: str,
@@ -101,8 +101,8 @@ def append_sale_events(events: DataFrame, target: str, quarantine_path: str, che
     resumes after the last committed batch, so no message is lost or repeated.
     """
     staged, bad = stage_sale_events(events, quarantine=True)
-    queries = [_append(staged, target, f"{checkpoint}/staged", every),
-               _append(bad, quarantine_path, f"{checkpoint}/quarantine", every)]
+    queries = [append_stream(staged, target, f"{checkpoint}/staged", every),
+               append_stream(bad, quarantine_path, f"{checkpoint}/quarantine", every)]
     if wait:
         for q in queries:
             q.awaitTermination()
@@ -139,7 +139,7 @@ def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the topic from the start; land order and course ids of every event."""
     root = work_dir(spark, "sales_monitor")
     rows = monitor_events(stream_table(spark, tables_dir, "sale_events"))
-    _append(rows, f"{root}/events", f"{root}/checkpoint").awaitTermination()
+    append_stream(rows, f"{root}/events", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/events")
 
 
@@ -202,7 +202,7 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | Non
             parsed.unpersist()
 
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, every).start()
+    return with_trigger(writer, every).start()
 
 
 def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def stream_mtd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_month_mart(spark, f"{root}/mart")
 
 
-def _complete_to_table(agg: DataFrame, path: str, checkpoint: str, every: str | None = None):
+def complete_to_table(agg: DataFrame, path: str, checkpoint: str, every: str | None = None):
     """Run a streaming aggregate in complete mode, replacing table ``path`` after each batch.
 
     The aggregate's state lives in the checkpoint, so a restart continues the
@@ -223,7 +223,7 @@ def _complete_to_table(agg: DataFrame, path: str, checkpoint: str, every: str |
         batch.write.mode("overwrite").parquet(path)
     writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, every).start()
+    return with_trigger(writer, every).start()
 
 
 def live_daily_course_sales(events: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def live_daily_course_sales(events: DataFrame) -> DataFrame:
 def stream_daily_course_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live completed-sale count and revenue per sale date and course, after every message."""
     root = work_dir(spark, "stream_daily_sales")
-    _complete_to_table(live_daily_course_sales(stream_table(spark, tables_dir, "sale_events")),
+    complete_to_table(live_daily_course_sales(stream_table(spark, tables_dir, "sale_events")),
                        f"{root}/daily", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/daily")
 

@@ -98,7 +98,7 @@ def test_live_activity_counts_do_not_depend_on_batching(spark, tmp_path, data_di
     src = str(tmp_path / "logs")
     logs.repartition(4).write.parquet(src)
     root = str(tmp_path / "live")
-    live._complete_to_table(live.live_peak_hours(stream_files(spark, src, "activity_logs", 1)),
+    live.complete_to_table(live.live_peak_hours(stream_files(spark, src, "activity_logs", 1)),
                             f"{root}/hours", f"{root}/ck1").awaitTermination()
     assert sorted_rows(spark.read.parquet(f"{root}/hours")) == sorted_rows(live.live_peak_hours(logs))
     for q in live.hourly_timeline(stream_files(spark, src, "activity_logs", 1), root, f"{root}/ck2"):
@@ -123,7 +123,7 @@ def test_live_approx_users_stay_within_five_percent(spark, tmp_path, data_dir):
     logs = read_table(spark, f"{data_dir}/sf0.01", "activity_logs")
     src, root = str(tmp_path / "logs"), str(tmp_path / "live")
     logs.repartition(3).write.parquet(src)
-    live._complete_to_table(live.live_approx_hourly_users(stream_files(spark, src, "activity_logs", 1)),
+    live.complete_to_table(live.live_approx_hourly_users(stream_files(spark, src, "activity_logs", 1)),
                             f"{root}/hours", f"{root}/ck").awaitTermination()
     got = spark.read.parquet(f"{root}/hours")
     exact = logs.groupBy(F.hour("event_time").alias("activity_hour")).agg(
@@ -131,3 +131,14 @@ def test_live_approx_users_stay_within_five_percent(spark, tmp_path, data_dir):
     joined = got.join(exact, "activity_hour")
     assert joined.filter(F.col("total_actions") != F.col("n")).count() == 0
     assert joined.select(F.max(F.abs(F.col("approx_users") - F.col("u")) / F.col("u"))).first()[0] < 0.05
+
+
+def test_stream_table_reads_tables_stored_as_folders(spark, tmp_path, data_dir):
+    from coursepulse.streaming.sources import stream_table
+    events = read_table(spark, f"{data_dir}/sf0.001", "sale_events")
+    tables = tmp_path / "tables"
+    events.repartition(3).write.parquet(str(tables / "sale_events.parquet"))
+    root = str(tmp_path / "out")
+    q = sale_stream.append_stream(stream_table(spark, str(tables), "sale_events"), f"{root}/t", f"{root}/ck")
+    q.awaitTermination()
+    assert sorted_rows(spark.read.parquet(f"{root}/t")) == sorted_rows(events)
