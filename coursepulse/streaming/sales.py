@@ -60,10 +60,11 @@ def monitor_events(events: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.concat_ws(" - ", "order_id", "course_id"))
 
 
-def stage_sale_events(events: DataFrame, quarantine: bool = True) -> tuple[DataFrame, DataFrame]:
+def stage_sale_events(events: DataFrame, quarantine: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split messages into staged sales and quarantined messages; works on streams and batches.
 
-    With ``quarantine=False`` an invalid message stops the job instead.
+    By default an invalid message stops the job; with ``quarantine=True`` it is
+    set aside with the reason instead.
     """
     parsed = parse_sale_events(events)
     if not quarantine:
@@ -276,9 +277,18 @@ def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return reconcile(mart, stream_daily_course_sales(spark, tables_dir))
 
 
-def stream_stage_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the sale events as a stream with quarantine on; returns the staged events."""
-    return stream_append_table(spark, tables_dir)
+def stream_stage_sales(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+    """Stage the sale events as a stream; returns the staged events.
+
+    With ``quarantine`` on, invalid messages go to their own table; off, the
+    first invalid message stops the stream.
+    """
+    if quarantine:
+        return stream_append_table(spark, tables_dir)
+    root = work_dir(spark, "strict_sale_events")
+    staged, _ = stage_sale_events(stream_table(spark, tables_dir, "sale_events"), quarantine=False)
+    append_stream(staged, f"{root}/staged_events", f"{root}/checkpoint").awaitTermination()
+    return read_landed(spark, f"{root}/staged_events", STAGED_EVENTS)
 
 
 # Each query's result stated in DuckDB SQL over views named like the raw tables.

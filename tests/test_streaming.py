@@ -75,7 +75,7 @@ def test_append_is_exactly_once_across_restarts(spark, tmp_path, data_dir):
     sale_stream.append_sale_events(_source(spark, src), f"{root}/t", f"{root}/q", f"{root}/ck")
     sale_stream.append_sale_events(_source(spark, src), f"{root}/t", f"{root}/q", f"{root}/ck")
     landed = spark.read.parquet(f"{root}/t")
-    staged, bad = sale_stream.stage_sale_events(events)
+    staged, bad = sale_stream.stage_sale_events(events, quarantine=True)
     assert sorted_rows(landed.select(*staged.columns)) == sorted_rows(staged)
     assert spark.read.parquet(f"{root}/q").count() == bad.count()
     assert landed.count() + bad.count() == events.count()
@@ -142,3 +142,8 @@ def test_stream_table_reads_tables_stored_as_folders(spark, tmp_path, data_dir):
     q = sale_stream.append_stream(stream_table(spark, str(tables), "sale_events"), f"{root}/t", f"{root}/ck")
     q.awaitTermination()
     assert sorted_rows(spark.read.parquet(f"{root}/t")) == sorted_rows(events)
+
+
+def test_strict_stream_stops_on_the_first_bad_message(spark, data_dir):
+    with pytest.raises(Exception):
+        sale_stream.stream_stage_sales(spark, f"{data_dir}/odd", quarantine=False)
