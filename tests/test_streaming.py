@@ -147,3 +147,19 @@ def test_stream_table_reads_tables_stored_as_folders(spark, tmp_path, data_dir):
 def test_strict_stream_stops_on_the_first_bad_message(spark, data_dir):
     with pytest.raises(Exception):
         sale_stream.stream_stage_sales(spark, f"{data_dir}/odd", quarantine=False)
+
+
+def test_live_counts_resume_after_a_restart_without_double_counting(spark, tmp_path, data_dir):
+    logs = read_table(spark, f"{data_dir}/sf0.001", "activity_logs")
+    src, root = str(tmp_path / "logs"), str(tmp_path / "live")
+    first, second = logs.randomSplit([1.0, 1.0], seed=3)
+    first.write.parquet(f"{src}/a")
+    source = spark.readStream.schema(logs.schema).option("recursiveFileLookup", True)
+    live.complete_to_table(live.live_peak_hours(source.parquet(src)), f"{root}/hours",
+                           f"{root}/ck").awaitTermination()
+    second.write.parquet(f"{src}/b")
+    live.complete_to_table(live.live_peak_hours(source.parquet(src)), f"{root}/hours",
+                           f"{root}/ck").awaitTermination()
+    live.complete_to_table(live.live_peak_hours(source.parquet(src)), f"{root}/hours",
+                           f"{root}/ck").awaitTermination()
+    assert sorted_rows(spark.read.parquet(f"{root}/hours")) == sorted_rows(live.live_peak_hours(logs))
