@@ -72,21 +72,23 @@ def replace_mart_months(months_rows: DataFrame, path: str, months: list[tuple])
 
     Months with rows are replaced together by one dynamic-overwrite job.  A
     month left without any row has its folder overwritten empty, so it cannot
-    keep stale days.
+    keep stale days.  The rebuilt rows (days x courses of a few months) are
+    persisted so the staged sales behind them are read once.
     """
-    rows = months_rows.select(*MTD_MART_COLUMNS)
-    (rows.repartition(writers(rows), *MONTH_PARTITIONS).sortWithinPartitions(*MONTH_PARTITIONS, "course_id", "sale_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*MONTH_PARTITIONS).parquet(path))
-    present = {(r.sale_year, r.sale_month) for r in rows.select(*MONTH_PARTITIONS).distinct().collect()}
-    for year, month in months:
-        if (year, month) not in present and path_exists(spark_of(rows), month_path(path, year, month)):
-            empty = rows.limit(0).drop(*MONTH_PARTITIONS)
-            empty.write.mode("overwrite").parquet(month_path(path, year, month))
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    rows = months_rows.select(*MTD_MART_COLUMNS).persist()
+    try:
+        (rows.repartition(writers(rows), *MONTH_PARTITIONS)
+         .sortWithinPartitions(*MONTH_PARTITIONS, "course_id", "sale_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*MONTH_PARTITIONS).parquet(path))
+        present = {(r.sale_year, r.sale_month)
+                   for r in rows.select(*MONTH_PARTITIONS).distinct().collect()}
+        for year, month in months:
+            if (year, month) not in present and path_exists(rows.sparkSession, month_path(path, year, month)):
+                empty = rows.limit(0).drop(*MONTH_PARTITIONS)
+                empty.write.mode("overwrite").parquet(month_path(path, year, month))
+    finally:
+        rows.unpersist()
 
 
 def read_month_mart(spark: SparkSession, path: str) -> DataFrame:
