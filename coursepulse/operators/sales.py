@@ -203,28 +203,28 @@ def revenue_share(kept: DataFrame) -> DataFrame:
                              share_pct(F.col("revenue"), total).alias("share_pct"))
 
 
-def _course_days(mart: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Every non-null course of the mart paired with every day of the range.
+def _dense(mart: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Every non-null course of the mart on every day of ``[first_day, last_day]``.
 
-    Each course row generates its own days, so the grid is built without a join.
+    One pass: the mart is grouped per course into a map from day to that day's
+    values (at most one entry per day of the range), and each course row then
+    generates its own days from it, so neither a join nor a second scan of the
+    sales is needed.  Days without a mart row, or with a null revenue, get zeros.
     """
-    courses = mart.filter(F.col("course_id").isNotNull()).select("course_id").distinct()
+    in_range = F.col("sale_date").between(first_day, last_day)
+    entry = F.struct(F.col("sale_date"), F.struct("daily_sales_count", "daily_revenue"))
+    per_course = mart.filter(F.col("course_id").isNotNull()).groupBy("course_id").agg(
+        F.map_from_entries(F.collect_list(F.when(in_range, entry))).alias("_days"))
     days = F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")))
-    return courses.select("course_id", days.alias("sale_date"))
-
-
-def _dense(mart: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    grid = _course_days(mart, first_day, last_day)
-    sparse = mart.filter(F.col("sale_date").between(first_day, last_day)).select(
-        "sale_date", "course_id", "daily_sales_count", "daily_revenue")
-    joined = grid.join(sparse, ["sale_date", "course_id"], "left")
-    return joined.select(
+    grid = per_course.select("course_id", days.alias("sale_date"), "_days")
+    value = F.element_at(F.col("_days"), F.col("sale_date"))
+    return grid.select(
         "sale_date",
         year_of(F.col("sale_date")).alias("sale_year"),
         month_of(F.col("sale_date")).alias("sale_month"),
         "course_id",
-        F.coalesce(F.col("daily_sales_count"), F.lit(0)).cast("bigint").alias("daily_sales_count"),
-        F.coalesce(F.col("daily_revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("daily_revenue"),
+        F.coalesce(value["daily_sales_count"], F.lit(0)).cast("bigint").alias("daily_sales_count"),
+        F.coalesce(value["daily_revenue"], F.lit(0).cast(MONEY)).cast(MONEY).alias("daily_revenue"),
     )
 
 
