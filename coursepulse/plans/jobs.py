@@ -90,13 +90,21 @@ def course_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_course_analytics(spark, tables_dir, work_dir(spark, "course_analytics"))
 
 
+HOURLY_MART = T.StructType([T.StructField("visit_hour", T.IntegerType()),
+                           T.StructField("total_visits", T.LongType())])
+
+
 def run_traffic_and_trend(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Hand-run batch: the hour-of-day traffic mart and the eight-column MTD mart as CSV."""
+    """Hand-run batch: the hour-of-day traffic mart and the eight-column MTD mart as CSV.
+
+    Returns the stored hourly mart, read back in its types, busiest hour first.
+    """
     visits, raw = _inputs(spark, tables_dir, "user_connections", "course_sales")
     hourly = traffic.hourly_traffic(stage_connections(visits))
     write_csv(hourly, f"{out_dir}/{HOURLY_FILE}", traffic.traffic_order())
     write_csv(sales.mtd_mart(raw), f"{out_dir}/{TREND_FILE}", sales.course_date_order())
-    return hourly.orderBy(*traffic.traffic_order())
+    stored = read_csv(spark, f"{out_dir}/{HOURLY_FILE}", HOURLY_MART)
+    return stored.orderBy(*traffic.traffic_order())
 
 
 def traffic_and_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
