@@ -32,17 +32,30 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def sales_data_tests(raw_sales: DataFrame, tests=SALES_TESTS) -> DataFrame:
-    """One row per test with its failure count and whether it passed."""
-    nulls = null_counts(raw_sales, sorted({c for t, c in tests if t == "not_null"}))
+    """One row per test with its failure count and whether it passed.
+
+    All tests come from one scan: rows are aggregated per value of the
+    uniqueness column (combined map-side, so a null or repeated id is reduced
+    before the shuffle) while counting nulls of the other tested columns, and
+    one small global aggregate then yields every failure count.
+    """
+    unique_cols = [c for t, c in tests if t == "unique"]
+    null_cols = sorted({c for t, c in tests if t == "not_null"})
+    key = unique_cols[0] if unique_cols else null_cols[0]
+    per_key = raw_sales.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in null_cols if c != key])
+    null_failures = {c: F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)) if c == key
+                     else F.sum(f"_null_{c}") for c in null_cols}
+    unique_failures = F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1))
+    totals = per_key.agg(unique_failures.alias("_unique"),
+                         *[v.alias(f"_nulls_{c}") for c, v in null_failures.items()])
     rows = []
     for test, column in tests:
-        if test == "unique":
-            failures = repeated_values(raw_sales, column).agg(F.count(F.lit(1))).scalar()
-        else:
-            failures = F.col(f"null_{column}")
+        failures = F.col("_unique") if test == "unique" else F.col(f"_nulls_{column}")
         rows.append(F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
-                             failures.cast("bigint").alias("failures")))
-    report = nulls.select(F.explode(F.array(*rows)).alias("t")).select("t.*")
+                             F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")))
+    report = totals.select(F.explode(F.array(*rows)).alias("t")).select("t.*")
     return report.withColumn("passed", F.col("failures") == 0)
 
 
@@ -56,21 +69,23 @@ def report_failures(report: DataFrame, what: str) -> list[tuple[str, str, int]]:
 
 
 def connection_key_check(visits: DataFrame) -> DataFrame:
-    """Whether ``connection_id`` can be a primary key: nulls, repeats, extra rows and exact copies."""
-    per_id = visits.filter(F.col("connection_id").isNotNull()).groupBy("connection_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    ids = per_id.agg(F.count(F.lit(1)).alias("distinct_ids"),
-                     F.count_if(F.col("n") > 1).alias("repeated_ids"))
-    copies = visits.groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.sum(F.col("n") - 1).alias("exact_copies"))
-    totals = visits.agg(F.count(F.lit(1)).alias("total_rows"),
-                        F.count_if(F.col("connection_id").isNull()).alias("null_ids"))
-    distinct_ids = ids.select("distinct_ids").scalar()
-    return totals.select(
-        "total_rows", "null_ids",
-        ids.select("repeated_ids").scalar().cast("bigint").alias("repeated_ids"),
-        (F.col("total_rows") - F.col("null_ids") - distinct_ids).cast("bigint").alias("extra_rows"),
-        F.coalesce(copies.select("exact_copies").scalar(), F.lit(0)).cast("bigint").alias("exact_copies"))
+    """Whether ``connection_id`` can be a primary key: nulls, repeats, extra rows and exact copies.
+
+    One scan: rows are first grouped whole (which finds exact copies), those
+    groups are rolled up per id, and a final global aggregate gives the counts.
+    """
+    whole = visits.groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = whole.groupBy("connection_id").agg(F.sum("_n").alias("_rows"),
+                                                F.sum(F.col("_n") - 1).alias("_copies"))
+    has_id = F.col("connection_id").isNotNull()
+    totals = per_id.agg(
+        F.sum("_rows").alias("total_rows"),
+        F.sum(F.when(~has_id, F.col("_rows")).otherwise(0)).alias("null_ids"),
+        F.count_if(has_id & (F.col("_rows") > 1)).alias("repeated_ids"),
+        F.sum(F.when(has_id, F.col("_rows") - 1).otherwise(0)).alias("extra_rows"),
+        F.sum("_copies").alias("exact_copies"))
+    return totals.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+                           ["total_rows", "null_ids", "repeated_ids", "extra_rows", "exact_copies"]])
 
 
 _NUMBER = r"^[+-]?(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?$"
