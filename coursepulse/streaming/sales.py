@@ -37,6 +37,24 @@ def publish(sales_rows: DataFrame, topic: str | None = None, bootstrap_servers:
         messages.write.mode("append").parquet(path)
 
 
+def publish_stream(sales_stream: DataFrame, checkpoint: str, topic: str | None = None,
+                   bootstrap_servers: str | None = None, path: str | None = None,
+                   every: str | None = None):
+    """Publish sales rows of a stream as they arrive, one unkeyed JSON message each.
+
+    With ``bootstrap_servers`` the messages go to the Kafka ``topic``; offline,
+    the ``value`` column is appended to Parquet files under ``path``.  The
+    checkpoint makes a restart continue after the last published batch.
+    """
+    messages = encode_sales(sales_stream)
+    if bootstrap_servers:
+        writer = (messages.writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+                  .option("checkpointLocation", checkpoint))
+        return with_trigger(writer, every).start()
+    return append_stream(messages, path, checkpoint, every)
+
+
 def stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every raw sale offline and return the published messages."""
     path = f"{work_dir(spark, 'sales_topic')}/messages"

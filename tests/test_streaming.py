@@ -163,3 +163,15 @@ def test_live_counts_resume_after_a_restart_without_double_counting(spark, tmp_p
     live.complete_to_table(live.live_peak_hours(source.parquet(src)), f"{root}/hours",
                            f"{root}/ck").awaitTermination()
     assert sorted_rows(spark.read.parquet(f"{root}/hours")) == sorted_rows(live.live_peak_hours(logs))
+
+
+def test_streamed_sales_publish_one_message_per_row(spark, tmp_path, data_dir):
+    from coursepulse.functions.events import encode_sales
+    from coursepulse.schemas import COURSE_SALES
+    raw = read_table(spark, f"{data_dir}/odd", "course_sales")
+    src, out = str(tmp_path / "sales"), str(tmp_path / "topic")
+    raw.repartition(3).write.parquet(src)
+    stream = spark.readStream.schema(COURSE_SALES).option("maxFilesPerTrigger", 1).parquet(src)
+    sale_stream.publish_stream(stream, f"{out}_ck", path=out).awaitTermination()
+    published = spark.read.parquet(out)
+    assert sorted_rows(published) == sorted_rows(encode_sales(raw))
