@@ -154,6 +154,24 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, bad, QUARANTINE)
 
 
+def quarantine_health(events: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Quarantined messages per publication day and reason, with the share of that day's messages."""
+    per_reason = quarantined.groupBy(F.to_date("published_at").alias("published_date"), "reason").agg(
+        F.count(F.lit(1)).alias("messages"))
+    per_day = events.groupBy(F.to_date("published_at").alias("published_date")).agg(
+        F.count(F.lit(1)).alias("_day_messages"))
+    joined = per_reason.join(per_day, "published_date")
+    return joined.select("published_date", "reason", "messages",
+                         (F.col("messages") / F.col("_day_messages")).alias("share_of_day"))
+
+
+def stream_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the sale events, then count quarantined messages per day and reason."""
+    _, bad = _landed_events(spark, tables_dir)
+    events = read_table(spark, tables_dir, "sale_events")
+    return quarantine_health(events, read_landed(spark, bad, QUARANTINE))
+
+
 def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the topic from the start; land order and course ids of every event."""
     root = work_dir(spark, "sales_monitor")

@@ -175,3 +175,11 @@ def test_streamed_sales_publish_one_message_per_row(spark, tmp_path, data_dir):
     sale_stream.publish_stream(stream, f"{out}_ck", path=out).awaitTermination()
     published = spark.read.parquet(out)
     assert sorted_rows(published) == sorted_rows(encode_sales(raw))
+
+
+def test_quarantine_health_counts_every_set_aside_message(spark, data_dir):
+    events = read_table(spark, f"{data_dir}/odd", "sale_events")
+    _, bad = sale_stream.stage_sale_events(events, quarantine=True)
+    health = sale_stream.quarantine_health(events, bad)
+    assert health.agg(F.sum("messages")).first()[0] == bad.count()
+    assert health.filter((F.col("share_of_day") <= 0) | (F.col("share_of_day") > 1)).count() == 0
