@@ -172,16 +172,21 @@ DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
 def bulk_load_relational(spark: SparkSession, tables_dir: str, url: str,
-                         properties: dict[str, str]) -> DataFrame:
+                         properties: dict[str, str], mart_types: dict[str, str] | None = None,
+                         visit_types: dict[str, str] | None = None) -> DataFrame:
     """Drop, recreate and bulk-load the daily mart and the deduplicated visits over JDBC.
 
-    ``user_connection_hourly_marts`` gets ``connection_id`` as its primary key,
-    added after the bulk insert.  Returns the daily mart read back.
+    Column types default to ones every supported database accepts; pass
+    ``mart_types`` / ``visit_types`` to declare others (such as VARCHAR text
+    columns).  ``user_connection_hourly_marts`` gets ``connection_id`` as its
+    primary key, added after the bulk insert.  Returns the daily mart read back.
     """
     mart = sales.mtd_mart(read_table(spark, tables_dir, "course_sales"))
     visits = dedup.dedup_connections(read_table(spark, tables_dir, "user_connections"))
-    warehouse.write_jdbc(mart, url, "daily_course_sales_marts", properties, MART_SQL_TYPES)
-    warehouse.write_jdbc(visits, url, "user_connection_hourly_marts", properties, VISIT_SQL_TYPES)
+    warehouse.write_jdbc(mart, url, "daily_course_sales_marts", properties,
+                         mart_types or MART_SQL_TYPES)
+    warehouse.write_jdbc(visits, url, "user_connection_hourly_marts", properties,
+                         visit_types or VISIT_SQL_TYPES)
     warehouse.run_jdbc_statement(
         spark, url, 'ALTER TABLE user_connection_hourly_marts ALTER COLUMN "connection_id" NOT NULL',
         properties)

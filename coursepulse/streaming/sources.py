@@ -35,15 +35,20 @@ def stream_files(spark: SparkSession, path: str, name: str,
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str,
+              max_offsets_per_trigger: int | None = None,
               options: dict[str, str] | None = None) -> DataFrame:
     """The sales topic from its earliest offset, with the columns of ``sale_events``.
 
-    Needs Spark's Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a catch-up after
+    downtime proceeds in batches of known size.  Needs Spark's Kafka connector
+    on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()
