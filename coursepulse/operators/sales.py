@@ -77,6 +77,32 @@ def mtd_from_staged(staged: DataFrame) -> DataFrame:
     return mtd_from_daily(daily_sales(completed(staged)))
 
 
+def daily_partials(staged: DataFrame, batch_col: str) -> DataFrame:
+    """Per batch, completed-sale counts and revenue per (sale_date, course_id).
+
+    Partials of several batches add up exactly to :func:`daily_sales` over
+    their rows: counts add, and a revenue stays null only when every batch's
+    revenue for that day and course is null.
+    """
+    partial = completed(staged).groupBy(batch_col, "sale_date", "course_id").agg(
+        F.count("order_id").alias("daily_sales_count"),
+        F.sum("price").cast(MONEY).alias("daily_revenue"))
+    return partial.select("sale_date", "course_id", "daily_sales_count", "daily_revenue",
+                          year_of(F.col("sale_date")).alias("sale_year"),
+                          month_of(F.col("sale_date")).alias("sale_month"), batch_col)
+
+
+def mtd_from_partials(partials: DataFrame) -> DataFrame:
+    """The MTD mart from stored daily partials of any number of batches."""
+    daily = partials.groupBy("sale_date", "course_id").agg(
+        F.sum("daily_sales_count").cast("bigint").alias("daily_sales_count"),
+        F.sum("daily_revenue").cast(MONEY).alias("daily_revenue"))
+    return mtd_from_daily(daily.select(
+        "sale_date", year_of(F.col("sale_date")).alias("sale_year"),
+        month_of(F.col("sale_date")).alias("sale_month"), "course_id",
+        "daily_sales_count", "daily_revenue"))
+
+
 def course_summary(daily: DataFrame) -> DataFrame:
     """Per course: total revenue, total sales and mean revenue over days with sales.
 

@@ -58,6 +58,10 @@ class SalesStore:
     def mart(self) -> str:
         return f"{self.root}/mart"
 
+    @property
+    def partials(self) -> str:
+        return f"{self.root}/daily_partials"
+
     @property
     def popularity(self) -> str:
         return f"{self.root}/popularity"
@@ -114,6 +118,19 @@ def rebuild_months(spark: SparkSession, staged_path: str, mart_path: str, batch_
     store.replace_mart_months(sales.mtd_from_staged(staged), mart_path, months)
 
 
+def rebuild_months_from_partials(spark: SparkSession, partials_path: str, mart_path: str,
+                                 batch_col: str, batch_type: T.DataType, months: list[tuple]) -> None:
+    """Rebuild the given months of the stored mart from the stored daily partials.
+
+    The partials hold one row per batch, day and course, so a month is rebuilt
+    from a few thousand rows instead of a month of sales.
+    """
+    if not months:
+        return
+    partials = store.read_partials_months(spark, partials_path, batch_col, batch_type, months)
+    store.replace_mart_months(sales.mtd_from_partials(partials), mart_path, months)
+
+
 def months_of(staged: DataFrame) -> list[tuple]:
     """Distinct (sale_year, sale_month) pairs of staged rows; one small row per month."""
     return [(r.sale_year, r.sale_month)
@@ -140,7 +157,9 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
 
     Steps: extract the previous day's rows by ``loaded_at``; run the staging
     tests on the batch (failures are logged); replace the batch's load days in
-    the staged table; rebuild only the mart months the batch touches; recompute
+    the staged table and in the stored daily partials (per load day, sale day
+    and course); rebuild only the mart months the batch touches, from the
+    partials, so a night reads one day of sales plus small partials; recompute
     popularity from the stored mart; reload the marts as warehouse tables;
     record the run dates.  Any failure raises, leaving the dates unrecorded.
     """
@@ -148,10 +167,15 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     batch = extract_load_days(raw_sales, run_dates)
     quality.report_failures(quality.sales_data_tests(batch),
                             f"sales loaded for {run_dates[0]}..{run_dates[-1]}")
-    staged = stage_sales(batch, keep=(LOAD_DAY,))
-    store.write_staged_batches(staged, sales_store.staged, LOAD_DAY)
-    months = months_of(staged)
-    rebuild_months(spark, sales_store.staged, sales_store.mart, LOAD_DAY, T.DateType(), months)
+    staged = stage_sales(batch, keep=(LOAD_DAY,)).persist()
+    try:
+        store.write_staged_batches(staged, sales_store.staged, LOAD_DAY)
+        store.write_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY)
+        months = months_of(staged)
+    finally:
+        staged.unpersist()
+    rebuild_months_from_partials(spark, sales_store.partials, sales_store.mart, LOAD_DAY,
+                                 T.DateType(), months)
     mart = store.read_month_mart(spark, sales_store.mart)
     sales.course_summary(mart).write.mode("overwrite").parquet(sales_store.popularity)
     if reload and sales_store.database:

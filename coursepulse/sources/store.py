@@ -126,6 +126,27 @@ def read_staged_months(spark: SparkSession, path: str, batch_col: str, batch_typ
     return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
 
+PARTIALS = T.StructType([
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("course_id", T.StringType()),
+    T.StructField("daily_sales_count", T.LongType()),
+    T.StructField("daily_revenue", MTD_MART["daily_revenue"].dataType),
+    T.StructField("sale_year", T.IntegerType()),
+    T.StructField("sale_month", T.IntegerType()),
+])
+
+
+def read_partials_months(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,
+                         months: list[tuple]) -> DataFrame:
+    """Stored daily partials of the given (year, month) pairs; only those folders are listed."""
+    schema = T.StructType(list(PARTIALS.fields) + [T.StructField(batch_col, batch_type)])
+    paths = [month_path(path, y, m) for y, m in months]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+
+
 def in_month(year, month):
     """Null-safe filter on a (year, month) pair, so the null month can be addressed too."""
     return (F.col("sale_year").eqNullSafe(F.lit(year).cast("int"))

@@ -210,12 +210,14 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | Non
 
     Each micro-batch stages its valid messages into ``staged_events``
     partitioned by month and batch id (a retried batch replaces its own
-    partitions), sets invalid ones aside in ``quarantine``, and rebuilds only
-    the months the batch touched.  A late sale therefore corrects every later
+    partitions), stores its daily partials (per day and course) the same way,
+    sets invalid ones aside in ``quarantine``, and rebuilds only the months the
+    batch touched, from the partials.  A late sale therefore corrects every later
     day of its month and nothing else, and no watermark drops anything.  The
     parsed micro-batch is persisted for its few passes and released after.
     """
     staged_path, mart_path, bad_path = f"{root}/staged_events", f"{root}/mart", f"{root}/quarantine"
+    partials_path = f"{root}/daily_partials"
 
     def rebuild(spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         staged, bad = split_parsed(parsed)
@@ -224,11 +226,12 @@ def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | Non
                                "sale_date", "sale_year", "sale_month",
                                F.lit(batch_id).cast("bigint").alias(BATCH_COL))
         store.write_staged_batches(staged, staged_path, BATCH_COL)
+        store.write_staged_batches(sales.daily_partials(staged, BATCH_COL), partials_path, BATCH_COL)
         months = [(r.sale_year, r.sale_month) for r in staged.select(
             "sale_year", "sale_month").distinct().collect()]
         if months:
-            stored = store.read_staged_months(spark, staged_path, BATCH_COL, T.LongType(), months)
-            store.replace_mart_months(sales.mtd_from_staged(stored), mart_path, months)
+            partials = store.read_partials_months(spark, partials_path, BATCH_COL, T.LongType(), months)
+            store.replace_mart_months(sales.mtd_from_partials(partials), mart_path, months)
         log.info("batch %d rebuilt months %s", batch_id, months)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

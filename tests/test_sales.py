@@ -164,3 +164,11 @@ def test_mart_laws_on_odd_tables(spark, data_dir):
     kept = completed(raw).agg(F.count("order_id"), F.sum("price")).first()
     totals = mart.agg(F.sum("daily_sales_count"), F.sum("daily_revenue")).first()
     assert totals[0] == kept[0] and totals[1] == kept[1]
+
+
+def test_partials_of_any_split_rebuild_the_same_mart(spark, data_dir):
+    from coursepulse.sources.tables import read_table
+    raw = read_table(spark, f"{data_dir}/odd", "course_sales")
+    staged = stage_sales(raw).withColumn("batch", (F.xxhash64("order_id", "loaded_at") % 7).cast("int"))
+    partials = sales.daily_partials(staged, "batch")
+    assert sorted_rows(sales.mtd_from_partials(partials)) == sorted_rows(sales.mtd_mart(raw))
