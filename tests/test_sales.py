@@ -169,6 +169,7 @@ def test_mart_laws_on_odd_tables(spark, data_dir):
 def test_partials_of_any_split_rebuild_the_same_mart(spark, data_dir):
     from coursepulse.sources.tables import read_table
     raw = read_table(spark, f"{data_dir}/odd", "course_sales")
-    staged = stage_sales(raw).withColumn("batch", (F.xxhash64("order_id", "loaded_at") % 7).cast("int"))
+    staged = stage_sales(raw, keep=("loaded_at",)).withColumn(
+        "batch", (F.xxhash64("order_id", "loaded_at") % 7).cast("int"))
     partials = sales.daily_partials(staged, "batch")
     assert sorted_rows(sales.mtd_from_partials(partials)) == sorted_rows(sales.mtd_mart(raw))
