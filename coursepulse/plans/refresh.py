@@ -165,10 +165,10 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     """
     run_dates = sorted({as_date(d) for d in run_dates})
     batch = extract_load_days(raw_sales, run_dates)
-    quality.report_failures(quality.sales_data_tests(batch),
-                            f"sales loaded for {run_dates[0]}..{run_dates[-1]}")
     staged = stage_sales(batch, keep=(LOAD_DAY,)).persist()
     try:
+        quality.report_failures(quality.sales_data_tests(staged),
+                                f"sales loaded for {run_dates[0]}..{run_dates[-1]}")
         store.write_staged_batches(staged, sales_store.staged, LOAD_DAY)
         store.write_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY)
         months = months_of(staged)
