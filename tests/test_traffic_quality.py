@@ -166,3 +166,13 @@ def test_text_visit_times_parse_by_format_and_fail_when_bad(spark):
     bad = spark.createDataFrame([("c1", "u1", "not a time", "MOBILE", "/courses/1")], schema)
     with pytest.raises(Exception):
         stage_connections(bad, "dd/MM/yyyy HH:mm:ss").collect()
+
+
+def test_extremes_skip_nulls_and_keep_every_tie(spark):
+    rows = spark.createDataFrame([("a", 5), ("b", 9), ("c", 9), ("d", None), ("e", 5)],
+                                 "course_id string, total bigint")
+    got = sorted_rows(ranking.extremes(rows, "total", ("best", "worst"), ["course_id", "total"]))
+    assert got == sorted_rows([("best", "b", 9), ("best", "c", 9), ("worst", "a", 5), ("worst", "e", 5)])
+    single = spark.createDataFrame([("a", 3), ("b", None)], "course_id string, total bigint")
+    both = sorted_rows(ranking.extremes(single, "total", ("best", "worst"), ["course_id", "total"]))
+    assert both == sorted_rows([("best", "a", 3), ("worst", "a", 3)])
