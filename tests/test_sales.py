@@ -173,3 +173,15 @@ def test_partials_of_any_split_rebuild_the_same_mart(spark, data_dir):
         "batch", (F.xxhash64("order_id", "loaded_at") % 7).cast("int"))
     partials = sales.daily_partials(staged, "batch")
     assert sorted_rows(sales.mtd_from_partials(partials)) == sorted_rows(sales.mtd_mart(raw))
+
+
+def test_growth_is_null_after_a_zero_or_null_month(spark):
+    monthly = spark.createDataFrame(
+        [(2026, 1, "A", Decimal(0)), (2026, 2, "A", Decimal(50)), (2026, 3, "A", None),
+         (2026, 4, "A", Decimal(10)), (2025, 12, None, Decimal(4)), (2026, 1, None, Decimal(6))],
+        "sale_year int, sale_month int, course_id string, revenue decimal(38,9)")
+    got = {(r.sale_year, r.sale_month, r.course_id): (r.prev_revenue, r.growth_pct)
+           for r in sales.monthly_revenue_growth(monthly).collect()}
+    assert got[(2026, 2, "A")] == (Decimal(0), None)
+    assert got[(2026, 4, "A")] == (None, None)
+    assert got[(2026, 1, None)] == (Decimal(4), 50.0)
