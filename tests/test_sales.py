@@ -185,3 +185,16 @@ def test_growth_is_null_after_a_zero_or_null_month(spark):
     assert got[(2026, 2, "A")] == (Decimal(0), None)
     assert got[(2026, 4, "A")] == (None, None)
     assert got[(2026, 1, None)] == (Decimal(4), 50.0)
+
+
+def test_late_arrivals_count_loads_after_the_next_night(spark):
+    raw = frame(spark, COURSE_SALES, """
+l1,u1,A,10,COMPLETED,2026-01-01,2026-01-01 10:00:00,2026-01-02 03:00:00
+l2,u1,A,10,COMPLETED,2026-01-01,2026-01-01 10:00:00,2026-01-03 00:00:00
+l3,u1,A,10,CANCELLED,2026-01-31,2026-01-31 10:00:00,2026-03-02 04:00:00
+l4,u1,A,10,COMPLETED,,2026-01-31 10:00:00,2026-03-02 04:00:00
+l5,u1,A,10,COMPLETED,2026-02-01,2026-02-01 10:00:00,2026-02-01 23:00:00
+""")
+    got = {(r.sale_year, r.sale_month): (r.total_rows, r.late_rows, r.max_delay_days, r.late_share)
+           for r in sales.late_arrivals(raw).collect()}
+    assert got == {(2026, 1): (3, 2, 30, 2 / 3), (2026, 2): (1, 0, 0, 0.0)}
