@@ -198,3 +198,17 @@ l5,u1,A,10,COMPLETED,2026-02-01,2026-02-01 10:00:00,2026-02-01 23:00:00
     got = {(r.sale_year, r.sale_month): (r.total_rows, r.late_rows, r.max_delay_days, r.late_share)
            for r in sales.late_arrivals(raw).collect()}
     assert got == {(2026, 1): (3, 2, 30, 2 / 3), (2026, 2): (1, 0, 0, 0.0)}
+
+
+def test_orphan_ids_compare_exactly(spark):
+    from coursepulse.schemas import COURSE_CATALOG
+    raw = frame(spark, COURSE_SALES, """
+r1,u1,CRS-A,10,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+r2,u1,crs-a,20,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+r3,u1,CRS-A ,,PENDING,2026-01-01,,2026-01-02 03:00:00
+r4,u1,,5,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+r5,u1,crs-a,1,CANCELLED,2026-01-01,,2026-01-02 03:00:00
+""")
+    catalog = frame(spark, COURSE_CATALOG, "CRS-A,Course A,data,10,/courses/1,2025-01-01")
+    got = sorted_rows(sales.orphan_course_ids(raw, catalog))
+    assert got == sorted_rows([("crs-a", 2, 1, Decimal(21)), ("CRS-A ", 1, 0, None)])
