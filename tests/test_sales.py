@@ -212,3 +212,20 @@ r5,u1,crs-a,1,CANCELLED,2026-01-01,,2026-01-02 03:00:00
     catalog = frame(spark, COURSE_CATALOG, "CRS-A,Course A,data,10,/courses/1,2025-01-01")
     got = sorted_rows(sales.orphan_course_ids(raw, catalog))
     assert got == sorted_rows([("crs-a", 2, 1, Decimal(21)), ("CRS-A ", 1, 0, None)])
+
+
+def test_shares_are_null_for_a_zero_total_or_null_revenue(spark):
+    free = frame(spark, COURSE_SALES, """
+f1,u1,A,0,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+f2,u1,B,0,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+f3,u1,C,,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+""")
+    got = {r.course_id: (r.revenue, r.share_pct) for r in sales.revenue_share(completed(free)).collect()}
+    assert got == {"A": (Decimal(0), None), "B": (Decimal(0), None), "C": (None, None)}
+    paid = frame(spark, COURSE_SALES, """
+p1,u1,A,30,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+p2,u1,,10,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+p3,u1,C,,COMPLETED,2026-01-01,,2026-01-02 03:00:00
+""")
+    got = {r.course_id: r.share_pct for r in sales.revenue_share(completed(paid)).collect()}
+    assert got == {"A": 75.0, None: 25.0, "C": None}
