@@ -150,3 +150,19 @@ def test_csv_read_finds_columns_by_name_and_rejects_bad_values(spark, tmp_path):
         read_csv(spark, str(bad), schema).collect()
     with pytest.raises(MissingInputError):
         read_csv(spark, str(tmp_path / "absent.csv"), schema)
+
+
+def test_ordered_reports_come_back_in_their_order(spark, data_dir):
+    from coursepulse.plans import sales_reports, traffic_reports
+    tables = f"{data_dir}/sf0.01"
+
+    def key_none_first(v):
+        return (v is not None, v)
+
+    peak = [(r.total_views, r.connection_hour) for r in traffic_reports.peak_time_report(spark, tables).collect()]
+    assert peak == sorted(peak, key=lambda t: (-t[0], t[1]))
+    pop = [(r.total_revenue, r.course_id) for r in sales_reports.course_popularity(spark, tables).collect()]
+    assert pop == sorted(pop, key=lambda t: (t[0] is None, -(t[0] or 0), key_none_first(t[1])))
+    trend = [(r.course_id, r.sale_date) for r in
+             sales_reports.sales_trend_report(spark, tables, "2025-06-01", "2025-08-31").collect()]
+    assert trend == sorted(trend, key=lambda t: (key_none_first(t[0]), t[1]))
