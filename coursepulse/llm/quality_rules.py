@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.columns import let
 from coursepulse.llm.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -35,11 +36,6 @@ POLICIES: dict[str, tuple[str, ...]] = {
 }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once however often ``body`` names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeat_words(words: Column) -> Column:
     """Words inside 8-word windows that occur twice or more in the same text."""
 
@@ -57,11 +53,11 @@ def _repeat_words(words: Column) -> Column:
 
     def count(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("window"), i.alias("start"))))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _let(ordered, covered)).otherwise(0)
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(ordered, covered)).otherwise(0)
 
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)),
                           lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    return F.when(F.size(words) > WINDOW, _let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW, let(windows, count)).otherwise(0)
 
 
 def _word_measures(words: Column) -> Column:
@@ -84,8 +80,8 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0)
     measured = docs.select(
         "doc_id",
-        _let(words, _word_measures).alias("w"),
-        _let(lines, lambda a: F.struct(F.size(a).alias("n_lines"),
+        let(words, _word_measures).alias("w"),
+        let(lines, lambda a: F.struct(F.size(a).alias("n_lines"),
                                        (F.size(a) - F.size(F.array_distinct(a))).alias("n_dup_lines"))).alias("l"),
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
