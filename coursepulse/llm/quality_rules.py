@@ -20,13 +20,13 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: Rule name -> condition on the measurements under which a document fails. The position is the bit.
-RULES: dict[str, Callable[[], Column]] = {
-    "too_few_words": lambda: F.col("n_words") < 20,
-    "repeated_passages": lambda: 100 * F.col("n_repeat_words") > 30 * F.col("n_words"),
-    "many_symbols": lambda: 20 * F.col("n_symbols") > F.col("word_chars"),
-    "repeated_lines": lambda: 2 * F.col("n_dup_lines") > F.col("n_lines"),
-    "stuttering_words": lambda: 10 * F.col("n_stutter_words") > 3 * F.col("n_words"),
+#: Rule name -> condition on the measurements m under which a document fails. The position is the bit.
+RULES: dict[str, Callable[[dict[str, Column]], Column]] = {
+    "too_few_words": lambda m: m["n_words"] < 20,
+    "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "many_symbols": lambda m: 20 * m["n_symbols"] > m["word_chars"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "stuttering_words": lambda m: 10 * m["n_stutter_words"] > 3 * m["n_words"],
 }
 
 #: Policy version -> the rules whose failure rejects a document.
@@ -66,33 +66,38 @@ def _word_measures(words: Column) -> Column:
                     stutter.alias("n_stutter_words"))
 
 
-def quality_ledger(docs: DataFrame) -> DataFrame:
-    """Measurements and failure bits of every document of ``docs`` (``doc_id``, ``text``).
+def with_ledger(docs: DataFrame) -> DataFrame:
+    """``docs`` with a struct column ``ledger``: the measurements of its ``text`` and ``failed_rules``.
 
-    Returns ``doc_id``, the measurements as longs (``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_lines``, ``n_dup_lines``, ``n_repeat_words``, ``n_stutter_words``) and ``failed_rules``,
-    whose bit i is set if the i-th entry of ``RULES`` fails. Null and empty texts measure zero
-    everywhere, so they fail ``too_few_words``. Repeated rows are measured one by one, null ids
-    are kept and other columns are ignored. 8-word windows are compared by 64-bit hash.
+    All rows and columns are kept; a column named ``ledger`` is replaced. Null and empty texts
+    measure zero everywhere, so they fail ``too_few_words``. Bit i of ``failed_rules`` is set if the i-th
+    entry of ``RULES`` fails. 8-word windows are compared by 64-bit hash.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, WHITE_SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0)
-    measured = docs.select(
-        "doc_id",
-        let(words, _word_measures).alias("w"),
+    measured = F.struct(
+        let(words, _word_measures).alias("words"),
         let(lines, lambda a: F.struct(F.size(a).alias("n_lines"),
-                                       (F.size(a) - F.size(F.array_distinct(a))).alias("n_dup_lines"))).alias("l"),
-        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
-    long = lambda path: F.col(path).cast("long").alias(path.split(".")[1])
-    ledger = measured.select("doc_id", long("w.n_words"), "word_chars", "n_symbols", long("l.n_lines"),
-                             long("l.n_dup_lines"), long("w.n_repeat_words"), long("w.n_stutter_words"))
-    bits = [F.when(failed(), F.lit(1 << bit)).otherwise(0) for bit, failed in enumerate(RULES.values())]
-    failed_rules = bits[0]
-    for bit in bits[1:]:
-        failed_rules = failed_rules.bitwiseOR(bit)
-    return ledger.withColumn("failed_rules", failed_rules.cast("long"))
+                                      (F.size(a) - F.size(F.array_distinct(a))).alias("n_dup_lines"))).alias("lines"),
+        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"))
+    # A generated column is computed once; the optimizer would copy a plain one into every use and filter.
+    rows = docs.drop("ledger").select("*", F.explode(F.array(measured)).alias("ledger"))
+    m = {name: F.col(f"ledger.{path}").cast("long") for name, path in {
+        "n_words": "words.n_words", "word_chars": "word_chars", "n_symbols": "n_symbols", "n_lines": "lines.n_lines",
+        "n_dup_lines": "lines.n_dup_lines", "n_repeat_words": "words.n_repeat_words",
+        "n_stutter_words": "words.n_stutter_words"}.items()}
+    bits = F.lit(0).cast("long")
+    for bit, failed in enumerate(RULES.values()):
+        bits = bits.bitwiseOR(F.when(failed(m), F.lit(1 << bit)).otherwise(0).cast("long"))
+    return rows.withColumn("ledger", F.struct(*[value.alias(name) for name, value in m.items()],
+                                              bits.alias("failed_rules")))
+
+
+def quality_ledger(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ledger's fields as columns, one row per row of ``docs`` (``doc_id``, ``text``)."""
+    return with_ledger(docs.select("doc_id", "text")).select("doc_id", "ledger.*")
 
 
 def policy_mask(policy: str) -> int:
@@ -101,9 +106,9 @@ def policy_mask(policy: str) -> int:
     return sum(1 << names.index(rule) for rule in POLICIES[policy])
 
 
-def passes(policy: str) -> Column:
-    """Whether a ledger row passes ``policy``."""
-    return F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy))) == 0
+def passes(policy: str, failed_rules: str = "failed_rules") -> Column:
+    """Whether the failure bits in the column ``failed_rules`` pass ``policy``."""
+    return F.col(failed_rules).bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
 def policy_ablation(ledger: DataFrame, policy: str) -> DataFrame:
