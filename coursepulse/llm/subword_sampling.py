@@ -58,10 +58,12 @@ class PieceLattice:
                 pieces.append((-model.get_score(i), i, piece))
         pieces.sort()
         self.longest = max(len(piece) for _, _, piece in pieces)
-        keys = np.zeros(len(pieces), dtype=np.uint64)
-        for n, (_, _, piece) in enumerate(pieces):
-            for code in mix(self._codes(piece)):
-                keys[n] = keys[n] * STEP + code
+        sizes = np.array([len(piece) for _, _, piece in pieces])
+        codes = mix(self._codes("".join(piece for _, _, piece in pieces)))
+        keys, first = np.zeros(len(pieces), dtype=np.uint64), np.cumsum(sizes) - sizes
+        for k in range(self.longest):
+            long_enough = sizes > k
+            keys[long_enough] = keys[long_enough] * STEP + codes[first[long_enough] + k]
         order = np.argsort(keys)
         self.keys = keys[order]
         self.ids = np.array([i for _, i, _ in pieces], dtype=np.int32)[order]
