@@ -28,10 +28,21 @@ def _kind(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
 
 
+def json_value(message: Column) -> Column:
+    """The JSON value that a message's bytes hold, or null unless they are UTF-8 and exactly one value.
+
+    Parsing alone would ignore text after the value. Such text can't also be valid both
+    inside an array and as the value of a field.
+    """
+    text = message.cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(F.is_valid_utf8(text) & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_sale_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded sale fields and a ``reason`` that is null for valid messages."""
-    v = F.try_parse_json(F.col(value_col).cast("string"))
-    parsed = df.withColumn("_v", v)
+    parsed = df.withColumn("_v", json_value(F.col(value_col)))
     v = F.col("_v")
     kinds = {k: _kind(v, k) for k in REQUIRED_TEXT + ["price"]}
     date_text = F.try_variant_get(v, "$.sale_date", "string")

@@ -158,8 +158,8 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     Steps: extract the previous day's rows by ``loaded_at``; run the staging
     tests on the batch (failures are logged); replace the batch's load days in
     the staged table and in the stored daily partials (per load day, sale day
-    and course); rebuild only the mart months the batch touches, from the
-    partials, so a night reads one day of sales plus small partials; recompute
+    and course); rebuild only the mart months those load days have rows in
+    or had before, from the partials, so a night reads one day of sales plus small partials; recompute
     popularity from the stored mart; reload the marts as warehouse tables;
     record the run dates.  Any failure raises, leaving the dates unrecorded.
     """
@@ -169,9 +169,9 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     try:
         quality.report_failures(quality.sales_data_tests(staged),
                                 f"sales loaded for {run_dates[0]}..{run_dates[-1]}")
-        store.write_staged_batches(staged, sales_store.staged, LOAD_DAY)
-        store.write_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY)
-        months = months_of(staged)
+        load_days = [d - dt.timedelta(days=1) for d in run_dates]
+        months = store.replace_staged_batches(staged, sales_store.staged, LOAD_DAY, load_days)
+        store.replace_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY, load_days)
     finally:
         staged.unpersist()
     rebuild_months_from_partials(spark, sales_store.partials, sales_store.mart, LOAD_DAY,

@@ -61,6 +61,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any Hadoop-compatible file system."""
+    fs, hpath = _fs_path(spark, pattern)
+    return [str(status.getPath().toString()) for status in fs.globStatus(hpath) or []]
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

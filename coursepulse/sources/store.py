@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.schemas import MTD_MART, MTD_MART_COLUMNS, STAGED_SALES
-from coursepulse.sources.paths import partition_value, path_exists
+from coursepulse.sources.paths import matching_folders, partition_value, path_exists
 
 MART_PARTITIONS = ["sale_year", "sale_month", "sale_date"]
 
@@ -101,6 +101,41 @@ def staged_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
     return _reorder(T.StructType(fields), ["sale_year", "sale_month", batch_col])
 
 
+def _month_value(text: str) -> int | None:
+    return None if text == partition_value(None) else int(text)
+
+
+def batch_months(spark: SparkSession, path: str, batch_col: str, batches: list) -> dict[tuple, list[tuple]]:
+    """Every (year, month) that stored partitions of ``batches`` belong to, with those partitions.
+
+    A partition is (folder, batch). Emptied partitions still count: their folders remain, so a
+    refresh that was stopped after emptying one still finds the months it has to rebuild.
+    """
+    wanted, found = {partition_value(b): b for b in batches}, {}
+    for folder in matching_folders(spark, f"{path}/sale_year=*/sale_month=*/{batch_col}=*"):
+        year, month, batch = (part.partition("=")[2] for part in folder.split("/")[-3:])
+        if batch in wanted:
+            found.setdefault((_month_value(year), _month_value(month)), []).append((folder, wanted[batch]))
+    return found
+
+
+def replace_staged_batches(staged: DataFrame, path: str, batch_col: str, batches: list) -> list[tuple]:
+    """Replace all that is stored of ``batches`` with ``staged``; returns the months they had or have.
+
+    A partition that a batch no longer has rows for is overwritten empty.
+    """
+    spark = staged.sparkSession
+    before = batch_months(spark, path, batch_col, batches)
+    write_staged_batches(staged, path, batch_col)
+    present = {tuple(row) for row in staged.select("sale_year", "sale_month", batch_col).distinct().collect()}
+    empty = staged.limit(0).drop("sale_year", "sale_month", batch_col)
+    for month, partitions in before.items():
+        for folder, batch in partitions:
+            if (*month, batch) not in present:
+                empty.write.mode("overwrite").parquet(folder)
+    return sorted({*before, *((year, month) for year, month, _ in present)}, key=str)
+
+
 def write_staged_batches(staged: DataFrame, path: str, batch_col: str) -> None:
     """Replace the stored partitions of every batch present in ``staged``."""
     parts = ["sale_year", "sale_month", batch_col]

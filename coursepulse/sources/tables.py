@@ -15,6 +15,21 @@ class MissingInputError(FileNotFoundError):
     """An input a job needs does not exist; the job stops before writing anything."""
 
 
+class MissingColumnError(ValueError):
+    """A table or file lacks a column that its schema requires."""
+
+
+#: Columns that a source may lack; they are read as null.
+OPTIONAL_COLUMNS = frozenset({"user_id"})
+
+
+def require_columns(present: list[str], schema: T.StructType, path: str) -> None:
+    """Raise :class:`MissingColumnError` unless every column but the optional ones is present."""
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in OPTIONAL_COLUMNS]
+    if missing:
+        raise MissingColumnError(f"{path} lacks columns: {', '.join(missing)}")
+
+
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Raise :class:`MissingInputError` unless every path exists."""
     missing = [p for p in paths if not path_exists(spark, p)]
@@ -27,11 +42,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     """Read table ``name`` from a folder of Parquet tables with its declared schema.
 
     Columns are matched by name; a stored column of another type fails the read
-    instead of being coerced.  Filters and projections push down to the scan.
+    instead of being coerced, and a missing required column stops the job.  Filters and projections push down to the scan.
     """
     schema = schema or RAW_TABLES[name]
     path = table_path(base_dir, name)
     require_inputs(spark, path)
+    require_columns(spark.read.parquet(path).columns, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -46,6 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     text = spark.read.option("header", True).option("inferSchema", False).csv(path)
     if schema is None:
         return text
+    require_columns(text.columns, schema, path)
     present = set(text.columns)
     cols = []
     for field in schema.fields:

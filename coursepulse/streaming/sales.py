@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.functions.events import encode_sales, parse_sale_events, staged_event_columns
+from coursepulse.functions.events import encode_sales, json_value, parse_sale_events, staged_event_columns
 from coursepulse.operators import dedup, sales
 from coursepulse.operators.staging import completed
 from coursepulse.schemas import QUARANTINE, STAGED_EVENTS
@@ -64,7 +64,7 @@ def stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_events(events: DataFrame) -> DataFrame:
     """Order and course ids of every message whose order_id and course_id are JSON text."""
-    v = F.try_parse_json(F.col("value").cast("string"))
+    v = json_value(F.col("value"))
 
     def kind(key: str):
         return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))

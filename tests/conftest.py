@@ -1,11 +1,8 @@
-import datetime as dt
-import decimal
 import os
 import sys
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
@@ -28,31 +25,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def _parse(text: str, dtype: T.DataType):
-    if text == "":
-        return None
-    if isinstance(dtype, T.DecimalType):
-        return decimal.Decimal(text)
-    if isinstance(dtype, T.DateType):
-        return dt.date.fromisoformat(text)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return dt.datetime.fromisoformat(text)
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return int(text)
-    return text
-
-
-def frame(spark, schema: T.StructType, csv_text: str):
-    """A DataFrame from CSV lines (no header); an empty field is null."""
-    rows = []
-    for line in csv_text.strip().splitlines():
-        parts = line.split(",")
-        rows.append(tuple(_parse(p, f.dataType) for p, f in zip(parts, schema.fields)))
-    return spark.createDataFrame(rows, schema)
-
-
-def sorted_rows(df_or_rows):
-    rows = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
-    return sorted([tuple(r) for r in rows], key=lambda r: tuple((x is None, str(x)) for x in r))

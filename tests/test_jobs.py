@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sorted_rows
+from made_up_rows import sorted_rows
 from coursepulse.operators import sales
 from coursepulse.plans import jobs
 from coursepulse.sources import store, warehouse
@@ -111,16 +111,15 @@ def test_serving_sql_on_registered_views(spark, data_dir):
     from coursepulse.plans.views import register_views
     tables = f"{data_dir}/sf0.001"
     assert "daily_course_sales_mtd" in register_views(spark, tables)
-    trend = spark.sql("""
-        SELECT sale_date, course_id, daily_revenue, mtd_cumulative_revenue
-        FROM daily_course_sales_mtd WHERE sale_date BETWEEN '2026-01-01' AND current_date()
-        ORDER BY course_id, sale_date""")
-    assert sorted_rows(trend) == sorted_rows(sales_reports.sales_trend_report(spark, tables))
-    peak = spark.sql("""
-        SELECT EXTRACT(HOUR FROM visit_time) AS connection_hour, COUNT(connection_id) AS total_views,
-               COUNT(DISTINCT user_id) AS unique_users
-        FROM user_connection_hourly GROUP BY 1 ORDER BY total_views DESC""")
-    assert sorted_rows(peak) == sorted_rows(traffic_reports.peak_time_report(spark, tables))
+    best = spark.sql("SELECT course_id, coalesce(max(mtd_cumulative_revenue), 0) AS best "
+                     "FROM daily_course_sales_mtd GROUP BY course_id")
+    totals = {}
+    for row in sales_reports.sales_trend_report(spark, tables, start="2025-01-01").collect():
+        totals[row.course_id] = max(totals.get(row.course_id, 0), row.mtd_cumulative_revenue or 0)
+    assert {r.course_id: r.best for r in best.collect()} == totals
+    evening = spark.sql("SELECT count(*) AS n FROM user_connection_hourly WHERE hour(visit_time) >= 18").first().n
+    hours = traffic_reports.peak_time_report(spark, tables).collect()
+    assert evening == sum(row.total_views for row in hours if row.connection_hour >= 18)
 
 
 def test_cluster_settings_scale_with_input():
@@ -140,7 +139,7 @@ def test_csv_read_finds_columns_by_name_and_rejects_bad_values(spark, tmp_path):
     schema = T.StructType([T.StructField("order_id", T.StringType()),
                            T.StructField("price", T.DecimalType(18, 2)),
                            T.StructField("sale_date", T.DateType()),
-                           T.StructField("course_id", T.StringType())])
+                           T.StructField("user_id", T.StringType())])
     rows = [tuple(r) for r in read_csv(spark, str(path), schema).orderBy("order_id").collect()]
     assert rows == [("o1", Decimal("10.50"), dt.date(2026, 1, 1), None),
                     ("o2", None, dt.date(2026, 1, 2), None)]

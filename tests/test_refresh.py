@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import frame, sorted_rows
+from made_up_rows import frame, sorted_rows
 from coursepulse.operators import sales
 from coursepulse.plans import refresh
 from coursepulse.schemas import COURSE_SALES, USER_CONNECTIONS
@@ -47,6 +47,18 @@ def test_day_by_day_equals_rebuild_and_reruns_change_nothing(spark, tmp_path):
     assert jan5[dt.date(2026, 1, 20)] == Decimal(150)
 
 
+def test_rerun_after_source_corrections_equals_a_clean_run(spark, tmp_path):
+    """The source drops a January sale that February's night had loaded, then cancels another."""
+    st = _store(tmp_path)
+    refresh.refresh_days(spark, frame(spark, COURSE_SALES, LOADS), st, [dt.date(2026, 2, d) for d in (2, 3)])
+    without = "\n".join(x for x in LOADS.splitlines() if not x.startswith("s3"))
+    for rows in (without, without.replace("s2,u2,A,40,COMPLETED", "s2,u2,A,40,CANCELLED")):
+        raw = frame(spark, COURSE_SALES, rows)
+        clean = _store(tmp_path, f"clean{len(rows)}")
+        wanted = refresh.refresh_days(spark, raw, clean, [dt.date(2026, 2, d) for d in (2, 3)])
+        assert sorted_rows(refresh.refresh_day(spark, raw, st, dt.date(2026, 2, 3))) == sorted_rows(wanted)
+
+
 def test_backfill_resumes_after_a_stop(spark, tmp_path):
     raw = frame(spark, COURSE_SALES, LOADS)
     st = _store(tmp_path)

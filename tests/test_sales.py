@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import frame, sorted_rows
+from made_up_rows import DIRTY, frame, sorted_rows
 from coursepulse.operators import sales
 from coursepulse.operators.staging import completed, stage_sales
 from coursepulse.schemas import COURSE_SALES
@@ -27,15 +27,6 @@ o11,u5,B,30,COMPLETED,2026-02-01,,2026-02-02 03:00:00
 o12,u4,C,400,PENDING,2026-01-10,,2026-01-11 03:00:00
 """
 
-# Repeated order ids, null ids, a null course and a null price.
-DIRTY = """
-d1,u1,A,10,COMPLETED,2026-01-01,,2026-01-02 03:00:00
-d1,u1,A,10,COMPLETED,2026-01-01,,2026-01-02 03:00:00
-,u2,A,5,COMPLETED,2026-01-01,,2026-01-02 03:00:00
-,u2,A,5,COMPLETED,2026-01-01,,2026-01-02 03:00:00
-d3,u3,,7,COMPLETED,2026-01-01,,2026-01-02 03:00:00
-d4,u4,A,,COMPLETED,2026-01-02,,2026-01-03 03:00:00
-"""
 
 
 def D(s):

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sorted_rows
+from made_up_rows import sorted_rows
 from coursepulse.schemas import SALE_EVENTS
 from coursepulse.sources import store
 from coursepulse.sources.tables import read_table

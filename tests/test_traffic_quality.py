@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import frame, sorted_rows
+from made_up_rows import DIRTY, frame, sorted_rows
 from coursepulse.operators import dedup, quality, ranking, traffic
 from coursepulse.operators.staging import stage_connections
 from coursepulse.schemas import ACTIVITY_LOGS, COURSE_SALES, USER_CONNECTIONS
-from test_sales import DIRTY
 
 VISITS = """
 c1,u1,2026-01-01 08:05:00,8,MOBILE,/courses/1
