@@ -117,7 +117,7 @@ def test_serving_sql_on_registered_views(spark, data_dir):
     for row in sales_reports.sales_trend_report(spark, tables, start="2025-01-01").collect():
         totals[row.course_id] = max(totals.get(row.course_id, 0), row.mtd_cumulative_revenue or 0)
     assert {r.course_id: r.best for r in best.collect()} == totals
-    evening = spark.sql("SELECT count(*) AS n FROM user_connection_hourly WHERE hour(visit_time) >= 18").first().n
+    evening = spark.sql("SELECT count(connection_id) AS n FROM user_connection_hourly WHERE hour(visit_time) >= 18").first().n
     hours = traffic_reports.peak_time_report(spark, tables).collect()
     assert evening == sum(row.total_views for row in hours if row.connection_hour >= 18)
 
