@@ -5,8 +5,9 @@ hashes for every table, two small collections of half keys are combined pairwise
 keys give 81 tables from 36 minimum hashes. A half key that nobody else has can't be
 part of a shared key, so most documents leave before any table is built.
 
-A bucket is never expanded into all its pairs. Its members are compared with two leaders, the
-bucket's smallest document and one drawn by hash, which differs from bucket to bucket; the
+A bucket is never expanded into all its pairs. Its members are compared with two leaders: the
+document whose half keys are the most common ones, which is the original among edited copies that
+resemble it more than each other, and one drawn by hash, which differs from bucket to bucket. The
 comparisons use the full shingle sets, and components join what the leaders link.
 """
 
@@ -56,29 +57,34 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(key, doc) for every table key whose two half keys both occur in other documents too."""
+    """(key, doc, common) for every table key whose two half keys both occur in other documents too.
+
+    ``common`` adds up how many documents have each half key of ``doc``.
+    """
     halves = classes.select("doc", F.posexplode("half_keys").alias("place", "half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     kept = halves.join(shared, "half")
     sides = kept.groupBy("doc").agg(
+        F.sum("n").alias("common"),
         F.collect_list(F.when(F.col("place") < HALF_KEYS, F.col("half"))).alias("first"),
         F.collect_list(F.when(F.col("place") >= HALF_KEYS, F.col("half"))).alias("second"))
-    return (sides.select("doc", F.explode("first").alias("x"), "second")
-            .select("doc", "x", F.explode("second").alias("y")).select(F.xxhash64("x", "y").alias("key"), "doc"))
+    return (sides.select("doc", "common", F.explode("first").alias("x"), "second")
+            .select("doc", "common", "x", F.explode("second").alias("y"))
+            .select(F.xxhash64("x", "y").alias("key"), "doc", "common"))
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a > b, of each bucket member with the bucket's two leaders."""
-    leaders = (buckets.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"),
-                                          F.min_by("doc", F.xxhash64("doc", "key")).alias("drawn"))
-               .where("low < high"))
+    leaders = (buckets.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct(-F.col("common"), "doc"))["doc"].alias("original"),
+        F.min_by("doc", F.xxhash64("doc", "key")).alias("drawn")).where("n > 1").drop("n"))
     met = buckets.join(leaders, "key")
     pairs = met.select("doc", F.explode(F.array(
-        F.struct(F.col("low").alias("leader"), F.lit(1).alias("by_low")),
-        F.struct(F.col("drawn").alias("leader"), F.lit(0).alias("by_low")))).alias("l")).select("doc", "l.*")
+        F.struct(F.col("original").alias("leader"), F.lit(1).alias("by_original")),
+        F.struct(F.col("drawn").alias("leader"), F.lit(0).alias("by_original")))).alias("l")).select("doc", "l.*")
     return (pairs.where("doc != leader")
             .groupBy(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b"))
-            .agg(F.max("by_low").alias("by_low")))
+            .agg(F.max("by_original").alias("by_original")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -108,13 +114,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     size_of = lambda name: sizes.select(F.col("doc").alias(name), F.col("n_shingles").alias(f"n_{name}"))
     candidates = stored(_candidates(_buckets(classes)).join(size_of("a"), "a").join(size_of("b"), "b")
                         .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
-                        .select("a", "b", "by_low"))
+                        .select("a", "b", "by_original"))
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(known.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInPandas(_sets, "doc_id long, shingles array<long>"))
-    groups = stored(connected_components(_linked(candidates.where("by_low = 1"), sets)))
+    groups = stored(connected_components(_linked(candidates.where("by_original = 1"), sets)))
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    apart = (candidates.where("by_low = 0").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    apart = (candidates.where("by_original = 0").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
              .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .union(_linked(apart, sets)))

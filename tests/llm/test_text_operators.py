@@ -75,6 +75,21 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_edited_copies_that_only_resemble_their_original_form_one_group(spark):
+    """Made-up copies, each with ten edited words of its own: two of them are less than 75 % alike."""
+    base, rng = made_up_words(5, 400), random.Random(6)
+    copies = []
+    for i in range(300):
+        words = list(base)
+        for place in rng.sample(range(10, 390), 10):
+            words[place] = f"edit{i}at{place}"
+        copies.append((i, " ".join(words)))
+    docs = spark.createDataFrame([*copies, (300, " ".join(base)), (301, " ".join(made_up_words(7, 400)))],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == dict.fromkeys(range(301), 0) | {301: 301}
+
+
 @pytest.mark.parametrize("max_indexed", [300, 1])
 def test_repeated_passages(docs, rows, monkeypatch, max_indexed):
     monkeypatch.setattr(repeated_passages, "MAX_INDEXED", max_indexed)
