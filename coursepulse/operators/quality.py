@@ -31,9 +31,12 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
                   *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns])
 
 
-def sales_data_tests(raw_sales: DataFrame, tests=SALES_TESTS) -> DataFrame:
+def sales_data_tests(raw_sales: DataFrame, tests=SALES_TESTS, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per test with its failure count and whether it passed.
 
+    With ``by``, the rows of each combination of these columns are tested by themselves, and
+    the report has them as its first columns.
+
     All tests come from one scan: rows are aggregated per value of the
     uniqueness column (combined map-side, so a null or repeated id is reduced
     before the shuffle) while counting nulls of the other tested columns, and
@@ -42,29 +45,28 @@ def sales_data_tests(raw_sales: DataFrame, tests=SALES_TESTS) -> DataFrame:
     unique_cols = [c for t, c in tests if t == "unique"]
     null_cols = sorted({c for t, c in tests if t == "not_null"})
     key = unique_cols[0] if unique_cols else null_cols[0]
-    per_key = raw_sales.groupBy(key).agg(
+    per_key = raw_sales.groupBy(*by, key).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in null_cols if c != key])
     null_failures = {c: F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)) if c == key
                      else F.sum(f"_null_{c}") for c in null_cols}
     unique_failures = F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1))
-    totals = per_key.agg(unique_failures.alias("_unique"),
-                         *[v.alias(f"_nulls_{c}") for c, v in null_failures.items()])
+    totals = per_key.groupBy(*by).agg(
+        unique_failures.alias("_unique"), *[v.alias(f"_nulls_{c}") for c, v in null_failures.items()])
     rows = []
     for test, column in tests:
         failures = F.col("_unique") if test == "unique" else F.col(f"_nulls_{column}")
         rows.append(F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"),
                              F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")))
-    report = totals.select(F.explode(F.array(*rows)).alias("t")).select("t.*")
+    report = totals.select(*by, F.explode(F.array(*rows)).alias("t")).select(*by, "t.*")
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-def report_failures(report: DataFrame, what: str) -> list[tuple[str, str, int]]:
-    """Log failed tests of a report (four small rows) and return them."""
-    failed = [(r.test_name, r.column_name, r.failures)
-              for r in report.filter(~F.col("passed")).collect()]
-    for test, column, failures in failed:
-        log.warning("%s: %s test on %s failed for %d values", what, test, column, failures)
+def report_failures(report: DataFrame, what: str) -> list[tuple]:
+    """Log failed tests of a report (four small rows per tested group) and return them."""
+    failed = [tuple(r) for r in report.filter(~F.col("passed")).drop("passed").collect()]
+    for *group, test, column, failures in failed:
+        log.warning("%s: %s test on %s failed for %d values", " ".join([what, *map(str, group)]), test, column, failures)
     return failed
 
 

@@ -156,7 +156,7 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     """Refresh the stored sales tables for ``run_dates``; returns the stored mart.
 
     Steps: extract the previous day's rows by ``loaded_at``; run the staging
-    tests on the batch (failures are logged); replace the batch's load days in
+    tests on each load day by itself (failures are logged); replace the batch's load days in
     the staged table and in the stored daily partials (per load day, sale day
     and course); rebuild only the mart months those load days have rows in
     or had before, from the partials, so a night reads one day of sales plus small partials; recompute
@@ -167,8 +167,7 @@ def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSt
     batch = extract_load_days(raw_sales, run_dates)
     staged = stage_sales(batch, keep=(LOAD_DAY,)).persist()
     try:
-        quality.report_failures(quality.sales_data_tests(staged),
-                                f"sales loaded for {run_dates[0]}..{run_dates[-1]}")
+        quality.report_failures(quality.sales_data_tests(staged, by=(LOAD_DAY,)), "sales loaded on")
         load_days = [d - dt.timedelta(days=1) for d in run_dates]
         months = store.replace_staged_batches(staged, sales_store.staged, LOAD_DAY, load_days)
         store.replace_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY, load_days)

@@ -136,10 +136,28 @@ def replace_staged_batches(staged: DataFrame, path: str, batch_col: str, batches
     return sorted({*before, *((year, month) for year, month, _ in present)}, key=str)
 
 
+#: Rows of one stored partition that a single task writes; larger partitions are split.
+ROWS_PER_WRITER = 5_000_000
+
+
 def write_staged_batches(staged: DataFrame, path: str, batch_col: str) -> None:
-    """Replace the stored partitions of every batch present in ``staged``."""
+    """Replace the stored partitions of every batch present in ``staged``.
+
+    A night's sales mostly fall into one partition. Its rows are spread over as many tasks as
+    its row count asks for, by a hash of the row; small partitions stay one file each.
+    """
     parts = ["sale_year", "sale_month", batch_col]
-    (staged.repartition(writers(staged), *parts).write.mode("overwrite")
+    splits = staged.groupBy(*parts).agg(F.ceil(F.count("*") / F.lit(ROWS_PER_WRITER)).cast("int").alias("_splits"))
+    large = splits.where("_splits > 1").collect()
+    keys = list(parts)
+    if large:
+        split_count = F.lit(1)
+        for row in large:
+            here = [F.col(p).eqNullSafe(F.lit(row[p])) for p in parts]
+            split_count = F.when(here[0] & here[1] & here[2], row["_splits"]).otherwise(split_count)
+        keys.append(F.pmod(F.xxhash64(*staged.columns), split_count))
+    tasks = max(writers(staged), sum(row["_splits"] for row in large))
+    (staged.repartition(tasks, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 

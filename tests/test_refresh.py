@@ -59,6 +59,27 @@ def test_rerun_after_source_corrections_equals_a_clean_run(spark, tmp_path):
         assert sorted_rows(refresh.refresh_day(spark, raw, st, dt.date(2026, 2, 3))) == sorted_rows(wanted)
 
 
+def test_catch_up_tests_each_load_day_by_itself(spark, tmp_path, caplog):
+    """An order loaded again on a later day is no repeat within either night."""
+    raw = frame(spark, COURSE_SALES, LOADS + LOADS.strip().splitlines()[0].replace("2026-01-21 03", "2026-02-01 03"))
+    with caplog.at_level("WARNING"):
+        refresh.refresh_days(spark, raw, _store(tmp_path), [dt.date(2026, 1, 22), dt.date(2026, 2, 2), dt.date(2026, 2, 3)])
+    assert [r.getMessage() for r in caplog.records if "test on" in r.getMessage()] == [
+        "sales loaded on 2026-02-02: unique test on order_id failed for 1 values"]
+
+
+def test_a_large_night_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_WRITER", 100)
+    night = "\n".join(f"s{i},u1,A,1,COMPLETED,2026-01-20,2026-01-20 10:00:00,2026-01-21 03:00:00" for i in range(1000))
+    raw = frame(spark, COURSE_SALES, night + LOADS)
+    st = _store(tmp_path)
+    refresh.stage_all(spark, raw, st.staged)
+    files = spark.read.parquet(st.staged).groupBy("sale_year", "sale_month", "load_date").agg(
+        F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in files) == raw.count()
+    assert all((r.files > 3) == (r.n > 100) and (r.files == 1 or r.n > 100) for r in files)
+
+
 def test_backfill_resumes_after_a_stop(spark, tmp_path):
     raw = frame(spark, COURSE_SALES, LOADS)
     st = _store(tmp_path)
