@@ -150,7 +150,7 @@ def learn_insults(labelled: DataFrame, max_insults: int = MAX_INSULTS) -> dict[s
     n = F.col("toxic") + F.col("clean")
     evidence = (F.col("toxic") * F.log(F.col("toxic") / (n * F.lit(base)))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * F.lit(1 - base)))).otherwise(0.0))
-    counts = counts.withColumn("evidence", evidence).where(F.col("toxic") >= PURITY * n)
+    counts = stored(counts.withColumn("evidence", evidence).where(F.col("toxic") >= PURITY * n))
     threshold = math.log(max(counts.count(), 1)) + MARGIN
     top = counts.where(F.col("evidence") > threshold).orderBy(F.desc("evidence"), "key").limit(max_insults).collect()
     return {row["key"]: (row["toxic"] + 0.5) / (row["toxic"] + row["clean"] + 1) for row in top}
