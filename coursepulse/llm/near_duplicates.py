@@ -88,8 +88,12 @@ def _candidates(buckets: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    """The stored ``pairs`` whose full shingle sets are similar enough.
+
+    Sets that none of these pairs asks for are left out before any set is sent.
+    """
+    side = lambda name: (sets.join(pairs.select(F.col(name).alias("doc_id")), "doc_id", "left_semi")
+                         .select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set")))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= SIMILARITY * union).select("a", "b")
@@ -120,8 +124,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                   .mapInPandas(_sets, "doc_id long, shingles array<long>"))
     groups = stored(connected_components(_linked(candidates.where("by_original = 1"), sets)))
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    apart = (candidates.where("by_original = 0").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-             .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
+    apart = stored(candidates.where("by_original = 0").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+                   .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                   .union(_linked(apart, sets)))
     member_groups = (classes.select(*same_set, "doc").join(groups, F.col("doc") == F.col("node"), "left")
