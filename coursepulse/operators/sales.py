@@ -232,25 +232,28 @@ def revenue_share(kept: DataFrame) -> DataFrame:
 def _dense(mart: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Every non-null course of the mart on every day of ``[first_day, last_day]``.
 
-    One pass: the mart is grouped per course into a map from day to that day's
-    values (at most one entry per day of the range), and each course row then
-    generates its own days from it, so neither a join nor a second scan of the
-    sales is needed.  Days without a mart row, or with a null revenue, get zeros.
+    The mart's days of a course (at most one entry per day of the range) and a zero for
+    every day of the range are added up per course and day.  Both sums follow the
+    partitioning by course, so this takes one scan of the sales, no join, and work in
+    proportion to the range.  Days without a mart row, or with a null revenue, get zeros.
     """
     in_range = F.col("sale_date").between(first_day, last_day)
-    entry = F.struct(F.col("sale_date"), F.struct("daily_sales_count", "daily_revenue"))
+    sold = F.struct("sale_date", F.col("daily_sales_count").alias("n"), F.col("daily_revenue").alias("revenue"))
     per_course = mart.filter(F.col("course_id").isNotNull()).groupBy("course_id").agg(
-        F.map_from_entries(F.collect_list(F.when(in_range, entry))).alias("_days"))
-    days = F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")))
-    grid = per_course.select("course_id", days.alias("sale_date"), "_days")
-    value = F.element_at(F.col("_days"), F.col("sale_date"))
-    return grid.select(
+        F.collect_list(F.when(in_range, sold)).alias("_sold"))
+    zeros = F.transform(
+        F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")),
+        lambda day: F.struct(day.alias("sale_date"), F.lit(0).cast("bigint").alias("n"),
+                             F.lit(0).cast(MONEY).alias("revenue")))
+    days = per_course.select("course_id", F.inline(F.concat("_sold", zeros)))
+    return days.groupBy("course_id", "sale_date").agg(
+        F.sum("n").alias("n"), F.sum("revenue").cast(MONEY).alias("revenue")).select(
         "sale_date",
         year_of(F.col("sale_date")).alias("sale_year"),
         month_of(F.col("sale_date")).alias("sale_month"),
         "course_id",
-        F.coalesce(value["daily_sales_count"], F.lit(0)).cast("bigint").alias("daily_sales_count"),
-        F.coalesce(value["daily_revenue"], F.lit(0).cast(MONEY)).cast(MONEY).alias("daily_revenue"),
+        F.col("n").alias("daily_sales_count"),
+        F.col("revenue").alias("daily_revenue"),
     )
 
 

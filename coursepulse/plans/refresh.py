@@ -294,7 +294,7 @@ def refresh_hourly_traffic(spark: SparkSession, visits: DataFrame, root: str,
     """Add the visits of the days before ``run_dates`` to the stored hour-of-day mart.
 
     Each visit day's hourly counts are stored in their own partition (replaced
-    on a rerun), applied run dates are recorded, and the mart is rewritten as a
+    on a rerun, also when the day has no visits left), applied run dates are recorded, and the mart is rewritten as a
     whole from the stored day counts (at most 24 rows per day), so a rerun or a
     resumed catch-up never adds a day twice.  Returns the stored mart, busiest first.
     """
@@ -303,12 +303,14 @@ def refresh_hourly_traffic(spark: SparkSession, visits: DataFrame, root: str,
     per_day = (days.groupBy(F.col(LOAD_DAY).alias(VISIT_DAY),
                             F.hour("loaded_at").cast("int").alias("visit_hour"))
                .agg(F.count(F.lit(1)).alias("total_visits")))
-    (per_day.select("visit_hour", "total_visits", VISIT_DAY)
+    no_visits = spark.createDataFrame([(0, 0, d - dt.timedelta(days=1)) for d in run_dates], DAY_HOURS)
+    per_day = per_day.select("visit_hour", "total_visits", VISIT_DAY).union(no_visits)
+    (per_day
      .repartition(store.writers(per_day), VISIT_DAY).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VISIT_DAY)
      .parquet(f"{root}/day_hours"))
     stored = spark.read.schema(DAY_HOURS).parquet(f"{root}/day_hours")
-    mart = stored.groupBy("visit_hour").agg(F.sum("total_visits").cast("bigint").alias("total_visits"))
+    mart = stored.filter("total_visits > 0").groupBy("visit_hour").agg(F.sum("total_visits").cast("bigint").alias("total_visits"))
     mart.coalesce(1).write.mode("overwrite").parquet(f"{root}/hourly_mart")
     record_run_dates(spark, f"{root}/runs", run_dates)
     return spark.read.parquet(f"{root}/hourly_mart").orderBy(*traffic.traffic_order())

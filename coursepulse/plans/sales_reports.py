@@ -7,6 +7,9 @@ over views named like the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,18 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "course_sales")
 
 
-def mart_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily MTD mart computed from the raw sales table."""
-    return sales.mtd_mart(_raw(spark, tables_dir))
+def mart_of(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """The daily MTD mart computed from the raw sales table.
+
+    With ``first_day``, only sales of its month and later ones are read, so that MTD values from
+    that day on are complete; with ``last_day``, none after it.
+    """
+    raw = _raw(spark, tables_dir)
+    if first_day is not None:
+        raw = raw.filter(F.col("sale_date") >= F.trunc(F.lit(first_day).cast("date"), "month"))
+    if last_day is not None:
+        raw = raw.filter(F.col("sale_date") <= F.lit(last_day).cast("date"))
+    return sales.mtd_mart(raw)
 
 
 def stage_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +56,7 @@ MTD_MART_SQL = with_mart(f"SELECT {MART_COLUMNS} FROM mart")
 def sales_trend_report(spark: SparkSession, tables_dir: str, start="2026-01-01",
                        as_of=None) -> DataFrame:
     """Daily and MTD revenue per course from ``start`` through ``as_of`` (default today)."""
-    return sales.sales_trend(mart_of(spark, tables_dir), start, as_of).orderBy(
+    return sales.sales_trend(mart_of(spark, tables_dir, start, as_of), start, as_of).orderBy(
         *sales.course_date_order())
 
 
@@ -101,7 +113,7 @@ FROM mart WHERE sale_date IS NOT NULL
 def revenue_by_course_report(spark: SparkSession, tables_dir: str, start="2026-01-01",
                              end="2026-06-30") -> DataFrame:
     """Revenue, sales and days with sales per course over a date range (the chart's data)."""
-    return sales.revenue_by_course(mart_of(spark, tables_dir), start, end)
+    return sales.revenue_by_course(mart_of(spark, tables_dir, start, end), start, end)
 
 
 REVENUE_BY_COURSE_SQL = with_mart("""
@@ -211,7 +223,9 @@ def month_popularity_rank(spark: SparkSession, tables_dir: str, year: int | None
     """Popularity of one calendar month (default: the current month) with a revenue rank."""
     if year is None or month is None:
         year, month = sales.default_month()
-    month_mart = sales.month_rows(mart_of(spark, tables_dir), year, month)
+    first_day = dt.date(year, month, 1)
+    last_day = first_day.replace(day=calendar.monthrange(year, month)[1])
+    month_mart = mart_of(spark, tables_dir, first_day, last_day)
     ranked = ranking.rank_desc(sales.course_summary(month_mart), "total_revenue", "popularity_rank")
     return ranked.orderBy("popularity_rank", F.col("course_id").asc_nulls_first())
 

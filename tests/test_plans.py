@@ -2,6 +2,7 @@
 
 import pytest
 
+from made_up_rows import sorted_rows
 from coursepulse.operators import sales
 from coursepulse.plans import jobs, sales_reports, traffic_reports
 from coursepulse.sources.tables import read_table
@@ -27,6 +28,14 @@ def test_extract_pushes_the_load_window_to_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(loaded_at), GreaterThanOrEqual(loaded_at" in plan
 
 
+def test_dated_report_reads_from_the_first_of_the_month(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    report = sales_reports.sales_trend_report(spark, tables, "2026-01-15", "2026-02-10")
+    assert "GreaterThanOrEqual(sale_date,2026-01-01)" in _plan(report)
+    whole = sales_reports.mart_of(spark, tables).filter("sale_date between '2026-01-15' and '2026-02-10'")
+    assert sorted_rows(report) == sorted_rows(whole.select(*report.columns))
+
+
 def test_mart_reads_only_the_columns_it_needs(spark, data_dir):
     plan = _plan(sales.mtd_mart(read_table(spark, f"{data_dir}/sf0.001", "course_sales")))
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]

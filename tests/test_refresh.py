@@ -118,6 +118,9 @@ v3,u3,2026-01-02 23:59:59,23,DESKTOP,/courses/2
     refresh.refresh_hourly_traffic(spark, visits, root, [dt.date(2026, 1, 2), dt.date(2026, 1, 3)])
     mart = refresh.refresh_hourly_traffic(spark, visits, root, [dt.date(2026, 1, 3)])
     assert [tuple(r) for r in mart.collect()] == [(23, 2), (0, 1), (8, 1)]
+    corrected = visits.filter("visit_time < '2026-01-02'")
+    mart = refresh.refresh_hourly_traffic(spark, corrected, root, [dt.date(2026, 1, 3)])
+    assert [tuple(r) for r in mart.collect()] == [(8, 1)]
 
 
 def test_upsert_equals_latest_state_and_repeats_are_no_ops(spark, tmp_path, data_dir):
