@@ -5,10 +5,11 @@ hashes for every table, two small collections of half keys are combined pairwise
 keys give 81 tables from 36 minimum hashes. A half key that nobody else has can't be
 part of a shared key, so most documents leave before any table is built.
 
-A bucket is never expanded into all its pairs. Its members are compared with two leaders: the
-document whose half keys are the most common ones, which is the original among edited copies that
-resemble it more than each other, and one drawn by hash, which differs from bucket to bucket. The
-comparisons use the full shingle sets, and components join what the leaders link.
+The members of a bucket are first compared with its leader only: the document whose half keys are the
+most common ones, which is the original among edited copies that resemble it more than each other.
+Buckets that this leaves in several components are then compared in full, each member with all those
+in other components, so every link between members of a bucket counts. Both steps use the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ HALF_KEYS = 9
 HASHES = 2
 #: Documents are linked from this similarity (in percent) of their shingle sets on.
 SIMILARITY = 75
+#: Shingles in a block of documents; a task compares two blocks.
+BLOCK_SHINGLES = 1 << 18
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 2 * HALF_KEYS * HASHES, dtype=np.uint64) | np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, half_keys array<long>"
@@ -57,9 +60,9 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(key, doc, common) for every table key whose two half keys both occur in other documents too.
+    """(half, key, doc, common) for every table key whose two half keys both occur in other documents too.
 
-    ``common`` adds up how many documents have each half key of ``doc``.
+    ``half`` is the key's first half; ``common`` adds up how many documents have each half key of ``doc``.
     """
     halves = classes.select("doc", F.posexplode("half_keys").alias("place", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
@@ -68,23 +71,17 @@ def _buckets(classes: DataFrame) -> DataFrame:
         F.sum("n").alias("common"),
         F.collect_list(F.when(F.col("place") < HALF_KEYS, F.col("half"))).alias("first"),
         F.collect_list(F.when(F.col("place") >= HALF_KEYS, F.col("half"))).alias("second"))
-    return (sides.select("doc", "common", F.explode("first").alias("x"), "second")
-            .select("doc", "common", "x", F.explode("second").alias("y"))
-            .select(F.xxhash64("x", "y").alias("key"), "doc", "common"))
+    return (sides.select("doc", "common", F.explode("first").alias("half"), "second")
+            .select("doc", "common", "half", F.explode("second").alias("y"))
+            .select("half", F.xxhash64("half", "y").alias("key"), "doc", "common"))
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a > b, of each bucket member with the bucket's two leaders."""
-    leaders = (buckets.groupBy("key").agg(
-        F.count("*").alias("n"), F.min(F.struct(-F.col("common"), "doc"))["doc"].alias("original"),
-        F.min_by("doc", F.xxhash64("doc", "key")).alias("drawn")).where("n > 1").drop("n"))
-    met = buckets.join(leaders, "key")
-    pairs = met.select("doc", F.explode(F.array(
-        F.struct(F.col("original").alias("leader"), F.lit(1).alias("by_original")),
-        F.struct(F.col("drawn").alias("leader"), F.lit(0).alias("by_original")))).alias("l")).select("doc", "l.*")
-    return (pairs.where("doc != leader")
-            .groupBy(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b"))
-            .agg(F.max("by_original").alias("by_original")))
+    """Distinct pairs (a, b), a > b, of each bucket member with the bucket's leader."""
+    leaders = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(-F.col("common"), "doc"))["doc"].alias("leader"))
+               .where("n > 1").drop("n"))
+    return (buckets.join(leaders, "key").where("doc != leader")
+            .select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct())
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -99,6 +96,47 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= SIMILARITY * union).select("a", "b")
 
 
+def _apart(buckets: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(half, i, j, doc, group): the members of buckets that hold several groups, dealt to tasks.
+
+    Buckets with the same first half key share their tasks, so a document is sent once for them all.
+    Many members are split into blocks, and each two blocks i and j meet in a task.
+    """
+    grouped = (buckets.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left")
+               .select("half", "key", "doc", F.coalesce("component", "doc").alias("group")))
+    mixed = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("key"))
+    members = stored(grouped.join(mixed, "key", "left_semi").select("half", "doc", "group").distinct().join(sizes, "doc"))
+    blocks = members.groupBy("half").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    return (members.join(blocks, "half").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .where("own != other or blocks = 1")
+            .select("half", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "group"))
+
+
+def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join all groups of ``members`` between which any two documents are similar enough.
+
+    Members of the largest group needn't be compared from their side: all others are compared with them.
+    """
+    docs, group = members["doc"].to_numpy(), np.unique(members["group"], return_inverse=True)[1]
+    n = members["shingles"].map(len).to_numpy()
+    ends = np.cumsum(n)
+    values, places = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True)
+    present, links = np.zeros(len(values), dtype=np.int32), []
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        own = places[ends[i] - n[i]:ends[i]]
+        present[own] = 1
+        common = np.add.reduceat(present[places], ends - n)
+        present[own] = 0
+        similar = 100 * common >= SIMILARITY * (n + n[i] - common)
+        for j in np.flatnonzero(similar):
+            if group[j] != group[i]:
+                links.append((docs[i], docs[j]))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of near copies of every document of ``docs`` (``doc_id``, ``text``).
 
@@ -116,18 +154,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("doc"), F.any_value("half_keys").alias("half_keys")))
     sizes = classes.select("doc", "n_shingles")
     size_of = lambda name: sizes.select(F.col("doc").alias(name), F.col("n_shingles").alias(f"n_{name}"))
-    candidates = stored(_candidates(_buckets(classes)).join(size_of("a"), "a").join(size_of("b"), "b")
-                        .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
-                        .select("a", "b", "by_original"))
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(known.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInPandas(_sets, "doc_id long, shingles array<long>"))
-    groups = stored(connected_components(_linked(candidates.where("by_original = 1"), sets)))
-    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    apart = stored(candidates.where("by_original = 0").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-                   .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                  .union(_linked(apart, sets)))
+    buckets = stored(_buckets(classes))
+    candidates = stored(_candidates(buckets).join(size_of("a"), "a").join(size_of("b"), "b")
+                        .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")).select("a", "b"))
+    sets_of = lambda wanted: (known.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                              .mapInPandas(_sets, "doc_id long, shingles array<long>"))
+    sets = stored(sets_of(candidates.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+    groups = stored(connected_components(_linked(candidates, sets)))
+    apart = stored(_apart(buckets, groups, sizes))
+    links = (apart.join(sets_of(apart.select(F.col("doc").alias("doc_id"))).withColumnRenamed("doc_id", "doc"), "doc")
+             .groupBy("half", "i", "j").applyInPandas(_joining_links, "a long, b long"))
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     member_groups = (classes.select(*same_set, "doc").join(groups, F.col("doc") == F.col("node"), "left")
                      .select(*same_set, F.coalesce("component", "doc").alias("component_id")))
     found = (sketches.select("doc_id", *same_set).join(member_groups, same_set, "left")

@@ -90,6 +90,22 @@ def test_edited_copies_that_only_resemble_their_original_form_one_group(spark):
     assert got == dict.fromkeys(range(301), 0) | {301: 301}
 
 
+@pytest.mark.parametrize("block_shingles", [1 << 18, 5000])
+def test_copies_of_edited_copies_join_the_group_of_their_original(spark, monkeypatch, block_shingles):
+    """Made-up texts: each second copy is 75 % alike with one first copy only, not with the original."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    base, rng, texts = made_up_words(8, 400), random.Random(9), []
+    for i in range(100):
+        words, places = list(base), rng.sample(range(5, 395, 6), 16)
+        for part in places[:8], places[8:]:
+            for place in part:
+                words[place] = f"edit{i}at{place}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate([" ".join(base), *texts])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == dict.fromkeys(range(201), 0)
+
+
 @pytest.mark.parametrize("max_indexed", [300, 1])
 def test_repeated_passages(docs, rows, monkeypatch, max_indexed):
     monkeypatch.setattr(repeated_passages, "MAX_INDEXED", max_indexed)
