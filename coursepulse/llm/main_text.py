@@ -1,10 +1,10 @@
 """Main text of web pages by differencing them with their nearest neighbour.
 
 Pages of one host share menus, notices and footers. Pages are ordered by URL path within their
-host, each is paired with the page next to it, their lines are aligned by longest common
-subsequence, and shared lines are deleted. Markup that names itself as something else than
-the article is left out beforehand; lines of an element that the page marks as its article are kept
-even if the neighbour quotes them.
+host, each is paired with the page next to it, their lines are aligned by longest
+common subsequence, and shared lines are deleted. Markup that names itself as something else than
+the article is left out beforehand. If a page marks one article, its lines are kept even if the
+neighbour copies or quotes them; several articles on a page may be teasers and aren't protected.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from coursepulse.llm.tables import read_table
 #: Elements whose whole content is no article text.
 LEFT_OUT = frozenset("head title script style noscript template nav header footer aside form button select textarea "
                      "iframe svg canvas object dialog menu".split())
-ARTICLE = frozenset(("article", "main"))
+CONTENT = frozenset(("article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line; all others start a new one.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
@@ -43,7 +43,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, bool]] = []
         self.open: list[tuple[str, bool]] = []
         self.text: list[str] = []
-        self.hidden = self.article = 0
+        self.hidden = self.content = self.article = self.articles = 0
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -51,6 +51,17 @@ class _Lines(HTMLParser):
             self.lines.append((line, self.article > 0))
         self.text = []
 
+    def close(self) -> None:
+        super().close()
+        self.end_line()
+
+    def close_elements(self, count: int) -> None:
+        for _ in range(count):
+            name, hides = self.open.pop()
+            self.hidden -= hides
+            self.content -= name in CONTENT
+            self.article -= name == "article"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
@@ -58,22 +69,21 @@ class _Lines(HTMLParser):
             return
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         # A header inside the article holds its headline.
-        hides = (tag in LEFT_OUT and not (tag == "header" and self.article)) or (
-            tag not in ARTICLE and tag not in ("html", "body") and bool(ROLES.search(named)))
+        hides = (tag in LEFT_OUT and not (tag == "header" and self.content)) or (
+            tag not in CONTENT and tag not in ("html", "body") and bool(ROLES.search(named)))
         self.open.append((tag, hides))
         self.hidden += hides
-        self.article += tag in ARTICLE
+        self.content += tag in CONTENT
+        if tag == "article":
+            self.articles += not self.article
+            self.article += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        if any(tag == name for name, _ in self.open):
-            while True:
-                name, hides = self.open.pop()
-                self.hidden -= hides
-                self.article -= name in ARTICLE
-                if name == tag:
-                    return
+        for count, (name, _) in enumerate(reversed(self.open), 1):
+            if name == tag:
+                return self.close_elements(count)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -81,12 +91,14 @@ class _Lines(HTMLParser):
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The visible lines of a page outside navigation, notices, adverts and forms."""
+    """The visible lines of a page outside navigation, notices, adverts and forms.
+
+    Each comes with whether it belongs to the only article that the page marks.
+    """
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    parser.end_line()
-    return parser.lines
+    return [(line, article and parser.articles == 1) for line, article in parser.lines]
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
@@ -113,18 +125,19 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
+def _own_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> str:
+    """The lines of the article and those that the neighbour doesn't share."""
+    shared = shared_lines([line for line, _ in lines], [line for line, _ in neighbour])
+    return " ".join(line for i, (line, article) in enumerate(lines) if article or i not in shared)
+
+
 def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pages in order: each is compared with the page before it, a host's first with the one after."""
 
     def text(page: tuple, neighbour: tuple | None) -> tuple:
         page_id, url, host, lines = page
-        if any(article for _, article in lines):
-            lines = [line for line in lines if line[1]]
-        loose = [line for line, article in lines if not article]
-        if loose and neighbour and neighbour[2] == host and neighbour[3] != lines:
-            gone = shared_lines(loose, [line for line, article in neighbour[3] if not article])
-            loose = [line for i, line in enumerate(loose) if i not in gone]
-        return page_id, url, " ".join([line for line, article in lines if article] or loose)
+        differs = neighbour and neighbour[2] == host and neighbour[3] != lines
+        return page_id, url, _own_text(lines, neighbour[3] if differs else [])
 
     before, waiting = None, None
     for batch in batches:

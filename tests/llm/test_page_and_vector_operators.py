@@ -98,6 +98,18 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_all_visible_lines_are_compared(spark):
+    """Made-up pages: teasers beside the story, a notice inside main, and a quoted article."""
+    teasers = "<article>Teaser one</article><article>Teaser two</article>"
+    story = "<div>Home</div><main><div>We moved</div><p>{}</p></main>" + teasers
+    quoted = "<div>Home</div><article><p>Quoted</p><p>{}</p></article>"
+    rows = [(1, "http://a/1", story.format("First")), (2, "http://a/2", story.format("Second")),
+            (3, "http://c/1", quoted.format("x")), (4, "http://c/2", quoted.format("y"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert got == {1: "First", 2: "Second", 3: "Quoted x", 4: "Quoted y"}
+
+
 def test_shared_lines_are_deleted():
     lines = lambda *middle: ["Home", "Shop", *middle, "Home", "Contact"]
     assert main_text.shared_lines(lines("a", "b"), lines("c")) == {0, 1, 4, 5}
