@@ -25,14 +25,24 @@ from coursepulse.llm.tables import read_table
 LEFT_OUT = frozenset("head title script style noscript template nav header footer aside form button select textarea "
                      "iframe svg canvas object dialog menu".split())
 CONTENT = frozenset(("article", "main"))
+#: Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
+#: Elements whose end tag may be missing: what each start tag closes, and the elements it doesn't look beyond.
+CLOSED_BY = {tag: (frozenset(closed.split()), frozenset(within.split())) for tags, closed, within in (
+    ("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+     "header hgroup hr main menu nav ol p pre search section summary table ul", "p", "table td th caption button object template"),
+    ("li", "li", "ul ol menu table"), ("dt dd", "dt dd", "dl table"), ("option optgroup", "option", "select"),
+    ("tr", "tr", "table"), ("td th", "td th", "tr table"), ("thead tbody tfoot", "thead tbody tfoot", "table"),
+) for tag in tags.split()}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line; all others start a new one.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr img".split())
-#: Words in class, id and role that name advertising, navigation, notices or readers' comments.
-ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|"
-                   r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus)"
-                   r"(?:$|[\s_-])", re.IGNORECASE)
+_ROLE = ("(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|"
+         "notice|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus)")
+#: Names in class, id and role made up only of words for advertising, navigation, notices or readers' comments.
+#: Others, such as "has-sidebar", may belong to a wrapper of the article.
+ROLES = re.compile(rf"(?<!\S){_ROLE}(?:[_-]+{_ROLE})*(?!\S)", re.IGNORECASE)
 
 
 class _Lines(HTMLParser):
@@ -62,9 +72,21 @@ class _Lines(HTMLParser):
             self.content -= name in CONTENT
             self.article -= name == "article"
 
+    def close_implied(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends without an end tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_elements(1)
+        closed, within = CLOSED_BY.get(tag, ((), ()))
+        for count, (name, _) in enumerate(reversed(self.open) if closed else (), 1):
+            if name in closed:
+                return self.close_elements(count)
+            if name in within:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+        self.close_implied(tag)
         if tag in VOID:
             return
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
@@ -86,6 +108,8 @@ class _Lines(HTMLParser):
                 return self.close_elements(count)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_elements(1)
         if not self.hidden:
             self.text.append(data)
 

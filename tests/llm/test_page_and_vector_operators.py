@@ -110,6 +110,14 @@ def test_all_visible_lines_are_compared(spark):
     assert got == {1: "First", 2: "Second", 3: "Quoted x", 4: "Quoted y"}
 
 
+@pytest.mark.parametrize("html", [
+    "<head><title>T</title><body><p>Story", "<title>T</title><p>Story", "<head><meta charset=utf-8>Story",
+    "<p class='ad'>Buy<p>Story", "<p class='ad'>Buy <b>now<div>Story</div>", "<ul><li class=ad>Buy<li>Story</ul>",
+    "<div class='content has-sidebar'>Story</div><div class='cookie-banner'>Accept</div>"])
+def test_hidden_elements_end_where_html_ends_them(html):
+    assert [line for line, _ in main_text.page_lines(html)] == ["Story"]
+
+
 def test_shared_lines_are_deleted():
     lines = lambda *middle: ["Home", "Shop", *middle, "Home", "Contact"]
     assert main_text.shared_lines(lines("a", "b"), lines("c")) == {0, 1, 4, 5}
