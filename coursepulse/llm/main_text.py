@@ -1,7 +1,7 @@
 """Main text of web pages by differencing them with their nearest neighbour.
 
 Pages of one host share menus, notices and footers. Pages are ordered by URL path within their
-host, each is paired with the page next to it, their lines are aligned by longest
+host, each is paired with the nearest page before it that differs, their lines are aligned by longest
 common subsequence, and shared lines are deleted. Markup that names itself as something else than
 the article is left out beforehand. If a page marks one article, its lines are kept even if the
 neighbour copies or quotes them; several articles on a page may be teasers and aren't protected.
@@ -156,33 +156,37 @@ def _own_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]])
 
 
 def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages in order: each is compared with the page before it, a host's first with the one after."""
-
-    def text(page: tuple, neighbour: tuple | None) -> tuple:
-        page_id, url, host, lines = page
-        differs = neighbour and neighbour[2] == host and neighbour[3] != lines
-        return page_id, url, _own_text(lines, neighbour[3] if differs else [])
-
-    before, waiting = None, None
+    """Compare pages in order with the nearest one before them that differs; a host's first pages with the next such."""
+    # Lines of the latest page and of the latest one that differs from it; pages that still wait for a different one.
+    host, latest, different, waiting = None, [], [], []
     for batch in batches:
         rows = []
-        for page_id, url, host, html in batch.itertuples(index=False):
-            page = (page_id, url, host, page_lines(html))
-            if waiting:
-                rows.append(text(waiting, before if before and before[2] == waiting[2] else page))
-                before = waiting
-            waiting = page
+        for page_id, url, page_host, html in batch.itertuples(index=False):
+            lines = page_lines(html)
+            if page_host != host:
+                rows += [(*page, _own_text(latest, [])) for page in waiting]
+                host, latest, different, waiting = page_host, [], [], []
+            if not lines:
+                rows.append((page_id, url, ""))
+                continue
+            if latest and lines != latest:
+                rows += [(*page, _own_text(latest, lines)) for page in waiting]
+                different, waiting = latest, []
+            latest = lines
+            if different:
+                rows.append((page_id, url, _own_text(lines, different)))
+            else:
+                waiting.append((page_id, url))
         yield pd.DataFrame(rows, columns=["page_id", "url", "text"])
-    if waiting:
-        yield pd.DataFrame([text(waiting, before)], columns=["page_id", "url", "text"])
+    yield pd.DataFrame([(*page, _own_text(latest, [])) for page in waiting], columns=["page_id", "url", "text"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url``, ``text`` (blocks in page order, joined by one space; empty if there is
-    none) and ``n_chars``. A page without a neighbour on its host, or whose neighbour is a copy of it, is
-    compared with nothing. Null pages are empty, null URLs count as one host, and repeated rows
+    none) and ``n_chars``. A page is compared with nothing if its host has no other page, or only copies
+    of it. A host's pages stay in one partition, so results don't depend on the number of partitions. Null pages are empty, null URLs count as one host, and repeated rows
     are extracted one by one. Other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1), F.lit("")))
@@ -190,7 +194,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keys = ["host", "path", "page_id"]
     return (pages.select(F.col("page_id").cast("string").alias("page_id"), F.col("url").cast("string").alias("url"),
                          host.alias("host"), path.alias("path"), F.coalesce("html", F.lit("")).alias("html"))
-            .repartitionByRange(*keys).sortWithinPartitions(*keys).select("page_id", "url", "host", "html")
+            .repartition("host").sortWithinPartitions(*keys).select("page_id", "url", "host", "html")
             .mapInPandas(_difference, "page_id string, url string, text string")
             .select(F.col("page_id").cast("long").alias("page_id"), "url", "text",
                     F.length("text").cast("long").alias("n_chars")))

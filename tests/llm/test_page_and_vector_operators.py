@@ -110,6 +110,16 @@ def test_all_visible_lines_are_compared(spark):
     assert got == {1: "First", 2: "Second", 3: "Quoted x", 4: "Quoted y"}
 
 
+def test_copies_are_compared_with_the_nearest_page_that_differs(spark):
+    """Made-up pages of one host with runs of copies."""
+    texts = ["Copied", "Copied", "Copied", "Other", None, "Last", "Last"]
+    pages = spark.createDataFrame([(i, f"http://b/{i}", text and f"<div>Home</div><p>{text}</p>") for i, text in enumerate(texts)],
+                                  "page_id long, url string, html string")
+    for parts in (1, 7):
+        got = {r.page_id: r.text for r in main_text.extract_main_text(pages.repartition(parts)).collect()}
+        assert got == {i: text or "" for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("html", [
     "<head><title>T</title><body><p>Story", "<title>T</title><p>Story", "<head><meta charset=utf-8>Story",
     "<p class='ad'>Buy<p>Story", "<p class='ad'>Buy <b>now<div>Story</div>", "<ul><li class=ad>Buy<li>Story</ul>",
