@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted grammar of word patterns.
 
-Small transducers mark what each word of a clause does: insult, threaten, name a target,
-negate, or report somebody's speech. They are composed into one machine whose arcs say in
-which context an insult or threat stands, and a context's weight scales how strongly the
+Small transducers follow whether a clause has named a target, negated or reported somebody's speech.
+They are composed into one machine whose states are the contexts of an insult or threat. Insults and
+threats are looked up word by word and don't change its state; a context's weight scales how strongly the
 clause counts. Insults (whole words and word beginnings) and all weights are learned from
 labelled documents. A document's score is the chance that at least one clause is toxic.
 """
