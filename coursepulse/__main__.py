@@ -1,7 +1,8 @@
 """Command line for schedulers: ``python -m coursepulse nightly --tables DIR --store DIR``.
 
-Runs one night's refresh of the stored marts. The exit status is 0 if it finished, and 1 if a step
-failed; the run date then stays unrecorded and the same command can simply be run again.
+Runs one night's batch on the stored marts: extract, transform, load. It prints how many rows each table got.
+The exit status is 0 if every step finished, and 1 if one failed; no later step starts then, the run date
+stays unrecorded, and the same command can simply be run again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import sys
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from coursepulse.plans import refresh
+from coursepulse.plans import nightly as night, refresh
 from coursepulse.sources import warehouse
 from coursepulse.sources.tables import read_table
 
@@ -26,7 +27,9 @@ def nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     sales_store = refresh.SalesStore(f"{options.store}/sales", options.database)
     if options.database:
         warehouse.ensure_database(spark, options.database, f"{options.store}/warehouse")
-    refresh.refresh_day(spark, read_table(spark, options.tables, "course_sales"), sales_store, options.run_date)
+    ledger = night.run_night(spark, read_table(spark, options.tables, "course_sales"), sales_store, options.run_date)
+    for row in ledger.collect():
+        print(f"{row.step}\t{row.table_name}\t{row.row_count}")
     refresh.refresh_hourly_traffic(spark, read_table(spark, options.tables, "user_connections"),
                                    f"{options.store}/hourly_traffic", [options.run_date])
 

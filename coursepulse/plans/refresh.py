@@ -151,36 +151,46 @@ def reload_marts(spark: SparkSession, sales_store: SalesStore) -> DataFrame:
     return spark.createDataFrame(statuses, warehouse.LOAD_STATUS)
 
 
+def extract_sales(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore, run_dates: list[dt.date]) -> None:
+    """Replace what is stored of the load days before ``run_dates`` with the raw rows loaded on them.
+
+    The staging tests run on each load day by itself; failures are logged. The staged rows are
+    read back from the store for the daily partials (per load day, sale day and course).
+    """
+    staged = stage_sales(extract_load_days(raw_sales, run_dates), keep=(LOAD_DAY,))
+    load_days = [d - dt.timedelta(days=1) for d in run_dates]
+    store.replace_staged_batches(staged, sales_store.staged, LOAD_DAY, load_days)
+    loaded = store.read_staged_batches(spark, sales_store.staged, LOAD_DAY, T.DateType(), load_days)
+    quality.report_failures(quality.sales_data_tests(loaded, by=(LOAD_DAY,)), "sales loaded on")
+    store.replace_staged_batches(sales.daily_partials(loaded, LOAD_DAY), sales_store.partials, LOAD_DAY, load_days)
+
+
+def transform_sales(spark: SparkSession, sales_store: SalesStore, run_dates: list[dt.date]) -> None:
+    """Rebuild the mart months that the load days before ``run_dates`` have or had rows in, then popularity.
+
+    The months follow from the stored folders, so a retry after a stop finds the same ones.
+    """
+    load_days = [d - dt.timedelta(days=1) for d in run_dates]
+    months = sorted(store.batch_months(spark, sales_store.staged, LOAD_DAY, load_days), key=str)
+    rebuild_months_from_partials(spark, sales_store.partials, sales_store.mart, LOAD_DAY, T.DateType(), months)
+    sales.course_summary(store.read_month_mart(spark, sales_store.mart)).write.mode("overwrite").parquet(
+        sales_store.popularity)
+    log.info("refreshed %d run dates, rebuilt months %s", len(run_dates), months)
+
+
 def refresh_days(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore,
                  run_dates: list, reload: bool = True) -> DataFrame:
     """Refresh the stored sales tables for ``run_dates``; returns the stored mart.
 
-    Steps: extract the previous day's rows by ``loaded_at``; run the staging
-    tests on each load day by itself (failures are logged); replace the batch's load days in
-    the staged table and in the stored daily partials (per load day, sale day
-    and course); rebuild only the mart months those load days have rows in
-    or had before, from the partials, so a night reads one day of sales plus small partials; recompute
-    popularity from the stored mart; reload the marts as warehouse tables;
-    record the run dates.  Any failure raises, leaving the dates unrecorded.
+    Steps: extract, transform, reload the marts as warehouse tables, record the run dates. A night
+    reads one day of sales plus small partials. Any failure raises, leaving the dates unrecorded.
     """
     run_dates = sorted({as_date(d) for d in run_dates})
-    batch = extract_load_days(raw_sales, run_dates)
-    staged = stage_sales(batch, keep=(LOAD_DAY,)).persist()
-    try:
-        quality.report_failures(quality.sales_data_tests(staged, by=(LOAD_DAY,)), "sales loaded on")
-        load_days = [d - dt.timedelta(days=1) for d in run_dates]
-        months = store.replace_staged_batches(staged, sales_store.staged, LOAD_DAY, load_days)
-        store.replace_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY, load_days)
-    finally:
-        staged.unpersist()
-    rebuild_months_from_partials(spark, sales_store.partials, sales_store.mart, LOAD_DAY,
-                                 T.DateType(), months)
-    mart = store.read_month_mart(spark, sales_store.mart)
-    sales.course_summary(mart).write.mode("overwrite").parquet(sales_store.popularity)
+    extract_sales(spark, raw_sales, sales_store, run_dates)
+    transform_sales(spark, sales_store, run_dates)
     if reload and sales_store.database:
         reload_marts(spark, sales_store)
     record_run_dates(spark, sales_store.runs, run_dates)
-    log.info("refreshed %d run dates, rebuilt months %s", len(run_dates), months)
     return store.read_month_mart(spark, sales_store.mart)
 
 
@@ -215,6 +225,15 @@ def backfill(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore,
     return store.read_month_mart(spark, sales_store.mart)
 
 
+def store_history(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore) -> None:
+    """Fill empty stored tables with everything in ``raw_sales``, as if each load day had had its night."""
+    stage_all(spark, raw_sales, sales_store.staged)
+    staged = store.read_staged(spark, sales_store.staged, LOAD_DAY, T.DateType())
+    store.write_staged_batches(sales.daily_partials(staged, LOAD_DAY), sales_store.partials, LOAD_DAY)
+    partials = store.read_staged_partials(spark, sales_store.partials, LOAD_DAY, T.DateType())
+    store.replace_mart_months(sales.mtd_from_partials(partials), sales_store.mart, [])
+
+
 def _sales_store(spark: SparkSession, name: str, database: str | None) -> SalesStore:
     root = work_dir(spark, name)
     if database:
@@ -227,20 +246,17 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None,
     """Tonight's refresh on a store that already holds every earlier load day.
 
     ``run_date`` defaults to the day after the latest load in the table.  The
-    earlier load days are staged first as one catch-up, then the run date's
+    earlier load days are stored first as one history, then the run date's
     own refresh runs, reloads the marts and returns the stored mart.
     """
     raw = read_table(spark, tables_dir, "course_sales")
-    bounds = raw.agg(F.min(F.to_date("loaded_at")).alias("lo"),
-                     F.max(F.to_date("loaded_at")).alias("hi")).first()
-    if bounds.lo is None:
+    last = raw.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    if last is None:
         raise RefreshError("no loaded sales rows")
-    run_date = as_date(run_date) if run_date else bounds.hi + dt.timedelta(days=1)
+    run_date = as_date(run_date) if run_date else last + dt.timedelta(days=1)
     sales_store = _sales_store(spark, "daily_refresh", database)
-    first = bounds.lo + dt.timedelta(days=1)
-    if first < run_date:
-        backfill_dates = [first + dt.timedelta(days=i) for i in range((run_date - first).days)]
-        refresh_days(spark, raw, sales_store, backfill_dates, reload=False)
+    earlier = F.to_date("loaded_at") < F.lit(run_date - dt.timedelta(days=1))
+    store_history(spark, raw.filter(earlier), sales_store)
     return refresh_day(spark, raw, sales_store, run_date)
 
 

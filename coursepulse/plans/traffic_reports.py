@@ -6,11 +6,14 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame; the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.operators import activity, dedup, quality, ranking, sales, traffic
-from coursepulse.operators.staging import stage_connections
+from coursepulse.operators import activity, attribution, dedup, quality, ranking, sales, sessions, traffic
+from coursepulse.operators.staging import completed, stage_connections
+from coursepulse.plans.sales_reports import LATEST_ORDER_STATE_SQL
 from coursepulse.sources.tables import read_table
 
 
@@ -269,3 +272,78 @@ SELECT activity_date, viewers, cart_users, buyers,
        CASE WHEN viewers > 0 THEN CAST(buyers AS DOUBLE) / viewers END AS purchase_rate
 FROM c
 """
+
+
+def visit_sessions(spark: SparkSession, tables_dir: str, gap: dt.timedelta = sessions.PAUSE) -> DataFrame:
+    """When each user starts and stops watching: visits at most ``gap`` apart, grouped into sessions."""
+    return sessions.visit_sessions(_visits(spark, tables_dir), gap)
+
+
+_SESSIONS_CTE = """
+v AS (SELECT user_id, visit_time, lag(visit_time) OVER (PARTITION BY user_id ORDER BY visit_time) AS before
+      FROM user_connections WHERE user_id <> 'GUEST'),
+n AS (SELECT user_id, visit_time, sum(CASE WHEN visit_time - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY user_id ORDER BY visit_time RANGE UNBOUNDED PRECEDING) AS session FROM v),
+sessions AS (SELECT user_id, min(visit_time) AS session_start, max(visit_time) AS session_end, count(*) AS visits
+             FROM n GROUP BY user_id, session)
+"""
+
+VISIT_SESSIONS_SQL = f"""
+WITH {_SESSIONS_CTE.strip()}
+SELECT user_id, session_start, session_end, visits,
+       CAST(epoch(session_end - session_start) AS BIGINT) AS duration_seconds FROM sessions
+"""
+
+
+def peak_users_online(spark: SparkSession, tables_dir: str, idle: dt.timedelta = sessions.PAUSE) -> DataFrame:
+    """The most users online at one moment of each clock hour, to size the platform for its peaks."""
+    return sessions.peak_users_online(_visits(spark, tables_dir), idle)
+
+
+PEAK_USERS_ONLINE_SQL = f"""
+WITH {_SESSIONS_CTE.strip()},
+hours AS (SELECT session_start AS s, session_end + INTERVAL 30 MINUTE AS e, unnest(generate_series(
+              date_trunc('hour', session_start),
+              date_trunc('hour', session_end + INTERVAL 30 MINUTE - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS h
+          FROM sessions),
+changes AS (SELECT h, greatest(s, h) AS t, 1 AS d FROM hours
+            UNION ALL SELECT h, e, -1 FROM hours WHERE e < h + INTERVAL 1 HOUR),
+moments AS (SELECT h, t, sum(sum(d)) OVER (PARTITION BY h ORDER BY t) AS users FROM changes GROUP BY h, t)
+SELECT h AS hour_start, CAST(max(users) AS BIGINT) AS peak_users, arg_max(t, (users, -epoch_us(t))) AS peak_time
+FROM moments GROUP BY h
+"""
+
+
+def learner_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts of users by first visit, with the share that comes back in each later month."""
+    return sessions.learner_retention(_visits(spark, tables_dir))
+
+
+LEARNER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', visit_time) AS DATE) AS month
+           FROM user_connections WHERE user_id <> 'GUEST'),
+c AS (SELECT user_id, month, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM m),
+sizes AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS active_users, count(*) / cohort_size AS retention
+FROM c JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
+
+def views_before_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each completed order, how often and when its buyer had viewed the course's page before buying."""
+    orders = completed(dedup.latest_order_state(read_table(spark, tables_dir, "course_sales")))
+    return attribution.views_before_purchase(orders, _visits(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+VIEWS_BEFORE_PURCHASE_SQL = f"""
+WITH latest AS ({LATEST_ORDER_STATE_SQL.strip()}),
+bought AS (SELECT order_id, user_id, l.course_id, created_at, detail_page
+           FROM latest l LEFT JOIN course_catalog c ON c.course_id = l.course_id WHERE payment_status = 'COMPLETED')
+SELECT b.order_id, b.user_id, b.course_id, b.created_at, count(v.visit_time) AS views_before,
+       min(v.visit_time) AS first_view_time, max(v.visit_time) AS last_view_time
+FROM bought b LEFT JOIN user_connections v
+  ON v.user_id = b.user_id AND v.user_id <> 'GUEST' AND split_part(v.viewed_page, '?', 1) = b.detail_page
+  AND v.visit_time <= b.created_at
+GROUP BY 1, 2, 3, 4
+"""

@@ -126,8 +126,7 @@ def replace_staged_batches(staged: DataFrame, path: str, batch_col: str, batches
     """
     spark = staged.sparkSession
     before = batch_months(spark, path, batch_col, batches)
-    write_staged_batches(staged, path, batch_col)
-    present = {tuple(row) for row in staged.select("sale_year", "sale_month", batch_col).distinct().collect()}
+    present = write_staged_batches(staged, path, batch_col)
     empty = staged.limit(0).drop("sale_year", "sale_month", batch_col)
     for month, partitions in before.items():
         for folder, batch in partitions:
@@ -140,15 +139,16 @@ def replace_staged_batches(staged: DataFrame, path: str, batch_col: str, batches
 ROWS_PER_WRITER = 5_000_000
 
 
-def write_staged_batches(staged: DataFrame, path: str, batch_col: str) -> None:
-    """Replace the stored partitions of every batch present in ``staged``.
+def write_staged_batches(staged: DataFrame, path: str, batch_col: str) -> set[tuple]:
+    """Replace the stored partitions of every batch present in ``staged``; returns (year, month, batch) of each.
 
     A night's sales mostly fall into one partition. Its rows are spread over as many tasks as
     its row count asks for, by a hash of the row; small partitions stay one file each.
     """
     parts = ["sale_year", "sale_month", batch_col]
-    splits = staged.groupBy(*parts).agg(F.ceil(F.count("*") / F.lit(ROWS_PER_WRITER)).cast("int").alias("_splits"))
-    large = splits.where("_splits > 1").collect()
+    splits = staged.groupBy(*parts).agg(
+        F.ceil(F.count("*") / F.lit(ROWS_PER_WRITER)).cast("int").alias("_splits")).collect()
+    large = [row for row in splits if row["_splits"] > 1]
     keys = list(parts)
     if large:
         split_count = F.lit(1)
@@ -159,6 +159,7 @@ def write_staged_batches(staged: DataFrame, path: str, batch_col: str) -> None:
     tasks = max(writers(staged), sum(row["_splits"] for row in large))
     (staged.repartition(tasks, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    return {tuple(row[p] for p in parts) for row in splits}
 
 
 def read_staged(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType) -> DataFrame:
@@ -168,6 +169,12 @@ def read_staged(spark: SparkSession, path: str, batch_col: str, batch_type: T.Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_staged_batches(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,
+                        batches: list) -> DataFrame:
+    """The stored rows of ``batches``; other partitions are pruned, not read."""
+    return read_staged(spark, path, batch_col, batch_type).filter(F.col(batch_col).isin(batches))
+
+
 def read_staged_months(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,
                        months: list[tuple]) -> DataFrame:
     """Staged rows of the given (year, month) pairs; only those month folders are listed."""
@@ -189,10 +196,20 @@ PARTIALS = T.StructType([
 ])
 
 
+def _partials_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
+    return T.StructType(list(PARTIALS.fields) + [T.StructField(batch_col, batch_type)])
+
+
+def read_staged_partials(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType) -> DataFrame:
+    """All stored daily partials; none if nothing was stored yet."""
+    schema = _partials_schema(batch_col, batch_type)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_partials_months(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,
                          months: list[tuple]) -> DataFrame:
     """Stored daily partials of the given (year, month) pairs; only those folders are listed."""
-    schema = T.StructType(list(PARTIALS.fields) + [T.StructField(batch_col, batch_type)])
+    schema = _partials_schema(batch_col, batch_type)
     paths = [month_path(path, y, m) for y, m in months]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:

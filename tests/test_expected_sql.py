@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from coursepulse.plans import jobs, refresh, sales_reports as s, traffic_reports as t
+from coursepulse.plans import jobs, nightly, refresh, sales_reports as s, traffic_reports as t
 from coursepulse.streaming import activity as live_activity
 from coursepulse.streaming import sales as live_sales
 
@@ -49,12 +49,17 @@ PAIRS = {
     "visits_daily_extract": (t.visits_daily_extract, t.VISITS_DAILY_EXTRACT_SQL),
     "sales_engagement": (t.sales_engagement, t.SALES_ENGAGEMENT_SQL),
     "course_views_rank": (t.course_views_rank, t.COURSE_VIEWS_RANK_SQL),
+    "visit_sessions": (t.visit_sessions, t.VISIT_SESSIONS_SQL),
+    "peak_users_online": (t.peak_users_online, t.PEAK_USERS_ONLINE_SQL),
+    "learner_retention": (t.learner_retention, t.LEARNER_RETENTION_SQL),
+    "views_before_purchase": (t.views_before_purchase, t.VIEWS_BEFORE_PURCHASE_SQL),
     "sales_data_tests": (jobs.sales_data_tests, jobs.SALES_DATA_TESTS_SQL),
     "check_unique_orders": (jobs.check_unique_orders, jobs.CHECK_UNIQUE_ORDERS_SQL),
     "check_not_null": (jobs.check_not_null, jobs.CHECK_NOT_NULL_SQL),
     "incremental_extract": (jobs.incremental_extract, jobs.INCREMENTAL_EXTRACT_SQL),
     "check_mart_types": (jobs.check_mart_types, jobs.CHECK_MART_TYPES_SQL),
     "month_rebuild": (refresh.month_rebuild, refresh.MONTH_REBUILD_SQL),
+    "nightly_run": (nightly.nightly_run, nightly.NIGHTLY_RUN_SQL),
     "warehouse_load": (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
     "stream_monitor": (live_sales.stream_monitor, live_sales.STREAM_MONITOR_SQL),
     "stream_stage_sales": (live_sales.stream_stage_sales, live_sales.STAGED_EVENTS_SQL),

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import glob
+import os
 import shutil
 from decimal import Decimal
 
@@ -21,7 +22,9 @@ from coursepulse.schemas import MTD_MART
 def tables(tmp_path, data_dir):
     """A private copy of the smallest tables, so a test may remove one."""
     folder = tmp_path / "tables"
-    shutil.copytree(f"{data_dir}/sf0.001", folder)
+    folder.mkdir()
+    for table in glob.glob(f"{data_dir}/sf0.001/*.parquet"):
+        shutil.copyfile(table, folder / os.path.basename(table))
     return str(folder)
 
 
