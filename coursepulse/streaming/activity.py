@@ -9,7 +9,7 @@ from coursepulse.functions.columns import hour_of_day, hour_start
 from coursepulse.operators.activity import with_activity_parts
 from coursepulse.operators.traffic import APPROX_RSD
 from coursepulse.sources.paths import work_dir
-from coursepulse.streaming.sales import append_stream, complete_to_table
+from coursepulse.streaming.sales import append_stream, complete_to_table, with_trigger
 from coursepulse.streaming.sources import stream_table
 
 
@@ -55,39 +55,48 @@ def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/hours")
 
 
-def hourly_timeline(logs: DataFrame, root: str, checkpoint: str, every: str | None = None) -> list:
-    """Start the two live counts behind the hourly timeline.
+LANDED_ACTIONS = "window_start timestamp_ntz, user_id string, actions long, month date, batch_id long"
+TIMELINE = "window_start timestamp_ntz, actions long, unique_users long, batch_id long"
 
-    Actions per one-hour window come from a plain streaming count.  Exact
-    distinct users come from a streaming de-duplication of (window, user) pairs
-    followed by a count, since a streaming aggregate cannot count distinct
-    values itself; its state holds each pair once.  No watermark is set, so no
-    late row is dropped.
+
+def hourly_timeline(logs: DataFrame, root: str, checkpoint: str, every: str | None = None):
+    """Start the live count behind the hourly timeline; returns the running query.
+
+    A micro-batch lands its rows, reduced to one per hour and user, and counts again the hours that it
+    touched, and only those, from everything landed for them. Nothing is kept as stream state, so
+    that does not grow with the users, and no late row is dropped. A retried batch
+    replaces its own folders.
     """
-    windows = logs.select(hour_start(F.col("event_time")).alias("window_start"), "user_id")
-    actions = windows.groupBy("window_start").agg(F.count(F.lit(1)).alias("actions"))
-    users = windows.dropDuplicates(["window_start", "user_id"]).groupBy("window_start").agg(
-        F.count("user_id").alias("unique_users"))
-    return [complete_to_table(actions, f"{root}/actions", f"{checkpoint}/actions", every),
-            complete_to_table(users, f"{root}/users", f"{checkpoint}/users", every)]
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = (batch.groupBy(hour_start(F.col("event_time")).alias("window_start"), "user_id")
+                .agg(F.count(F.lit(1)).alias("actions"))
+                .withColumn("month", F.trunc("window_start", "month")).withColumn("batch_id", F.lit(batch_id)))
+        (rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "batch_id").parquet(f"{root}/landed"))
+        landed = spark.read.schema(LANDED_ACTIONS).parquet(f"{root}/landed")
+        touched = landed.where(F.col("batch_id") == batch_id).select("month", "window_start").distinct()
+        (landed.where(F.col("batch_id") <= batch_id).join(touched, ["month", "window_start"], "left_semi")
+         .groupBy("window_start").agg(F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("unique_users"))
+         .write.mode("overwrite").parquet(f"{root}/timeline/batch_id={batch_id}"))
+
+    writer = logs.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, every).start()
 
 
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:
-    actions = spark.read.parquet(f"{root}/actions")
-    users = spark.read.parquet(f"{root}/users")
-    joined = actions.join(users, "window_start", "left")
-    return joined.select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("window_end"),
-        "actions", F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"))
+    """Each hour as the last batch that touched it counted it."""
+    latest = spark.read.schema(TIMELINE).parquet(f"{root}/timeline").groupBy("window_start").agg(
+        F.max(F.struct("batch_id", "actions", "unique_users")).alias("latest"))
+    return latest.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                         "latest.actions", "latest.unique_users")
 
 
 def stream_hourly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live actions and exact distinct users per clock-hour window from the activity stream."""
     root = work_dir(spark, "timeline_stream")
     logs = stream_table(spark, tables_dir, "activity_logs")
-    for q in hourly_timeline(logs, root, f"{root}/checkpoint"):
-        q.awaitTermination()
+    hourly_timeline(logs, root, f"{root}/checkpoint").awaitTermination()
     return read_timeline(spark, root)
 
 

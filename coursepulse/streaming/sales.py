@@ -112,46 +112,59 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, every: str | None =
     return with_trigger(writer, every).start(path)
 
 
+BATCH_COL = "batch_id"
+
+
 def append_sale_events(events: DataFrame, target: str, quarantine_path: str, checkpoint: str,
-                       wait: bool = True, every: str | None = None) -> list:
+                       wait: bool = True, every: str | None = None):
     """Continuously append staged events to ``target`` and bad messages to ``quarantine_path``.
 
-    Both sinks are Spark file sinks with their own checkpoints: a restart
-    resumes after the last committed batch, so no message is lost or repeated.
+    One stream reads and parses each message once and feeds both tables. Every micro-batch has its own
+    folder in each table, which a retry replaces, so a stop between the two writes loses
+    and repeats nothing. Returns the running query.
     """
-    staged, bad = stage_sale_events(events, quarantine=True)
-    queries = [append_stream(staged, target, f"{checkpoint}/staged", every),
-               append_stream(bad, quarantine_path, f"{checkpoint}/quarantine", every)]
+    def land(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sale_events(batch).persist()
+        try:
+            for rows, path in zip(split_parsed(parsed), (target, quarantine_path)):
+                rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    writer = events.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    query = with_trigger(writer, every).start()
     if wait:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
 
 
 def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _landed_events(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+def land_sale_events(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Stream the sale events of ``tables_dir`` into tables under ``root``; returns the staged ones."""
+    append_sale_events(stream_table(spark, tables_dir, "sale_events"), f"{root}/staged_events", f"{root}/quarantine",
+                       f"{root}/checkpoint")
+    return read_landed(spark, f"{root}/staged_events", STAGED_EVENTS)
+
+
+def _quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "sale_events")
-    target, bad = f"{root}/staged_events", f"{root}/quarantine"
-    events = stream_table(spark, tables_dir, "sale_events")
-    append_sale_events(events, target, bad, f"{root}/checkpoints")
-    return target, bad
+    land_sale_events(spark, tables_dir, root)
+    return read_landed(spark, f"{root}/quarantine", QUARANTINE)
 
 
 def stream_append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every valid sale event once in a table; returns the table."""
-    target, _ = _landed_events(spark, tables_dir)
-    return read_landed(spark, target, STAGED_EVENTS)
+    return land_sale_events(spark, tables_dir, work_dir(spark, "sale_events"))
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the sale events and return the quarantined messages."""
-    _, bad = _landed_events(spark, tables_dir)
-    return read_landed(spark, bad, QUARANTINE)
+    return _quarantined(spark, tables_dir)
 
 
 def quarantine_health(events: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -167,9 +180,7 @@ def quarantine_health(events: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 def stream_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the sale events, then count quarantined messages per day and reason."""
-    _, bad = _landed_events(spark, tables_dir)
-    events = read_table(spark, tables_dir, "sale_events")
-    return quarantine_health(events, read_landed(spark, bad, QUARANTINE))
+    return quarantine_health(read_table(spark, tables_dir, "sale_events"), _quarantined(spark, tables_dir))
 
 
 def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,11 +209,7 @@ def dedup_sale_events(staged: DataFrame) -> DataFrame:
 
 def stream_dedup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the sale events, then keep each order's earliest-published event."""
-    target, _ = _landed_events(spark, tables_dir)
-    return dedup_sale_events(read_landed(spark, target, STAGED_EVENTS))
-
-
-BATCH_COL = "batch_id"
+    return dedup_sale_events(stream_append_table(spark, tables_dir))
 
 
 def maintain_mtd(events: DataFrame, root: str, checkpoint: str, every: str | None = None):

@@ -9,16 +9,18 @@ from coursepulse.schemas import RAW_TABLES, SALE_EVENTS
 from coursepulse.sources.paths import is_dir, table_path
 
 
+#: Files in a micro-batch, so that a catch-up runs in batches of bounded size.
+MAX_FILES = 256
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Read table ``name`` of a folder of Parquet tables as a stream, from its first file.
 
     A table stored as a folder is streamed directly; a table stored as one file
     is streamed from its parent folder through a file-name filter.
     """
-    reader = spark.readStream.schema(RAW_TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
     if is_dir(spark, path):
         return reader.parquet(path)

@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from coursepulse.plans import jobs, nightly, refresh, sales_reports as s, traffic_reports as t
+from coursepulse.plans import audience, jobs, nightly, refresh, unified_sales, sales_reports as s, traffic_reports as t
 from coursepulse.streaming import activity as live_activity
 from coursepulse.streaming import sales as live_sales
 
@@ -60,6 +60,8 @@ PAIRS = {
     "check_mart_types": (jobs.check_mart_types, jobs.CHECK_MART_TYPES_SQL),
     "month_rebuild": (refresh.month_rebuild, refresh.MONTH_REBUILD_SQL),
     "nightly_run": (nightly.nightly_run, nightly.NIGHTLY_RUN_SQL),
+    "hourly_audience_refresh": (audience.hourly_audience_refresh, audience.HOURLY_AUDIENCE_REFRESH_SQL),
+    "unified_sales_mart": (unified_sales.unified_sales_mart, unified_sales.UNIFIED_SALES_MART_SQL),
     "warehouse_load": (jobs.warehouse_load, jobs.WAREHOUSE_LOAD_SQL),
     "stream_monitor": (live_sales.stream_monitor, live_sales.STREAM_MONITOR_SQL),
     "stream_stage_sales": (live_sales.stream_stage_sales, live_sales.STAGED_EVENTS_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from made_up_rows import frame, sorted_rows
 from coursepulse.operators import sales
-from coursepulse.plans import refresh
+from coursepulse.plans import audience, refresh
 from coursepulse.schemas import COURSE_SALES, USER_CONNECTIONS
 from coursepulse.sources import store
 from coursepulse.sources.tables import read_table
@@ -152,3 +152,22 @@ m5,u1,A,1,COMPLETED,2026-03-07,2026-03-07 10:00:00,2026-03-07 23:59:59
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {"m1", "m2", "m3"}
+
+
+def test_hourly_audience_counts_a_user_once_an_hour_of_day(spark, tmp_path):
+    """Made-up visits: u1 returns at eight on a later day; a day is applied twice; a day has no visits."""
+    visits = frame(spark, USER_CONNECTIONS, """
+v1,u1,2026-01-01 08:00:00,8,MOBILE,/courses/1
+v2,u1,2026-01-02 08:30:00,8,MOBILE,/courses/1
+v3,u1,2026-01-02 09:30:00,9,MOBILE,/courses/1
+,u2,2026-01-02 09:40:00,9,MOBILE,/courses/1
+,,2026-01-04 23:00:00,23,MOBILE,/courses/1
+v6,u2,2026-01-04 08:00:00,8,MOBILE,/courses/1
+""")
+    root = str(tmp_path / "audience")
+    for day in (1, 2, 2, 3, 4):
+        mart = audience.refresh_hourly_audience(spark, visits, root, dt.date(2026, 1, day), dt.date(2026, 1, day))
+    nightly = [tuple(r) for r in mart.collect()]
+    assert nightly == [(8, 3, 2), (9, 1, 2), (23, 0, 0)]
+    at_once = audience.refresh_hourly_audience(spark, visits, f"{root}2", dt.date(2026, 1, 1), dt.date(2026, 1, 4))
+    assert [tuple(r) for r in at_once.collect()] == nightly

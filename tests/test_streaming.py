@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from made_up_rows import sorted_rows
-from coursepulse.schemas import SALE_EVENTS
+from made_up_rows import frame, sorted_rows
+from coursepulse.plans import unified_sales
+from coursepulse.schemas import ACTIVITY_LOGS, COURSE_SALES, SALE_EVENTS, STAGED_EVENTS
 from coursepulse.sources import store
 from coursepulse.sources.tables import read_table
 from coursepulse.streaming import activity as live
@@ -101,8 +102,7 @@ def test_live_activity_counts_do_not_depend_on_batching(spark, tmp_path, data_di
     live.complete_to_table(live.live_peak_hours(stream_files(spark, src, "activity_logs", 1)),
                             f"{root}/hours", f"{root}/ck1").awaitTermination()
     assert sorted_rows(spark.read.parquet(f"{root}/hours")) == sorted_rows(live.live_peak_hours(logs))
-    for q in live.hourly_timeline(stream_files(spark, src, "activity_logs", 1), root, f"{root}/ck2"):
-        q.awaitTermination()
+    live.hourly_timeline(stream_files(spark, src, "activity_logs", 1), root, f"{root}/ck2").awaitTermination()
     timeline = live.read_timeline(spark, root)
     exact = logs.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("actions"), F.count_distinct("user_id").alias("unique_users"))
@@ -183,3 +183,55 @@ def test_quarantine_health_counts_every_set_aside_message(spark, data_dir):
     health = sale_stream.quarantine_health(events, bad)
     assert health.agg(F.sum("messages")).first()[0] == bad.count()
     assert health.filter((F.col("share_of_day") <= 0) | (F.col("share_of_day") > 1)).count() == 0
+
+
+def test_a_stop_between_the_two_tables_loses_and_repeats_nothing(spark, tmp_path):
+    src, root = str(tmp_path / "topic"), tmp_path / "landing"
+    for i, values in enumerate(BATCHES):
+        _write_batch(spark, src, i, values)
+    root.mkdir()
+    (root / "q").write_text("a file where the second table belongs")
+    land = lambda: sale_stream.append_sale_events(_source(spark, src), f"{root}/t", f"{root}/q", f"{root}/ck")
+    with pytest.raises(Exception):
+        land()
+    assert spark.read.parquet(f"{root}/t").count() == 1
+    (root / "q").unlink()
+    land()
+    landed = spark.read.parquet(f"{root}/t")
+    assert sorted(r.order_id for r in landed.collect()) == ["e1", "e2", "e3"]
+    assert spark.read.parquet(f"{root}/q").count() == 4
+
+
+def test_unified_orders_follow_the_nightly_line_where_both_know_them(spark, tmp_path):
+    raw = frame(spark, COURSE_SALES, """
+e1,u1,A,100,CANCELLED,2026-01-20,,2026-01-21 03:00:00
+n1,u1,A,7,COMPLETED,2026-01-21,,2026-01-22 03:00:00
+n1,u1,A,7,COMPLETED,2026-01-21,,2026-01-22 03:00:00
+n2,u1,,,COMPLETED,2026-01-21,,2026-01-22 03:00:00
+n3,u1,A,9,COMPLETED,2026-01-21,,2026-01-22 03:00:00
+n3,u1,A,9,REFUNDED,2026-01-21,,2026-01-23 03:00:00
+,u1,A,50,COMPLETED,2026-01-21,,2026-01-22 03:00:00
+""")
+    src = str(tmp_path / "topic")
+    for i, values in enumerate([*BATCHES, BATCHES[1]]):
+        _write_batch(spark, src, i, values)
+    sale_stream.append_sale_events(_source(spark, src), f"{tmp_path}/t", f"{tmp_path}/q", f"{tmp_path}/ck")
+    events = sale_stream.read_landed(spark, f"{tmp_path}/t", STAGED_EVENTS)
+    mart = unified_sales.build_unified_mart(spark, raw, events, f"{tmp_path}/mart")
+    assert sorted_rows(mart.select("sale_date", "course_id", "daily_sales_count", "daily_revenue", "mtd_cumulative_revenue")) == sorted_rows([
+        (dt.date(2026, 1, 5), "A", 1, Decimal(25), Decimal(25)), (dt.date(2026, 1, 21), "A", 1, Decimal(7), Decimal(32)),
+        (dt.date(2026, 1, 21), None, 1, None, None), (dt.date(2026, 2, 1), "A", 1, Decimal(40), Decimal(40))])
+    assert (tmp_path / "mart" / "sale_year=2026" / "sale_month=1" / "sale_date=2026-01-21").is_dir()
+
+
+def test_late_actions_change_only_their_hour(spark, tmp_path):
+    src, root = str(tmp_path / "logs"), str(tmp_path / "live")
+    batches = ["1,u1,login,2026-01-31 23:10:00\n2,u1,login,2026-01-31 23:20:00\n3,,login,2026-02-01 00:00:00",
+               "4,u2,login,2026-01-31 23:59:59\n5,u1,login,2026-02-01 05:00:00"]
+    for i, rows in enumerate(batches):
+        frame(spark, ACTIVITY_LOGS, rows).coalesce(1).write.parquet(f"{src}/b{i}")
+        logs = spark.readStream.schema(ACTIVITY_LOGS).option("recursiveFileLookup", True).parquet(src)
+        live.hourly_timeline(logs, root, f"{root}/ck").awaitTermination()
+    assert sorted_rows(live.read_timeline(spark, root).drop("window_end")) == sorted_rows([
+        (dt.datetime(2026, 1, 31, 23), 3, 2), (dt.datetime(2026, 2, 1), 1, 0), (dt.datetime(2026, 2, 1, 5), 1, 1)])
+    assert spark.read.parquet(f"{root}/timeline/batch_id=1").count() == 2
