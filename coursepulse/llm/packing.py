@@ -35,15 +35,18 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
                  r"|\s++$|\s+(?!\S)|\s")
 
+#: Named in a text, this token of the vocabulary stands for itself.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
 def load_encoding(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of ``tokenizer_dir``; special tokens' names are ordinary text."""
+    """The byte-level BPE tokenizer of ``tokenizer_dir``."""
     with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def pack_lengths(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -112,7 +115,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
         ids, doc_ids, n_tokens = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                tokens = encoding.encode_ordinary(text)
+                named = any(token in text for token in SPECIAL_TOKENS)
+                tokens = encoding.encode(text, allowed_special="all") if named else encoding.encode_ordinary(text)
                 tokens.append(END_OF_DOCUMENT)
                 ids.append(np.array(tokens, dtype="<u4"))
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))

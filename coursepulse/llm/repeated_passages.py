@@ -1,12 +1,14 @@
 """Removal of passages that occur more than once in a corpus, exact to the byte.
 
-Equal strings of ``min_bytes`` bytes agree on which of their substrings of ``CORE`` bytes has the
+Equal strings of ``min_bytes`` bytes agree on which of their substrings of half that length has the
 smallest hash. Documents are reduced to these cores; a core that occurs once in the corpus rules
 out every long string around it. For a shared core only the few bytes before and after it decide
 how much more is shared. These surroundings meet in one task per core, which builds a
-run-length compressed Burrows-Wheeler index over them and streams matching statistics. Equal
-surroundings are counted beforehand and enter once, and a core with very many different ones is
-settled by counting the strings' hashes instead, so no task depends on how often a passage repeats.
+run-length compressed Burrows-Wheeler index over them and streams matching statistics.
+
+Equal surroundings are counted beforehand and enter once. A core with very many different ones is split: a long
+string around it holds half of the bytes before it or half of those behind it, so either half makes a longer
+core, with fewer surroundings left to compare. So no task depends on how often a passage repeats.
 """
 
 from __future__ import annotations
@@ -23,8 +25,7 @@ from coursepulse.llm.tables import read_table, stored
 from coursepulse.llm.text_hashes import mix, running_hash, substring_hashes
 
 MIN_BYTES = 400
-CORE = 201
-#: A core with more different surroundings than this is settled by counting hashes.
+#: A core with more different surroundings than this is split into longer ones.
 MAX_INDEXED = 300
 #: Symbols per index.
 INDEX_SYMBOLS = 1_000_000
@@ -32,18 +33,24 @@ INDEX_SYMBOLS = 1_000_000
 CORES = "row_key long, core long, whole long, start int, before int, after int"
 
 
+def core_bytes(min_bytes: int) -> int:
+    """Length of the cores of strings of ``min_bytes`` bytes."""
+    return min_bytes // 2 + 1
+
+
 def core_runs(data: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, ...]:
     """The cores of ``data`` and the strings of ``min_bytes`` bytes that choose them.
 
     Returns arrays (core hash, hash of everything the strings cover, core position, first string,
     last string); the strings that choose a core start at consecutive positions.
     """
+    size = core_bytes(min_bytes)
     if len(data) < min_bytes:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
     sums = running_hash(data)
-    starts = np.arange(len(data) - CORE + 1)
-    hashes = substring_hashes(sums, starts, starts + CORE)
-    smallest, place, width, window = hashes, starts, 1, min_bytes - CORE + 1
+    starts = np.arange(len(data) - size + 1)
+    hashes = substring_hashes(sums, starts, starts + size)
+    smallest, place, width, window = hashes, starts, 1, min_bytes - size + 1
     while width < window:
         step = min(width, window - width)
         right = smallest[step:] < smallest[:-step]
@@ -68,28 +75,30 @@ def _find_cores(min_bytes: int):
             for key, text in zip(batch["row_key"], batch["text"]):
                 core, whole, at, first, last = core_runs(_bytes(text), min_bytes)
                 if len(core):
-                    parts.append((np.full(len(core), key), core, whole, at, at - first, last + min_bytes - at - CORE))
+                    parts.append((np.full(len(core), key), core, whole, at, at - first, last + min_bytes - at - core_bytes(min_bytes)))
             if parts:
                 yield pd.DataFrame(dict(zip(("row_key", "core", "whole", "start", "before", "after"),
                                             map(np.concatenate, zip(*parts)))))
     return find
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut(min_bytes: int):
     """The bytes before and after each wanted core."""
-    for batch in batches:
-        rows = []
-        for text, places in zip(batch["text"], batch["places"]):
-            data = text.encode("utf-8", "surrogatepass")
-            for p in places:
-                start, end = p["start"], p["start"] + CORE
-                rows.append((p["core"], p["whole"], data[start - p["before"]:start], data[end:end + p["after"]]))
-        yield pd.DataFrame(rows, columns=["core", "whole", "left", "right"])
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, places in zip(batch["text"], batch["places"]):
+                data = text.encode("utf-8", "surrogatepass")
+                for p in places:
+                    start, end = p["start"], p["start"] + core_bytes(min_bytes)
+                    rows.append((p["core"], p["whole"], data[start - p["before"]:start], data[end:end + p["after"]]))
+            yield pd.DataFrame(rows, columns=["core", "whole", "left", "right"])
+    return cut
 
 
 def _index(min_bytes: int):
-    """Strings that repeat, per core and surroundings; expects whole cores in order."""
-    needed = min_bytes - CORE + 1
+    """Strings that repeat, per group and surroundings; expects whole groups in order."""
+    needed = min_bytes - core_bytes(min_bytes) + 1
 
     def repeats(part: pd.DataFrame) -> pd.DataFrame:
         joined = b"".join([b"%b\0%b\0" % both for both in zip(part["left"], part["right"])])
@@ -97,9 +106,9 @@ def _index(min_bytes: int):
         left, right = part["left"].str.len().to_numpy(), part["right"].str.len().to_numpy()
         ends = np.cumsum(left + right + 2) - 1
         cores = ends - right - 1
-        core_ids = np.cumsum(np.diff(part["core"].to_numpy(), prepend=part["core"].iloc[0]) != 0)
-        symbols[cores] = 256 + core_ids
-        symbols[ends] = 257 + core_ids[-1] + np.arange(len(part))
+        groups = np.cumsum(np.diff(part["group"].to_numpy(), prepend=part["group"].iloc[0]) != 0)
+        symbols[cores] = 256 + groups
+        symbols[ends] = 257 + groups[-1] + np.arange(len(part))
         found = repeated_starts(symbols, needed)
         edges = np.flatnonzero(np.diff(found.view(np.int8), prepend=0, append=0))
         first, last = edges[::2], edges[1::2] - 1
@@ -118,7 +127,7 @@ def _index(min_bytes: int):
                 batch = batch.iloc[take:]
                 if size >= INDEX_SYMBOLS or len(batch):
                     together = pd.concat(waiting, ignore_index=True)
-                    complete = together["core"] != together["core"].iloc[-1]
+                    complete = together["group"] != together["group"].iloc[-1]
                     if complete.any():
                         yield repeats(together[complete])
                     rest = together[~complete]
@@ -129,16 +138,56 @@ def _index(min_bytes: int):
     return index
 
 
-def _count_strings(surroundings: DataFrame, min_bytes: int) -> DataFrame:
-    """The same result as the index, from counting the hash of every string around a core."""
-    extra = min_bytes - CORE
-    strings = surroundings.select("core", "whole", "left", "right", F.explode(F.sequence(
-        F.greatest(F.lit(0), extra - F.length("right")), F.least(F.lit(extra), F.length("left")))).alias("x"))
-    tail = F.expr("substring(left, length(left) - x + 1, x)")
-    hashed = strings.select("core", "whole", (-F.col("x")).alias("first"), F.xxhash64(
-        "core", "x", tail, F.expr(f"substring(right, 1, {extra} - x)")).alias("string"))
-    repeated = hashed.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    return hashed.join(repeated, "string").select("core", "whole", "first", F.col("first").alias("last"))
+def _repeated_strings(surroundings: DataFrame, min_bytes: int) -> DataFrame:
+    """(core, whole, first, last): strings around a core that repeat, by their starts relative to the core.
+
+    A string takes x bytes before the core and ``extra - x`` behind it. A group holds the surroundings that agree on all
+    bytes that its strings share, those with x from ``low`` to ``high``; at first these are just the core's.
+    """
+    extra = min_bytes - core_bytes(min_bytes)
+    left = lambda n: F.expr(f"substring(left, greatest(length(left) - {n}, 0) + 1, {n})")
+    right = lambda n: F.expr(f"substring(right, 1, {extra} - {n})")
+    columns = ["group", "core", "whole", "low", "high", "left", "right"]
+    members = surroundings.select(F.col("core").alias("group"), "core", "whole", F.lit(0).alias("low"),
+                                  F.lit(extra).alias("high"), "left", "right")
+    found = []
+    while True:
+        members = stored(members.withColumn("rest", F.xxhash64(left("high"), right("low"))))
+        kinds = stored(members.groupBy("group", "rest").agg(
+            F.count("*").alias("n"), F.min(F.struct(*columns[1:])).alias("member")))
+        # Where all bytes that strings could take are equal, every string repeats.
+        equal = members.join(kinds.where("n > 1").select("group", "rest"), ["group", "rest"], "left_semi")
+        found.append(equal.select("core", "whole", (-F.least("high", F.length("left"))).alias("first"),
+                                  (-F.greatest("low", extra - F.length("right"))).alias("last")))
+        n_kinds = kinds.groupBy("group").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        different = stored(kinds.join(n_kinds, "group").select("group", "kinds", "member.*"))
+        found.append(different.where(F.col("kinds") <= MAX_INDEXED)
+                     .select("group", "core", "whole", left("high").alias("left"), right("low").alias("right"))
+                     .repartition("group").sortWithinPartitions("group")
+                     .mapInPandas(_index(min_bytes), "core long, whole long, first int, last int"))
+        large = different.where(F.col("kinds") > MAX_INDEXED)
+        if large.limit(1).count() == 0:
+            break
+        middle = F.expr("(low + high) div 2").cast("int")
+        halves = large.select("core", "whole", "left", "right", F.explode(F.array(
+            F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))).alias("half"))
+        members = (halves.select("core", "whole", "left", "right", "half.*")
+                   .where((F.col("low") <= F.length("left")) & (extra - F.col("high") <= F.length("right")))
+                   .withColumn("group", F.xxhash64("core", "low", "high", left("low"), right("high"))).select(columns))
+    repeats = found[0]
+    for more in found[1:]:
+        repeats = repeats.union(more)
+    return repeats
+
+
+def _joined_runs(spans: Column) -> Column:
+    """Sorted spans (first, last), with those that touch or overlap joined."""
+    def add(runs: Column, span: Column) -> Column:
+        last = F.element_at(runs, -1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["last"], span["last"]).alias("last"))
+        return F.when((F.size(runs) > 0) & (F.try_element_at(runs, F.lit(-1))["last"] + 1 >= span["first"]),
+                      F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(span)))
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<first: int, last: int>>"), add)
 
 
 REMOVED = "kept binary, n_bytes long, n_removed long, n_spans long"
@@ -167,40 +216,32 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     occurrences go, and matches never cross documents. Returns all rows and columns of ``docs``
     (``doc_id``, ``text``) with a struct ``passages``: ``kept`` (the remaining UTF-8 bytes, joined),
     ``n_bytes`` and ``n_removed``, and ``n_spans``, the number of maximal removed runs. Null texts are
-    empty. Repeated rows are repeated text. A column named ``passages`` is replaced. ``min_bytes`` must
-    exceed the core length, 201.
+    empty. Repeated rows are repeated text. A column named ``passages`` is replaced.
     """
-    if min_bytes <= CORE:
-        raise ValueError(f"min_bytes must exceed {CORE}")
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.xxhash64("doc_id", text).alias("row_key"), text.alias("text"))
     cores = stored(keyed.where(F.octet_length("text") >= min_bytes).mapInPandas(_find_cores(min_bytes), CORES))
     common = cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     shared = stored(cores.join(common, "core"))
-    wholes = shared.groupBy("core", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_key", "start", "before", "after")).alias("at"))
-    variants = wholes.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1")
-    places = (wholes.join(variants, "core").select("core", "whole", "variants", "at.*"))
-    wanted = places.groupBy("row_key").agg(F.collect_list(F.struct("core", "whole", "start", "before", "after")).alias("places"))
-    cut = keyed.join(wanted, "row_key").select("text", "places").mapInPandas(
-        _cut, "core long, whole long, left binary, right binary")
-    surroundings = stored(cut.join(variants, "core"))
-    indexed = (surroundings.where(F.col("variants") <= MAX_INDEXED).select("core", "whole", "left", "right")
-               .repartition("core").sortWithinPartitions("core")
-               .mapInPandas(_index(min_bytes), "core long, whole long, first int, last int"))
-    counted = _count_strings(surroundings.where(F.col("variants") > MAX_INDEXED), min_bytes)
+    wholes = stored(shared.groupBy("core", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("row_key", "start", "before", "after")).alias("at")))
+    several = wholes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    wanted = wholes.join(several, "core").select("core", "whole", "at.*").groupBy("row_key").agg(
+        F.collect_list(F.struct("core", "whole", "start", "before", "after")).alias("places"))
+    surroundings = keyed.join(wanted, "row_key").select("text", "places").mapInPandas(
+        _cut(min_bytes), "core long, whole long, left binary, right binary")
     copied = wholes.where("n > 1").select("core", "whole", (-F.col("at.before")).alias("first"),
-                                          (F.col("at.after") + CORE - min_bytes).alias("last"))
-    repeats = indexed.union(counted).union(copied)
-    spans = (shared.join(repeats, ["core", "whole"])
-             .select("row_key", F.struct((F.col("start") + F.col("first")).alias("begin"),
-                                         (F.col("start") + F.col("last") + min_bytes).alias("end")).alias("span"))
-             .groupBy("row_key").agg(F.collect_list("span").alias("spans")))
+                                          (F.col("at.after") + core_bytes(min_bytes) - min_bytes).alias("last"))
+    runs = (_repeated_strings(surroundings, min_bytes).union(copied).groupBy("core", "whole")
+            .agg(_joined_runs(F.collect_set(F.struct("first", "last"))).alias("runs")))
+    spans = (shared.join(runs, ["core", "whole"])
+             .select("row_key", F.transform("runs", lambda run: F.struct(
+                 (F.col("start") + run["first"]).alias("begin"), (F.col("start") + run["last"] + min_bytes).alias("end"))).alias("spans"))
+             .groupBy("row_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     remove = F.pandas_udf(_remove, REMOVED)
-    return (docs.withColumn("passages", F.xxhash64("doc_id", text))
-            .join(spans.withColumnRenamed("row_key", "spans_key").withColumnRenamed("spans", "passage_spans"),
-                  F.col("passages") == F.col("spans_key"), "left")
-            .withColumn("passages", remove(text, F.col("passage_spans"))).drop("spans_key", "passage_spans"))
+    rows = docs.select(F.xxhash64("doc_id", text).alias("row_key"), text.alias("whole_text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "passages"]).alias("row"))
+    return rows.join(spans, "row_key", "left").select("row.*", remove("whole_text", "spans").alias("passages"))
 
 
 def remaining_text() -> Column:

@@ -106,18 +106,22 @@ def test_copies_of_edited_copies_join_the_group_of_their_original(spark, monkeyp
     assert got == dict.fromkeys(range(201), 0)
 
 
-@pytest.mark.parametrize("max_indexed", [300, 1])
-def test_repeated_passages(docs, rows, monkeypatch, max_indexed):
+@pytest.mark.parametrize("max_indexed, size", [(300, 400), (1, 400), (3, 61)])
+def test_repeated_passages(spark, rows, monkeypatch, max_indexed, size):
     monkeypatch.setattr(repeated_passages, "MAX_INDEXED", max_indexed)
+    passage = " ".join(made_up_words(10, 90))
+    rows = rows + [(100 + i, f"{' '.join(made_up_words(20 + i, 30))} {passage[i % 7:]} {' '.join(made_up_words(50 + i, 30))}")
+                   for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in rows], "doc_id long, text string, spans string, row_key string")
     data = {i: (t or "").encode() for i, t in rows}
-    seen = collections.Counter(d[i:i + 400] for d in data.values() for i in range(len(d) - 399))
+    seen = collections.Counter(d[i:i + size] for d in data.values() for i in range(len(d) - size + 1))
     expected = {}
     for doc, d in data.items():
-        gone = {j for i in range(len(d) - 399) if seen[d[i:i + 400]] > 1 for j in range(i, i + 400)}
+        gone = {j for i in range(len(d) - size + 1) if seen[d[i:i + size]] > 1 for j in range(i, i + size)}
         expected[doc] = (bytes(b for j, b in enumerate(d) if j not in gone), len(gone),
                          sum(j - 1 not in gone for j in gone))
     got = {r.doc_id: (bytes(r.passages.kept), r.passages.n_removed, r.passages.n_spans)
-           for r in repeated_passages.remove_repeated_passages(docs).collect()}
+           for r in repeated_passages.remove_repeated_passages(docs, size).collect()}
     assert got == expected and sum(n > 0 for _, n, _ in got.values()) >= 6
 
 
@@ -131,12 +135,12 @@ def test_repeated_starts():
             assert list(repeated_starts(symbols, length)) == [count[p] > 1 for p in parts]
 
 
-def test_packing(docs, rows):
+def test_packing(spark, rows):
     from tokenizers import Tokenizer
     import os
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    pieces = packing.pack_documents(docs, capacity=256).collect()
+    rows = rows + [(90, "a <|endoftext|><|endoftext|> b<|endoftext|"), (91, "<|endoftext|>")]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=256).collect()
     for i, text in rows:
         ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         own, at = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start), 0
