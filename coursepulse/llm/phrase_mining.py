@@ -1,9 +1,9 @@
 """Collocations: phrases whose words occur together far more often than apart, ranked per language.
 
-Nearly all word sequences of a corpus are rare, and none of them can be part of a frequent phrase. So a first
-pass counts words and word pairs in a table of fixed size, by hash: a slot's count is never below that of a pair in it, so slots
-below the limit rule pairs out, and no frequent phrase is lost. The second pass counts what is left exactly.
-Where a corpus fills the table, less is ruled out, and the result stays the same.
+Nearly all word sequences of a corpus are rare. So a first pass counts words and phrases in a table of fixed
+size, by hash: a slot's count is never below that of a phrase in it, so slots below the limit rule phrases out,
+and no frequent phrase is lost. The second pass counts what is left exactly. Where a corpus fills the table,
+less is ruled out, and the result stays the same.
 
 The frequent phrases are dealt by their first words. Each part is built into a weighted automaton of its
 sorted phrases, in which the parts of the candidates are looked up.
@@ -11,6 +11,7 @@ sorted phrases, in which the parts of the candidates are looked up.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -25,11 +26,11 @@ from coursepulse.llm.tables import read_table, stored
 from coursepulse.llm.text_hashes import mix, running_hash, substring_hashes
 
 MAX_WORDS = 4
-#: Slots of the table that rules out rare pairs, and rows that a task's table is sent in.
-SLOTS = 1 << 24
-SLICES = 256
+#: Slots of the table that rules out rare phrases, and rows that a task's table is sent in.
+SLOTS = 1 << 26
+SLICES = 1024
 #: Text that is analysed at once, cut between pieces.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 #: Different phrases that a task counts before it passes them on.
 COUNTED_PHRASES = 500_000
 #: Phrases in one automaton, on average.
@@ -63,64 +64,61 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
                 yield lang, b"\n".join(waiting)
 
 
-def _words(lang: str, data: bytes) -> tuple[np.ndarray, ...]:
-    """Start, end and slot of every word of ``data``; whether the next word belongs to the same piece; slot of both."""
+def _phrase_slots(lang: str, data: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Start and end of every word of ``data``, and by phrase length the first words and slots of its phrases."""
     symbols = np.frombuffer(data, dtype=np.uint8)
     ends = _ENDS[symbols]
     edges = np.flatnonzero(np.diff((~ends & (symbols != 32)).view(np.int8), prepend=0, append=0))
     start, end = edges[::2], edges[1::2]
     piece = np.cumsum(ends)[start]
     language = np.frombuffer(lang.encode(), dtype=np.uint8)
-    hashes = substring_hashes(running_hash(symbols), start, end) + mix(
+    words = substring_hashes(running_hash(symbols), start, end) + mix(
         substring_hashes(running_hash(language), np.array([0]), np.array([len(language)])))
     shift = np.uint64(64 - (SLOTS.bit_length() - 1))
-    return (start, end, mix(hashes) >> shift, piece[1:] == piece[:-1], mix(hashes[:-1] * _FACTOR + hashes[1:]) >> shift)
+    first, hashes, phrases = np.arange(len(words)), mix(words), []
+    for length in range(1, MAX_WORDS + 1):
+        phrases.append((first, hashes >> shift))
+        goes_on = first + length < len(words)
+        goes_on[goes_on] = piece[first[goes_on] + length] == piece[first[goes_on]]
+        first = first[goes_on]
+        hashes = mix(hashes[goes_on] * _FACTOR + words[first + length])
+    return start, end, phrases
 
 
 def _slot_counts(at_least: int):
     """Counts by slot, none above ``at_least`` as more doesn't matter, cut into ``SLICES`` rows."""
-    cap = min(at_least, 255)
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(SLOTS, dtype=np.uint32)
+        counts = np.zeros(SLOTS, dtype=np.uint8)
         for lang, data in _chunks(batches):
-            _, _, word, together, pair = _words(lang, data)
-            np.add.at(counts, word, 1)
-            np.add.at(counts, pair[together], 1)
-        capped = np.minimum(counts, cap).astype(np.uint8).reshape(SLICES, -1)
-        yield pd.DataFrame({"slice": np.arange(SLICES), "counts": [row.tobytes() for row in capped]})
+            slots, more = np.unique(np.concatenate([s for _, s in _phrase_slots(lang, data)[2]]), return_counts=True)
+            counts[slots] = np.minimum(counts[slots] + more, at_least)
+        for number, part in enumerate(counts.reshape(SLICES, -1)):
+            yield pd.DataFrame({"slice": [number], "counts": [part.tobytes()]})
     return count
 
 
 def _frequent_slots(at_least: int):
     """One bit per slot of each slice: whether its counts add up to ``at_least``. Slices come together, in order."""
-    cap = min(at_least, 255)
-
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, total = None, None
         for batch in batches:
             for number, counts in zip(batch["slice"], batch["counts"]):
                 if number != current:
                     if current is not None:
-                        yield pd.DataFrame({"slice": [current], "bits": [np.packbits(total >= cap).tobytes()]})
+                        yield pd.DataFrame({"slice": [current], "bits": [np.packbits(total >= at_least).tobytes()]})
                     current, total = number, np.zeros(SLOTS // SLICES, dtype=np.int64)
                 total += np.frombuffer(counts, dtype=np.uint8)
         if current is not None:
-            yield pd.DataFrame({"slice": [current], "bits": [np.packbits(total >= cap).tobytes()]})
+            yield pd.DataFrame({"slice": [current], "bits": [np.packbits(total >= at_least).tobytes()]})
     return add
 
 
-def _phrases(lang: str, data: bytes, frequent: np.ndarray) -> Iterable[bytes]:
-    """Every occurrence of a word or phrase of ``data`` whose words and word pairs may all be frequent."""
-    start, end, word, together, pair = _words(lang, data)
-    alone = np.flatnonzero(frequent[word])
-    yield from map(data.__getitem__, map(slice, start[alone].tolist(), end[alone].tolist()))
-    linked = together & frequent[pair] & frequent[word[:-1]] & frequent[word[1:]]
-    goes_on = linked
-    for length in range(2, MAX_WORDS + 1):
-        first = np.flatnonzero(goes_on)
-        yield from map(data.__getitem__, map(slice, start[first].tolist(), end[first + length - 1].tolist()))
-        goes_on = goes_on[:-1] & linked[length - 1:]
+def _phrases(lang: str, data: bytes, frequent: np.ndarray) -> tuple[int, Iterable[bytes]]:
+    """How many words ``data`` has, and every occurrence of a word or phrase that may be frequent."""
+    start, end, phrases = _phrase_slots(lang, data)
+    wanted = [(first[frequent[slots]], length) for length, (first, slots) in enumerate(phrases)]
+    return len(start), itertools.chain.from_iterable(
+        map(data.__getitem__, map(slice, start[first].tolist(), end[first + length].tolist())) for first, length in wanted)
 
 
 def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
@@ -128,7 +126,7 @@ def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
     spark = docs.sparkSession
     slots = (docs.mapInPandas(_slot_counts(at_least), "slice int, counts binary").repartition("slice")
              .sortWithinPartitions("slice").mapInPandas(_frequent_slots(at_least), "slice int, bits binary"))
-    # The table's size is fixed: one bit per slot, two megabytes in all.
+    # The table's size is fixed: one bit per slot, eight megabytes in all.
     bits = {row["slice"]: row["bits"] for row in slots.collect()}
     shared = spark.sparkContext.broadcast(b"".join(bits[i] for i in sorted(bits)))
 
@@ -137,8 +135,9 @@ def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
         counts: dict[str, Counter[bytes]] = {}
         for lang, data in _chunks(batches):
             own = counts.setdefault(lang, Counter())
-            own.update(_phrases(lang, data, frequent))
-            own[b""] += len(_words(lang, data)[0])
+            n_words, phrases = _phrases(lang, data, frequent)
+            own.update(phrases)
+            own[b""] += n_words
             if sum(map(len, counts.values())) >= COUNTED_PHRASES:
                 yield from tables(counts)
                 counts = {}
