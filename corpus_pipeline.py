@@ -9,6 +9,8 @@ from coursepulse.llm import near_duplicates, packing, quality_rules, repeated_pa
 from coursepulse.llm.tables import read_table, stored
 
 QUALITY_POLICY = "v1"
+#: Passages of this many bytes that repeat are cut: about 35 words, so that 50 words are longer in any language.
+PASSAGE_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that repeat in the corpus; ``n_chars`` is counted anew."""
     columns = docs.columns
-    return (repeated_passages.remove_repeated_passages(docs)
+    return (repeated_passages.remove_repeated_passages(docs, PASSAGE_BYTES)
             .withColumn("text", repeated_passages.remaining_text())
             .withColumn("n_chars", F.length("text").cast("long")).select(columns))
 
