@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -122,13 +123,17 @@ def _phrases(lang: str, data: bytes, frequent: np.ndarray) -> tuple[int, Iterabl
 
 
 def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
-    """(lang, phrase, n) for the words and phrases that occur ``at_least`` times, and the empty phrase: all words."""
+    """(lang, phrase, n) for the words and phrases that occur ``at_least`` times, and the empty phrase: all words.
+
+    Each task sends its counts as sorted shards, one per range; a range holds the phrases of some first words.
+    """
     spark = docs.sparkSession
     slots = (docs.mapInPandas(_slot_counts(at_least), "slice int, counts binary").repartition("slice")
              .sortWithinPartitions("slice").mapInPandas(_frequent_slots(at_least), "slice int, bits binary"))
     # The table's size is fixed: one bit per slot, eight megabytes in all.
     bits = {row["slice"]: row["bits"] for row in slots.collect()}
     shared = spark.sparkContext.broadcast(b"".join(bits[i] for i in sorted(bits)))
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent = np.unpackbits(np.frombuffer(shared.value, dtype=np.uint8)).astype(bool)
@@ -139,16 +144,31 @@ def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
             own.update(phrases)
             own[b""] += n_words
             if sum(map(len, counts.values())) >= COUNTED_PHRASES:
-                yield from tables(counts)
+                yield from shards(counts)
                 counts = {}
-        yield from tables(counts)
+        yield from shards(counts)
 
-    def tables(counts: dict[str, Counter[bytes]]) -> Iterator[pd.DataFrame]:
+    def shards(counts: dict[str, Counter[bytes]]) -> Iterator[pd.DataFrame]:
         for lang, own in counts.items():
-            yield pd.DataFrame({"lang": lang, "phrase": [p.decode("utf-8", "replace") for p in own], "n": list(own.values())})
-
-    return (docs.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
-            .agg(F.sum("n").alias("n")).where((F.col("n") >= at_least) | (F.col("phrase") == "")))
+            ranges: dict[int, list[bytes]] = {}
+            for phrase in sorted(own):
+                ranges.setdefault(zlib.crc32(b" ".join(phrase.split(b" ", 2)[:2])) % n_ranges, []).append(phrase)
+            yield pd.DataFrame([(number, lang, b"\n".join(part), np.array([own[p] for p in part]).tobytes())
+                                for number, part in ranges.items()], columns=["range", "lang", "phrases", "counts"])
+
+    def union(range_shards: pd.DataFrame) -> pd.DataFrame:
+        """The phrases of all shards of a range with their counts added up, those that are frequent."""
+        total: dict[str, Counter[bytes]] = {}
+        for lang, phrases, counts in zip(range_shards["lang"], range_shards["phrases"], range_shards["counts"]):
+            own = total.setdefault(lang, Counter())
+            for phrase, n in zip(phrases.split(b"\n"), np.frombuffer(counts, dtype=np.int64).tolist()):
+                own[phrase] += n
+        return pd.DataFrame([(lang, phrase.decode("utf-8", "replace"), n) for lang, own in total.items()
+                             for phrase, n in own.items() if n >= at_least or not phrase],
+                            columns=["lang", "phrase", "n"], dtype=object)
+
+    return (docs.mapInPandas(count, "range int, lang string, phrases binary, counts binary")
+            .groupBy("range").applyInPandas(union, "lang string, phrase string, n long"))
 
 
 def _look_up(key: tuple, counted: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
