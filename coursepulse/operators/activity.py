@@ -1,8 +1,10 @@
-"""User-activity logs: actions per hour of day and type."""
+"""User-activity logs: actions per hour of day and type, the purchase funnel and abandoned carts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import hour_of_day
@@ -44,3 +46,35 @@ def daily_funnel(logs: DataFrame) -> DataFrame:
         "activity_date", "viewers", "cart_users", "buyers",
         F.when(F.col("viewers") > 0, F.col("cart_users") / F.col("viewers")).alias("cart_rate"),
         F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")).alias("purchase_rate"))
+
+
+CART_STEPS = FUNNEL_STEPS[1:]
+
+
+def cart_actions(logs: DataFrame) -> DataFrame:
+    """What known users put into carts and bought: ``user_id``, ``at`` and ``bought``, double-logged actions once."""
+    step = F.lower(F.trim(F.col("event_type")))
+    return logs.where(F.col("user_id").isNotNull() & step.isin(CART_STEPS)).select(
+        "user_id", F.col("event_time").alias("at"), (step == CART_STEPS[1]).alias("bought")).distinct()
+
+
+def abandoned_carts(actions: DataFrame, latest: Column, patience: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Carts whose user bought nothing within ``patience`` of the last addition.
+
+    ``actions`` are those of :func:`cart_actions`, in any order and with copies. Additions at most
+    ``patience`` apart form one cart unless a purchase lies between; a purchase at the same moment comes
+    after the addition. Carts whose time is not over before ``latest``, the latest time known, aren't judged yet.
+    """
+    wait = F.lit(patience)
+    in_time = Window.partitionBy("user_id").orderBy("at", "bought")
+    # The next action decides about a cart's last addition, so no action looks further than its neighbours.
+    steps = (actions.distinct().withColumn("before", F.lag(F.struct("at", "bought")).over(in_time))
+             .withColumn("after", F.lead(F.struct("at", "bought")).over(in_time)).where("not bought"))
+    continues = ~F.col("before.bought") & (F.col("at") <= F.col("before.at") + wait)
+    paid = F.col("after.bought") & (F.col("after.at") <= F.col("at") + wait)
+    carts = (steps.withColumn("cart", F.sum(F.when(continues, 0).otherwise(1)).over(Window.partitionBy("user_id").orderBy("at")))
+             .groupBy("user_id", "cart")
+             .agg(F.min("at").alias("first_add_time"), F.max("at").alias("last_add_time"), F.count(F.lit(1)).alias("adds"),
+                  F.bool_or(F.coalesce(paid, F.lit(False))).alias("paid")))
+    return carts.where(~F.col("paid") & (F.col("last_add_time") + wait < latest)).select(
+        "user_id", "first_add_time", "last_add_time", "adds")

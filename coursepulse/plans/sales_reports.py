@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.operators import dedup, quality, ranking, sales
+from coursepulse.operators import dedup, forecast, quality, ranking, recommendations, sales
 from coursepulse.operators.staging import completed, stage_sales
 from coursepulse.plans.sql import MART_COLUMNS, with_mart
 from coursepulse.sources.tables import read_table
@@ -373,3 +373,34 @@ SELECT c.course_id, c.launched_on, CAST(coalesce(p.r, 0) AS DECIMAL(38,9)) AS wi
        CAST(p.first_sale - c.launched_on AS INTEGER) AS days_to_first_sale
 FROM course_catalog c LEFT JOIN p ON p.course_id = c.course_id
 """)
+
+
+def month_end_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's revenue expected at mid-month for the whole month, beside the actual one, for all past months."""
+    sold = completed(_raw(spark, tables_dir))
+    return forecast.month_end_forecast(sales.daily_sales(sold))
+
+
+def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three catalog courses for each buyer, from what buyers of the same courses bought."""
+    catalog = read_table(spark, tables_dir, "course_catalog").select("course_id").distinct()
+    bought = completed(dedup.latest_order_state(_raw(spark, tables_dir))).join(catalog, "course_id", "left_semi")
+    return recommendations.recommend_courses(bought)
+
+
+COURSE_RECOMMENDATIONS_SQL = f"""
+WITH latest AS ({LATEST_ORDER_STATE_SQL.strip()}),
+p AS (SELECT DISTINCT user_id, course_id FROM latest WHERE payment_status = 'COMPLETED' AND user_id IS NOT NULL
+      AND course_id IN (SELECT course_id FROM course_catalog)),
+n AS (SELECT course_id, count(*) AS n FROM p GROUP BY 1),
+pairs AS (SELECT a.course_id AS a, b.course_id AS b, count(*) AS both_n
+          FROM p a JOIN p b ON a.user_id = b.user_id AND a.course_id <> b.course_id GROUP BY 1, 2),
+overlap AS (SELECT a, b, (2000000 * both_n + x.n + y.n - both_n) // (2 * (x.n + y.n - both_n)) AS v
+            FROM pairs JOIN n x ON x.course_id = a JOIN n y ON y.course_id = b),
+scores AS (SELECT p.user_id, b AS course_id, sum(v) AS s FROM p JOIN overlap ON a = p.course_id
+           WHERE NOT EXISTS (SELECT 1 FROM p o WHERE o.user_id = p.user_id AND o.course_id = b) GROUP BY 1, 2 HAVING sum(v) > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, course_id) AS r FROM scores)
+SELECT user_id, CAST(r AS INTEGER) AS recommendation_rank, course_id,
+       CAST(CAST(s AS DECIMAL(38,6)) * 0.000001 AS DECIMAL(38,6)) AS score
+FROM ranked WHERE r <= 3
+"""

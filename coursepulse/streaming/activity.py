@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import hour_of_day, hour_start
-from coursepulse.operators.activity import with_activity_parts
+from coursepulse.operators.activity import abandoned_carts, cart_actions, with_activity_parts
 from coursepulse.operators.traffic import APPROX_RSD
 from coursepulse.sources.paths import work_dir
 from coursepulse.streaming.sales import append_stream, complete_to_table, with_trigger
@@ -100,6 +100,37 @@ def stream_hourly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_timeline(spark, root)
 
 
+CART_ACTIONS = "user_id string, at timestamp_ntz, bought boolean, batch_id long"
+CLOCK = "latest timestamp_ntz, batch_id long"
+
+
+def land_cart_actions(logs: DataFrame, root: str, checkpoint: str, every: str | None = None):
+    """Start landing cart additions and purchases, and the latest time seen; returns the running query.
+
+    Each micro-batch writes folders of its own, which a retry after a stop replaces. Whether a cart is
+    abandoned depends on actions that may still come late, so it is decided when the carts are read.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        cart_actions(batch).write.mode("overwrite").parquet(f"{root}/actions/batch_id={batch_id}")
+        batch.agg(F.max("event_time").alias("latest")).write.mode("overwrite").parquet(f"{root}/clock/batch_id={batch_id}")
+
+    return with_trigger(logs.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every).start()
+
+
+def read_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """The carts that are abandoned by everything landed so far."""
+    latest = spark.read.schema(CLOCK).parquet(f"{root}/clock").agg(F.max("latest")).scalar()
+    actions = spark.read.schema(CART_ACTIONS).parquet(f"{root}/actions").drop("batch_id")
+    return abandoned_carts(actions, latest)
+
+
+def stream_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who filled a cart and bought nothing within a day, from the activity stream."""
+    root = work_dir(spark, "carts_stream")
+    land_cart_actions(stream_table(spark, tables_dir, "activity_logs"), root, f"{root}/checkpoint").awaitTermination()
+    return read_abandoned_carts(spark, root)
+
+
 # Each query's result stated in DuckDB SQL over views named like the raw tables.
 
 STREAM_PEAK_HOURS_SQL = """
@@ -119,3 +150,17 @@ SELECT id, user_id, event_type, event_time, CAST(event_time AS DATE) AS activity
        CAST(hour(event_time) AS INTEGER) AS activity_hour
 FROM activity_logs
 """
+
+STREAM_ABANDONED_CARTS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, event_time AS t, lower(trim(event_type)) AS step FROM activity_logs
+           WHERE user_id IS NOT NULL AND lower(trim(event_type)) IN ('add_to_cart', 'purchase')),
+adds AS (SELECT user_id, t, lag(t) OVER (PARTITION BY user_id ORDER BY t) AS previous FROM a WHERE step = 'add_to_cart'),
+starts AS (SELECT *, CASE WHEN t <= previous + INTERVAL 24 HOUR AND NOT EXISTS (
+               SELECT 1 FROM a b WHERE b.user_id = adds.user_id AND step = 'purchase' AND b.t >= previous AND b.t < adds.t)
+               THEN 0 ELSE 1 END AS s FROM adds),
+carts AS (SELECT user_id, min(t) AS first_add_time, max(t) AS last_add_time, count(*) AS adds
+          FROM (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t) AS cart FROM starts) n GROUP BY user_id, cart)
+SELECT * FROM carts c WHERE last_add_time + INTERVAL 24 HOUR < (SELECT max(event_time) FROM activity_logs)
+  AND NOT EXISTS (SELECT 1 FROM a b WHERE b.user_id = c.user_id AND step = 'purchase'
+                  AND b.t BETWEEN last_add_time AND last_add_time + INTERVAL 24 HOUR)
+"""

@@ -5,7 +5,8 @@ import decimal
 import duckdb
 import pytest
 
-from coursepulse.plans import audience, jobs, nightly, refresh, unified_sales, sales_reports as s, traffic_reports as t
+from coursepulse.plans import (audience, jobs, nightly, order_history, refresh, unified_sales, sales_reports as s,
+                               traffic_reports as t)
 from coursepulse.streaming import activity as live_activity
 from coursepulse.streaming import sales as live_sales
 
@@ -35,6 +36,9 @@ PAIRS = {
     "late_arrivals": (s.late_arrivals, s.LATE_ARRIVALS_SQL),
     "orphan_course_ids": (s.orphan_course_ids, s.ORPHAN_COURSE_IDS_SQL),
     "latest_order_state": (s.latest_order_state, s.LATEST_ORDER_STATE_SQL),
+    "order_history": (order_history.order_history, order_history.ORDER_HISTORY_SQL),
+    "revenue_restatement": (order_history.revenue_restatement, order_history.REVENUE_RESTATEMENT_SQL),
+    "course_recommendations": (s.course_recommendations, s.COURSE_RECOMMENDATIONS_SQL),
     "stage_connections": (t.stage_connections_report, t.STAGE_CONNECTIONS_SQL),
     "peak_time_report": (t.peak_time_report, t.PEAK_TIME_REPORT_SQL),
     "hourly_by_device": (t.hourly_by_device, t.HOURLY_BY_DEVICE_SQL),
@@ -70,6 +74,7 @@ PAIRS = {
     "stream_batch_reconciliation": (live_sales.stream_batch_reconciliation,
                                     live_sales.STREAM_BATCH_RECONCILIATION_SQL),
     "stream_hourly_timeline": (live_activity.stream_hourly_timeline, live_activity.STREAM_HOURLY_TIMELINE_SQL),
+    "stream_abandoned_carts": (live_activity.stream_abandoned_carts, live_activity.STREAM_ABANDONED_CARTS_SQL),
 }
 
 
