@@ -10,8 +10,6 @@ neighbour copies or quotes them; several articles on a page may be teasers and a
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,9 +38,11 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "sub sup time tt u var wbr img".split())
 _ROLE = ("(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|"
          "notice|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus)")
-#: Names in class, id and role made up only of words for advertising, navigation, notices or readers' comments.
-#: Others, such as "has-sidebar", may belong to a wrapper of the article.
-ROLES = re.compile(rf"(?<!\S){_ROLE}(?:[_-]+{_ROLE})*(?!\S)", re.IGNORECASE)
+_PART = ("(?:area|articles|bar|block|box|buttons?|container|form|inner|items?|left|links?|list|outer|panel|posts|reader|right|"
+         "section|sign-?up|site|slot|stories|thread|top|bottom|unit|user|widget|wrap|wrapper)")
+#: Names in class, id and role that say advertising, navigation, notices or readers' comments, with or without words
+#: for a part of the page. Others, such as "has-sidebar", may belong to a wrapper of the article.
+ROLES = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*{_ROLE}(?:[_-]+(?:{_ROLE}|{_PART}))*(?!\S)", re.IGNORECASE)
 
 
 class _Lines(HTMLParser):
@@ -91,13 +91,15 @@ class _Lines(HTMLParser):
             return
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         # A header inside the article holds its headline.
-        hides = (tag in LEFT_OUT and not (tag == "header" and self.content)) or (
-            tag not in CONTENT and tag not in ("html", "body") and bool(ROLES.search(named)))
+        role = tag not in ("html", "body", "main") and ROLES.search(named)
+        # Articles inside another can be comments or adverts; outside, names such as "social" may be their subject.
+        aside = bool(role) and (tag != "article" or self.article > 0 or "comment" in role[0].lower())
+        hides = aside or (tag in LEFT_OUT and not (tag == "header" and self.content))
         self.open.append((tag, hides))
         self.hidden += hides
         self.content += tag in CONTENT
         if tag == "article":
-            self.articles += not self.article
+            self.articles += not self.article and not self.hidden
             self.article += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -128,24 +130,37 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     """Positions in ``lines`` of a longest common subsequence with ``others``.
 
-    The n-th copy of a repeated line is only matched with the n-th copy on the other page.
+    A row of the usual table of lengths is kept as one integer: bit j is 0 where line j of ``others`` makes the
+    subsequence longer. A row then takes a few operations on whole integers.
     """
-
-    def numbered(all_lines: list[str]) -> list[tuple[str, int]]:
-        seen: Counter[str] = Counter()
-        return [(line, seen.update((line,)) or seen[line]) for line in all_lines]
-
-    place = {line: i for i, line in enumerate(numbered(others))}
-    tails, tail_at, previous = [], [], {}
-    for i, line in enumerate(numbered(lines)):
-        if (j := place.get(line)) is not None:
-            k = bisect_left(tails, j)
-            previous[i] = tail_at[k - 1] if k else None
-            tails[k:k + 1], tail_at[k:k + 1] = [j], [i]
-    found, i = set(), tail_at[-1] if tail_at else None
-    while i is not None:
-        found.add(i)
-        i = previous[i]
+    same = 0
+    while same < min(len(lines), len(others)) and lines[same] == others[same]:
+        same += 1
+    if same:
+        return {*range(same), *(same + i for i in shared_lines(lines[same:], others[same:]))}
+    known, common = set(lines), set(others)
+    places: dict[str, int] = {}
+    width = 0
+    for line in others:
+        if line in known:
+            places[line] = places.get(line, 0) | 1 << width
+            width += 1
+    kept = [i for i, line in enumerate(lines) if line in common]
+    row = full = (1 << width) - 1
+    rows = [row]
+    for i in kept:
+        matches = row & places[lines[i]]
+        row = ((row + matches) | (row - matches)) & full
+        rows.append(row)
+    found, i, j = set(), len(kept), width - 1
+    while i and j >= 0:
+        if rows[i] >> j & 1:
+            j -= 1
+        else:
+            i -= 1
+            if rows[i] >> j & 1:
+                found.add(kept[i])
+                j -= 1
     return found
 
 

@@ -6,8 +6,11 @@ import io
 import math
 import os
 import random
+from itertools import combinations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from coursepulse.llm import exact_search, main_text, subword_sampling, web_archives
 
@@ -123,7 +126,10 @@ def test_copies_are_compared_with_the_nearest_page_that_differs(spark):
 @pytest.mark.parametrize("html", [
     "<head><title>T</title><body><p>Story", "<title>T</title><p>Story", "<head><meta charset=utf-8>Story",
     "<p class='ad'>Buy<p>Story", "<p class='ad'>Buy <b>now<div>Story</div>", "<ul><li class=ad>Buy<li>Story</ul>",
-    "<div class='content has-sidebar'>Story</div><div class='cookie-banner'>Accept</div>"])
+    "<div class='content has-sidebar'>Story</div><div class='cookie-banner'>Accept</div>",
+    "<article><p>Story</p><div class='comment-list'>Nice</div><div id=comments-section>Me too</div></article>",
+    "<article>Story<div class=ad-slot>Buy</div><div class='newsletter-signup'>Mail</div><article class=comment>No</article></article>",
+    "<article class=social>Story</article><article class='user-comment'>Yes</article>"])
 def test_hidden_elements_end_where_html_ends_them(html):
     assert [line for line, _ in main_text.page_lines(html)] == ["Story"]
 
@@ -132,3 +138,11 @@ def test_shared_lines_are_deleted():
     lines = lambda *middle: ["Home", "Shop", *middle, "Home", "Contact"]
     assert main_text.shared_lines(lines("a", "b"), lines("c")) == {0, 1, 4, 5}
     assert main_text.shared_lines(["x", "y"], ["y", "x"]) in ({0}, {1})
+
+
+@given(st.lists(st.sampled_from("abcd"), max_size=9), st.lists(st.sampled_from("bcde"), max_size=9))
+def test_shared_lines_are_a_longest_common_subsequence(lines, others):
+    found = [lines[i] for i in sorted(main_text.shared_lines(lines, others))]
+    in_order = lambda part, whole: all(line in whole for whole in [iter(whole)] for line in part)
+    longest = max(n for n in range(len(lines) + 1) for part in combinations(lines, n) if in_order(part, others))
+    assert in_order(found, others) and len(found) == longest
