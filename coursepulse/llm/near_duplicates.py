@@ -32,6 +32,8 @@ HASHES = 2
 SIMILARITY = 75
 #: Shingles in a block of documents; a task compares two blocks.
 BLOCK_SHINGLES = 1 << 18
+#: Slots of the table that tells most documents nobody asks for; 64 share a row, so it stays below about 15 MB.
+SLOTS = 1 << 24
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 2 * HALF_KEYS * HASHES, dtype=np.uint64) | np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, half_keys array<long>"
@@ -59,6 +61,20 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
 
 
+def _asked_for(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``; most others are left out before any text is sent.
+
+    The table of taken slots has a fixed size, so it can go to every task. Documents that share a
+    slot with a wanted one pass it and are left out by the join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(doc_id), {SLOTS}) % 64 AS INT))")
+    taken = wanted.groupBy(F.floor(slot / 64).alias("slots")).agg(F.bit_or(bit).alias("taken"))
+    likely = (docs.withColumn("slots", F.floor(slot / 64)).join(F.broadcast(taken), "slots")
+              .where(F.col("taken").bitwiseAND(bit) != 0).select(docs.columns))
+    return likely.join(wanted, "doc_id", "left_semi")
+
+
 def _buckets(classes: DataFrame) -> DataFrame:
     """(half, key, doc, common) for every table key whose two half keys both occur in other documents too.
 
@@ -157,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = stored(_buckets(classes))
     candidates = stored(_candidates(buckets).join(size_of("a"), "a").join(size_of("b"), "b")
                         .where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")).select("a", "b"))
-    sets_of = lambda wanted: (known.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets_of = lambda wanted: (_asked_for(known, wanted).dropDuplicates(["doc_id"])
                               .mapInPandas(_sets, "doc_id long, shingles array<long>"))
     sets = stored(sets_of(candidates.select(F.explode(F.array("a", "b")).alias("doc_id"))))
     groups = stored(connected_components(_linked(candidates, sets)))
