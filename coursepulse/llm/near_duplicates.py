@@ -72,7 +72,8 @@ def _asked_for(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     taken = wanted.groupBy(F.floor(slot / 64).alias("slots")).agg(F.bit_or(bit).alias("taken"))
     likely = (docs.withColumn("slots", F.floor(slot / 64)).join(F.broadcast(taken), "slots")
               .where(F.col("taken").bitwiseAND(bit) != 0).select(docs.columns))
-    return likely.join(wanted, "doc_id", "left_semi")
+    # Spark would move a semi join below the one above, and so send every text after all.
+    return likely.join(wanted.distinct(), "doc_id")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
