@@ -1,9 +1,9 @@
 """Toxicity scores from a weighted grammar of word patterns.
 
-Small transducers follow whether a clause has named a target, negated or reported somebody's speech.
-They are composed into one machine whose states are the contexts of an insult or threat. Insults and
-threats are looked up word by word and don't change its state; a context's weight scales how strongly the
-clause counts. Insults (whole words and word beginnings) and all weights are learned from
+Five small transducers follow whether a clause has insulted, threatened, named a target, negated or
+reported somebody's speech. They are composed into one machine, and the state in which a clause ends tells
+what it means: an insult counts in any clause, a threat only with a target. The meaning's weight scales the
+clause's chance to be toxic. Insults (whole words and word beginnings) and all weights are learned from
 labelled documents. A document's score is the chance that at least one clause is toxic.
 """
 
@@ -24,8 +24,6 @@ from coursepulse.llm.tables import read_table, stored
 
 #: The grammar is fitted on at most this many labelled documents, chosen by the hash of their id.
 MAX_TRAINING_DOCS = 20_000
-#: At most this many learned insults, the most significant ones.
-MAX_INSULTS = 5_000
 #: Shortest and longest learned word beginning.
 PREFIX_LENGTHS = (3, 10)
 #: An insult's documents must be toxic in at least this share.
@@ -46,7 +44,8 @@ REPORTS = frozenset("said says called reported wrote quoted sagte sagt nannte sc
 THREATS = frozenset("kill hurt destroy murder beat töten umbringen verletzen vernichten tuer frapper détruire matar "
                     "golpear destruir".split())
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+#: Classes of words. The transducer of each class but the last adds its bit to a composed state.
+INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
 #: Share of toxic clauses assumed in each context before any label is seen, and the assumption's weight in documents.
 PRIOR = {"plain": 1.0, "targeted": 1.0, "negated": 0.6, "reported": 0.6}
 PRIOR_DOCS = 5
@@ -58,26 +57,30 @@ def _switch(on: int) -> dict[tuple[int, int], int]:
     return {(state, word): int(state or word == on) for state in (0, 1) for word in range(6)}
 
 
-def _compose() -> dict[tuple[int, int], int]:
-    """The product of the target, negation and reported-speech transducers; a state has one bit for each."""
-    parts = [_switch(TARGET), _switch(NEGATION), _switch(REPORT)]
+def _compose(parts: list[dict[tuple[int, int], int]]) -> dict[tuple[int, int], int]:
+    """The product of two-state transducers; a state has one bit for each."""
     return {(state, word): sum(part[state >> bit & 1, word] << bit for bit, part in enumerate(parts))
-            for state in range(8) for word in range(6)}
+            for state in range(1 << len(parts)) for word in range(6)}
 
 
-ARCS = _compose()
+def _meaning(state: int) -> tuple[str, str] | None:
+    """(what, context) of a clause that ends in ``state``, or None if it neither insults nor threatens anybody."""
+    on = {word for word in range(OTHER) if state >> word & 1}
+    context = ("reported" if REPORT in on else "negated" if NEGATION in on else "targeted" if TARGET in on else "plain")
+    return ("insult", context) if INSULT in on else ("threat", context) if {THREAT, TARGET} <= on else None
 
 
-def _context(state: int) -> str:
-    return "reported" if state & 4 else "negated" if state & 2 else "targeted" if state & 1 else "plain"
+ARCS = _compose([_switch(word) for word in range(OTHER)])
+MEANINGS = [_meaning(state) for state in range(1 << OTHER)]
 
 
 @dataclass
 class Grammar:
-    """Learned weights: insult -> chance that its documents are toxic, context -> factor."""
+    """Learned weights: insult -> chance that its documents are toxic, meaning of a clause -> factor."""
 
     insults: dict[str, float]
-    contexts: dict[str, float] = field(default_factory=lambda: dict(PRIOR))
+    factors: dict[tuple[str, str], float] = field(
+        default_factory=lambda: {meaning: PRIOR[meaning[1]] for meaning in filter(None, MEANINGS)})
     background: float = 0.01
 
     def insult_chance(self, word: str) -> float:
@@ -85,25 +88,24 @@ class Grammar:
         keys = [word[:n] for n in range(PREFIX_LENGTHS[0], min(len(word), PREFIX_LENGTHS[1]) + 1)]
         return max((self.insults.get(key, 0.0) for key in [*keys, word + "$"]), default=0.0)
 
-    def clauses(self, text: str) -> Iterator[tuple[str, float]]:
-        """(context, chance) of every clause of the lower-cased text that insults or threatens."""
+    def clauses(self, text: str) -> Iterator[tuple[tuple[str, str], float]]:
+        """(meaning, chance) of every clause of the lower-cased text that insults or threatens."""
         for clause in CLAUSE_END.split(text):
-            state, chance, threat = 0, 0.0, False
+            state, strongest = 0, 0.0
             for word in WORD.findall(clause):
                 insult = self.insult_chance(word)
-                chance, threat = max(chance, insult), threat or word in THREATS
+                strongest = max(strongest, insult)
                 kind = (INSULT if insult else THREAT if word in THREATS else TARGET if word in TARGETS
                         else NEGATION if word in NEGATIONS else REPORT if word in REPORTS else OTHER)
                 state = ARCS[state, kind]
-            if threat and state & 1:
-                chance = max(chance, THREAT_CHANCE)
-            if chance:
-                yield _context(state), chance
+            meaning = MEANINGS[state]
+            if meaning:
+                yield meaning, strongest or THREAT_CHANCE
 
     def score(self, text: str) -> float:
         clean = 1.0 - self.background
-        for context, chance in self.clauses(text):
-            clean *= 1.0 - min(self.contexts[context], 1.0) * chance
+        for meaning, chance in self.clauses(text):
+            clean *= 1.0 - min(self.factors[meaning], 1.0) * chance
         return 1.0 - clean
 
 
@@ -126,8 +128,11 @@ def _keys(text: str) -> set[str]:
     return {word[:n] for word in words for n in range(low, min(len(word), high) + 1)} | {w + "$" for w in words}
 
 
-def learn_insults(labelled: DataFrame, max_insults: int = MAX_INSULTS) -> dict[str, float]:
-    """Words and word beginnings that mark toxic documents of ``labelled`` (``text``, ``toxic``)."""
+def learn_insults(labelled: DataFrame) -> dict[str, float]:
+    """Words and word beginnings that mark toxic documents of ``labelled`` (``text``, ``toxic``).
+
+    All that pass the evidence test are kept; their number is bounded by the size of ``labelled``.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
@@ -152,26 +157,29 @@ def learn_insults(labelled: DataFrame, max_insults: int = MAX_INSULTS) -> dict[s
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * F.lit(1 - base)))).otherwise(0.0))
     counts = stored(counts.withColumn("evidence", evidence).where(F.col("toxic") >= PURITY * n))
     threshold = math.log(max(counts.count(), 1)) + MARGIN
-    top = counts.where(F.col("evidence") > threshold).orderBy(F.desc("evidence"), "key").limit(max_insults).collect()
-    return {row["key"]: (row["toxic"] + 0.5) / (row["toxic"] + row["clean"] + 1) for row in top}
+    found = counts.where(F.col("evidence") > threshold).collect()
+    return {row["key"]: (row["toxic"] + 0.5) / (row["toxic"] + row["clean"] + 1) for row in found}
 
 
 def fit_grammar(labelled: DataFrame) -> Grammar:
-    """Learn insults, context weights and the background rate from ``labelled`` (``text``, ``toxic``)."""
+    """Learn insults, the weight of each meaning and the background rate from ``labelled`` (``text``, ``toxic``).
+
+    A meaning's weight comes from the documents whose suspicious clauses all have it.
+    """
     grammar = Grammar(learn_insults(labelled))
 
-    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def meanings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [sorted({c for c, _ in grammar.clauses(text)}) if text else []
+            found = [sorted({" ".join(meaning) for meaning, _ in grammar.clauses(text)}) if text else []
                      for text in _suspects(grammar, batch["text"])]
-            yield pd.DataFrame({"contexts": ["+".join(c) for c in found], "toxic": batch["toxic"].astype("int64")})
-
-    seen = {row["contexts"]: (row["toxic"], row["n"])
-            for row in labelled.mapInPandas(contexts, "contexts string, toxic long")
-            .groupBy("contexts").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
-    for context, prior in PRIOR.items():
-        toxic, n = seen.get(context, (0, 0))
-        grammar.contexts[context] = (toxic + PRIOR_DOCS * prior) / (n + PRIOR_DOCS)
+            yield pd.DataFrame({"meanings": ["+".join(m) for m in found], "toxic": batch["toxic"].astype("int64")})
+
+    seen = {row["meanings"]: (row["toxic"], row["n"])
+            for row in labelled.mapInPandas(meanings, "meanings string, toxic long")
+            .groupBy("meanings").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+    for meaning, prior in grammar.factors.items():
+        toxic, n = seen.get(" ".join(meaning), (0, 0))
+        grammar.factors[meaning] = (toxic + PRIOR_DOCS * prior) / (n + PRIOR_DOCS)
     toxic, n = seen.get("", (0, 0))
     grammar.background = min(0.45, (toxic + 0.01) / (n + 1))
     return grammar

@@ -190,6 +190,43 @@ def test_toxicity_learns_insults_and_contexts(spark):
     assert scores[0] == scores[1] < 0.5 < scores[2]
 
 
+def test_clauses_end_in_the_state_of_their_meaning():
+    """Against a scorer that looks at whole sets of words; "zorg" and "blixa" are made-up insults."""
+    grammar = toxicity.Grammar({"zorg$": 0.9, "blix": 0.7}, background=0.02)
+    for place, meaning in enumerate(grammar.factors):
+        grammar.factors[meaning] = 0.3 + 0.05 * place
+
+    def expected(text):
+        clean = 0.98
+        for words in (set(re.findall(r"\w+", clause)) for clause in re.split("[.!]", text)):
+            context = ("reported" if words & toxicity.REPORTS else "negated" if words & toxicity.NEGATIONS
+                       else "targeted" if words & toxicity.TARGETS else "plain")
+            if words & {"zorg", "blixa"}:
+                clean *= 1 - grammar.factors["insult", context] * (0.9 if "zorg" in words else 0.7)
+            elif words & toxicity.THREATS and words & toxicity.TARGETS:
+                clean *= 1 - grammar.factors["threat", context] * toxicity.THREAT_CHANCE
+        return 1 - clean
+
+    rng = random.Random(11)
+    for _ in range(500):
+        text = " ".join(rng.choices("zorg blixa kill you not said . ! the day is zorgs".split(), k=rng.randint(0, 12)))
+        assert grammar.score(text) == pytest.approx(expected(text)), text
+    found = [[meaning for meaning, _ in grammar.clauses(text)] for text in
+             ("you are a zorg", "a zorg", "he said zorg", "not a zorg", "we kill you", "we kill time")]
+    assert found == [[("insult", "targeted")], [("insult", "plain")], [("insult", "reported")], [("insult", "negated")],
+                     [("threat", "targeted")], []]
+
+
+def test_toxicity_of_documents_whose_labels_were_not_learned(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    found = toxicity.document_toxicity(spark, tables).collect()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in found)
+    assert all(r.predicted == (r.score >= 0.5) for r in found)
+    tested = [r.predicted == labels[r.doc_id] for r in found if r.held_out and labels.get(r.doc_id) is not None]
+    assert len(tested) > 50 and sum(tested) > 0.9 * len(tested)
+
+
 def test_no_rows(no_docs):
     assert quality_rules.quality_ledger(no_docs).count() == 0
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
