@@ -130,10 +130,12 @@ def sales_engagement(mart: DataFrame, visits: DataFrame, catalog: DataFrame) ->
 def course_views_rank(mart: DataFrame, visits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog course with its all-time views, distinct viewers and sales, ranked by views.
 
-    Views and distinct viewers are aggregated per page path first; the catalog
-    (a dimension) then picks its pages, and sales come from the mart per course.
+    Visits of other pages are left out before viewers are counted; views and distinct
+    viewers are then aggregated per page path, and sales come from the mart per course.
     """
-    views = page_views(visits, by_day=False)
+    course_pages = catalog.select("detail_page")
+    views = page_views(visits.join(course_pages, page_path(F.col("viewed_page")) == F.col("detail_page"), "left_semi"),
+                       by_day=False)
     totals = course_summary(mart).select("course_id", "total_sales_count", "total_revenue")
     out = (catalog.select("course_id", "title", "detail_page")
            .join(views, catalog.detail_page == views.page, "left")
