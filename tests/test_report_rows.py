@@ -11,6 +11,7 @@ from coursepulse.operators import sales
 from coursepulse.plans import jobs, sales_reports, traffic_reports
 from coursepulse.schemas import ACTIVITY_LOGS, COURSE_CATALOG, COURSE_SALES, MTD_MART, SALE_EVENTS, USER_CONNECTIONS
 from coursepulse.sources.tables import read_csv, read_table
+from coursepulse.streaming import activity as activity_stream
 from coursepulse.streaming import sales as sale_stream
 
 # Loads at both ends of a day, a null price, a null course and a course that the catalog doesn't know.
@@ -155,3 +156,14 @@ def test_monitor_labels_every_readable_event(spark, tables):
 def test_replayed_events_count_once_by_their_first_publication(spark, tables):
     kept = {r.order_id: r.price for r in sale_stream.stream_dedup_sales(spark, tables).collect()}
     assert kept == {"e1": Decimal(12), "e2": Decimal(5)}
+
+
+def test_live_totals_take_every_completed_event(spark, tables):
+    assert [tuple(r) for r in sale_stream.stream_daily_course_sales(spark, tables).collect()] == [(FEB_1, "A", 2, Decimal(22))]
+
+
+def test_landed_activity_has_its_date_and_hour(spark, tables):
+    landed = activity_stream.stream_activity_append(spark, tables).orderBy("id").collect()
+    assert [(r.id, r.user_id, r.activity_date, r.activity_hour) for r in landed] == [
+        (1, "u1", FEB_1, 8), (2, "u1", FEB_1, 8), (3, "u2", FEB_1, 9), (4, "u1", FEB_1, 9), (5, None, FEB_1, 9),
+        (6, "u1", FEB_2, 8)]
