@@ -18,6 +18,8 @@ from coursepulse.functions.columns import hour_start, wall_clock_micros
 #: Stands for every visitor who is not logged in.
 GUEST = "GUEST"
 PAUSE = dt.timedelta(minutes=30)
+#: Rows of timelines that one task puts in order, on average.
+ROWS_PER_TASK = 500_000
 
 
 def known_visitors(visits: DataFrame) -> DataFrame:
@@ -25,6 +27,16 @@ def known_visitors(visits: DataFrame) -> DataFrame:
     return visits.filter(F.col("user_id") != GUEST)
 
 
+def dealt_timelines(timelines: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``timelines`` of about ``n_rows`` rows, dealt by ``keys`` over as many tasks as their rows ask for.
+
+    Ordered rows take many times the memory of the compressed data by which adaptive execution
+    merges partitions. It leaves a given number of partitions as it is.
+    """
+    usual = int(timelines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return timelines.repartition(max(usual, n_rows // ROWS_PER_TASK + 1), *keys)
+
+
 def visit_sessions(visits: DataFrame, gap: dt.timedelta = PAUSE) -> DataFrame:
     """One row per known user and session: start, end, number of visits and duration in whole seconds.
 
@@ -39,7 +51,7 @@ def visit_sessions(visits: DataFrame, gap: dt.timedelta = PAUSE) -> DataFrame:
         F.min("visit_time").alias("first"), F.max("visit_time").alias("last"), F.count(F.lit(1)).alias("visits"))
     in_time = Window.partitionBy("user_id").orderBy("slice")
     pause = wall_clock_micros(F.col("first")) - wall_clock_micros(F.lag("last").over(in_time))
-    numbered = (slices.withColumn("starts", F.when(pause <= micros, 0).otherwise(1))
+    numbered = (dealt_timelines(slices, visits.count(), "user_id").withColumn("starts", F.when(pause <= micros, 0).otherwise(1))
                 .withColumn("session", F.sum("starts").over(in_time)))
     sessions = numbered.groupBy("user_id", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"),

@@ -60,6 +60,14 @@ def test_a_very_active_user_reaches_the_window_as_few_rows(spark):
     assert plan.index("Window") < plan.rindex("partial_min")
 
 
+def test_timelines_are_dealt_by_their_number_of_rows(spark, monkeypatch):
+    """However few partitions the session uses, a task orders a limited number of rows."""
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 100)
+    visits = spark.range(3000).selectExpr("CAST(id AS STRING) AS connection_id", "CONCAT('u', id) AS user_id",
+                                          "TIMESTAMP_NTZ'2026-01-01 00:00:00' AS visit_time", "'/courses/1' AS viewed_page")
+    assert sessions.visit_sessions(visits).rdd.getNumPartitions() == 31
+
+
 def test_users_online_count_once_and_leave_when_idle(spark):
     got = {r.hour_start: (r.peak_users, r.peak_time) for r in
            sessions.peak_users_online(frame(spark, USER_CONNECTIONS, VISITS)).collect()}
