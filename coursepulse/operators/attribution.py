@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import page_path
-from coursepulse.operators.sessions import known_visitors
+from coursepulse.operators.sessions import dealt_timelines, known_visitors
 
 
 def views_before_purchase(orders: DataFrame, visits: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def views_before_purchase(orders: DataFrame, visits: DataFrame, catalog: DataFra
     so_far = (Window.partitionBy("user_id", "page", "alone").orderBy("at", F.col("order_id").isNotNull())
               .rowsBetween(Window.unboundedPreceding, 0))
     view_time = F.when(F.col("views").isNotNull(), F.col("at"))
-    return (timeline.withColumn("views_before", F.coalesce(F.sum("views").over(so_far), F.lit(0)).cast("bigint"))
+    dealt = dealt_timelines(timeline, visits.count(), "user_id", "page", "alone")
+    return (dealt.withColumn("views_before", F.coalesce(F.sum("views").over(so_far), F.lit(0)).cast("bigint"))
             .withColumn("first_view_time", F.min(view_time).over(so_far))
             .withColumn("last_view_time", F.max(view_time).over(so_far))
             .where("order_id IS NOT NULL")

@@ -100,3 +100,11 @@ o9,u2,B,1,COMPLETED,2026-02-01,2026-02-01 09:00:00,2026-02-02 03:00:00
     first = at("01-31 23:50:00")
     assert got == {"o1": (3, first, at("02-01 00:10:00")), "o2": (4, first, at("02-01 01:10:01"))} | dict.fromkeys(
         ("o3", "o4", "o5", "o6", "o7", "o8", "o9"), (0, None, None))
+
+
+def test_views_before_purchase_are_counted_in_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 1)
+    orders = frame(spark, COURSE_SALES, "o1,u1,A,1,COMPLETED,2026-02-01,2026-02-01 00:10:00,2026-02-02 03:00:00")
+    found = attribution.views_before_purchase(
+        orders, frame(spark, USER_CONNECTIONS, VISITS), frame(spark, COURSE_CATALOG, "A,,,,/courses/1,"))
+    assert found.rdd.getNumPartitions() == 10 and found.first().views_before == 3
