@@ -1,9 +1,9 @@
 """Collocations: phrases whose words occur together far more often than apart, ranked per language.
 
-Nearly all word sequences of a corpus are rare. So a first pass counts words and phrases in a table of fixed
-size, by hash: a slot's count is never below that of a phrase in it, so slots below the limit rule phrases out,
-and no frequent phrase is lost. The second pass counts what is left exactly. Where a corpus fills the table,
-less is ruled out, and the result stays the same.
+Nearly all word sequences of a corpus are rare. So a first pass counts words and phrases by hash, in slots that are
+dealt over the cluster: a slot's count is never below that of a phrase in it, so slots below the limit rule phrases
+out, and no frequent phrase is lost. Tasks send only the slots that they met, so there can be billions, and only the
+frequent ones take room in the table that every task gets. The second pass counts what is left exactly.
 
 The frequent phrases are dealt by their first words. Each part is built into a weighted automaton of its
 sorted phrases, in which the parts of the candidates are looked up.
@@ -27,9 +27,13 @@ from coursepulse.llm.tables import read_table, stored
 from coursepulse.llm.text_hashes import mix, running_hash, substring_hashes
 
 MAX_WORDS = 4
-#: Slots of the table that rules out rare phrases, and rows that a task's table is sent in.
-SLOTS = 1 << 26
+#: Slots by which phrases are counted to rule out the rare ones, and slices that they are dealt in.
+SLOTS = 1 << 32
 SLICES = 1024
+#: Bits of the table of frequent slots; neighbouring slots share a bit.
+TABLE_BITS = 1 << 28
+#: Words and phrases that a task counts by slot before it passes them on.
+COUNTED_SLOTS = 8_000_000
 #: Text that is analysed at once, cut between pieces.
 CHUNK_BYTES = 1 << 20
 #: Different phrases that a task counts before it passes them on.
@@ -78,7 +82,7 @@ def _phrase_slots(lang: str, data: bytes) -> tuple[np.ndarray, np.ndarray, list[
     shift = np.uint64(64 - (SLOTS.bit_length() - 1))
     first, hashes, phrases = np.arange(len(words)), mix(words), []
     for length in range(1, MAX_WORDS + 1):
-        phrases.append((first, hashes >> shift))
+        phrases.append((first, (hashes >> shift).astype(np.uint32)))
         goes_on = first + length < len(words)
         goes_on[goes_on] = piece[first[goes_on] + length] == piece[first[goes_on]]
         first = first[goes_on]
@@ -87,37 +91,68 @@ def _phrase_slots(lang: str, data: bytes) -> tuple[np.ndarray, np.ndarray, list[
 
 
 def _slot_counts(at_least: int):
-    """Counts by slot, none above ``at_least`` as more doesn't matter, cut into ``SLICES`` rows."""
+    """Counts of the slots that occur, by slice, none above ``at_least`` as more doesn't matter.
+
+    A slot is sent as its last two bytes; ``blocks`` has the number of slots that share the others.
+    """
+    width = SLOTS // SLICES
+
+    def rows(waiting: list[np.ndarray]) -> pd.DataFrame:
+        slots, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        counts = np.minimum(counts, at_least).astype(np.uint8)
+        edges = np.searchsorted(slots, np.arange(1, SLICES, dtype=np.uint32) * np.uint32(width))
+        parts = zip(np.split(slots % np.uint32(width), edges), np.split(counts, edges))
+        return pd.DataFrame([(number, np.bincount(part >> 16).astype(np.uint32).tobytes(), part.astype(np.uint16).tobytes(),
+                              own.tobytes()) for number, (part, own) in enumerate(parts) if len(part)],
+                            columns=["slice", "blocks", "slots", "counts"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(SLOTS, dtype=np.uint8)
+        waiting, size = [], 0
         for lang, data in _chunks(batches):
-            slots, more = np.unique(np.concatenate([s for _, s in _phrase_slots(lang, data)[2]]), return_counts=True)
-            counts[slots] = np.minimum(counts[slots] + more, at_least)
-        for number, part in enumerate(counts.reshape(SLICES, -1)):
-            yield pd.DataFrame({"slice": [number], "counts": [part.tobytes()]})
+            for _, slots in _phrase_slots(lang, data)[2]:
+                waiting.append(slots)
+                size += len(slots)
+            if size >= COUNTED_SLOTS:
+                yield rows(waiting)
+                waiting, size = [], 0
+        if size:
+            yield rows(waiting)
     return count
 
 
+def _slots_per_bit() -> int:
+    return max(1, SLOTS // TABLE_BITS)
+
+
 def _frequent_slots(at_least: int):
-    """One bit per slot of each slice: whether its counts add up to ``at_least``. Slices come together, in order."""
+    """The part of the table for each slice: whether counts add up to ``at_least``. Slices come together, in order."""
+    def bits(number: int, total: np.ndarray) -> pd.DataFrame:
+        frequent = (total >= at_least).reshape(-1, _slots_per_bit()).any(axis=1)
+        return pd.DataFrame({"slice": [number], "bits": [np.packbits(frequent).tobytes()]})
+
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, total = None, None
         for batch in batches:
-            for number, counts in zip(batch["slice"], batch["counts"]):
+            for number, blocks, ends, counts in zip(batch["slice"], batch["blocks"], batch["slots"], batch["counts"]):
                 if number != current:
                     if current is not None:
-                        yield pd.DataFrame({"slice": [current], "bits": [np.packbits(total >= at_least).tobytes()]})
-                    current, total = number, np.zeros(SLOTS // SLICES, dtype=np.int64)
-                total += np.frombuffer(counts, dtype=np.uint8)
+                        yield bits(current, total)
+                    current, total = number, np.zeros(SLOTS // SLICES, dtype=np.uint16)
+                sizes = np.frombuffer(blocks, dtype=np.uint32)
+                slots = np.repeat(np.arange(len(sizes)) << 16, sizes) + np.frombuffer(ends, dtype=np.uint16)
+                total[slots] = np.minimum(total[slots] + np.frombuffer(counts, dtype=np.uint8), at_least)
         if current is not None:
-            yield pd.DataFrame({"slice": [current], "bits": [np.packbits(total >= at_least).tobytes()]})
+            yield bits(current, total)
     return add
 
 
-def _phrases(lang: str, data: bytes, frequent: np.ndarray) -> tuple[int, Iterable[bytes]]:
+def _phrases(lang: str, data: bytes, table: np.ndarray) -> tuple[int, Iterable[bytes]]:
     """How many words ``data`` has, and every occurrence of a word or phrase that may be frequent."""
     start, end, phrases = _phrase_slots(lang, data)
-    wanted = [(first[frequent[slots]], length) for length, (first, slots) in enumerate(phrases)]
+    wanted = []
+    for length, (first, slots) in enumerate(phrases):
+        bit = slots // np.uint32(_slots_per_bit())
+        wanted.append((first[(table[bit >> 3] << (bit & 7).astype(np.uint8)) & 128 > 0], length))
     return len(start), itertools.chain.from_iterable(
         map(data.__getitem__, map(slice, start[first].tolist(), end[first + length].tolist())) for first, length in wanted)
 
@@ -128,19 +163,20 @@ def phrase_counts(docs: DataFrame, at_least: int) -> DataFrame:
     Each task sends its counts as sorted shards, one per range; a range holds the phrases of some first words.
     """
     spark = docs.sparkSession
-    slots = (docs.mapInPandas(_slot_counts(at_least), "slice int, counts binary").repartition("slice")
+    slots = (docs.mapInPandas(_slot_counts(at_least), "slice int, blocks binary, slots binary, counts binary").repartition("slice")
              .sortWithinPartitions("slice").mapInPandas(_frequent_slots(at_least), "slice int, bits binary"))
-    # The table's size is fixed: one bit per slot, eight megabytes in all.
+    # The table's size is fixed: 32 megabytes in all.
     bits = {row["slice"]: row["bits"] for row in slots.collect()}
-    shared = spark.sparkContext.broadcast(b"".join(bits[i] for i in sorted(bits)))
+    nothing = bytes(SLOTS // _slots_per_bit() // SLICES // 8)
+    shared = spark.sparkContext.broadcast(b"".join(bits.get(i, nothing) for i in range(SLICES)))
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent = np.unpackbits(np.frombuffer(shared.value, dtype=np.uint8)).astype(bool)
+        table = np.frombuffer(shared.value, dtype=np.uint8)
         counts: dict[str, Counter[bytes]] = {}
         for lang, data in _chunks(batches):
             own = counts.setdefault(lang, Counter())
-            n_words, phrases = _phrases(lang, data, frequent)
+            n_words, phrases = _phrases(lang, data, table)
             own.update(phrases)
             own[b""] += n_words
             if sum(map(len, counts.values())) >= COUNTED_PHRASES:

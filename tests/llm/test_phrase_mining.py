@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from coursepulse.llm import phrase_mining
@@ -53,6 +54,14 @@ def test_equals_counting_all_phrases(spark, monkeypatch, rows, slots):
     assert got == expected(rows, 5, 40) and len(got) > 80
 
 
+def test_texts_send_only_the_slots_that_they_meet():
+    """So there can be far more slots than a task could hold, and large corpora do not fill them."""
+    docs = pd.DataFrame({"lang": ["en"] * 3, "text": ["new york city", "new york", ""]})
+    sent = pd.concat(phrase_mining._slot_counts(30)(iter([docs])))
+    assert sum(len(counts) for counts in sent["counts"]) == 6
+    assert sent[["blocks", "slots", "counts"]].map(len).to_numpy().sum() < 10_000 and phrase_mining.SLOTS >= 1 << 32
+
+
 def test_no_documents(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
