@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from coursepulse.sources.tables import read_table, write_csv
 log = logging.getLogger(__name__)
 
 LOAD_DAY = "load_date"
+CHUNK = "run_chunk"
 RUNS = T.StructType([T.StructField("run_date", T.DateType()),
                      T.StructField("finished_at", T.TimestampNTZType())])
 
@@ -70,6 +72,10 @@ class SalesStore:
     def exports(self) -> str:
         return f"{self.root}/exports"
 
+    @property
+    def extracts(self) -> str:
+        return f"{self.root}/extracts"
+
     @property
     def runs(self) -> str:
         return f"{self.root}/runs"
@@ -200,6 +206,16 @@ def refresh_day(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesSto
     return refresh_days(spark, raw_sales, sales_store, [run_date])
 
 
+def split_by_chunk(spark: SparkSession, raw_sales: DataFrame, path: str, chunks: list[list[dt.date]]) -> list[DataFrame]:
+    """For each of the consecutive ``chunks`` of run dates the raw rows it loads, stored under ``path`` in one pass."""
+    rows = extract_load_days(raw_sales, [d for chunk in chunks for d in chunk])
+    starts = [F.lit(chunk[0] - dt.timedelta(days=1)) for chunk in chunks]
+    number = F.size(F.filter(F.array(*starts), lambda start: start <= F.col(LOAD_DAY)))
+    rows.select(*raw_sales.columns, number.alias(CHUNK)).write.partitionBy(CHUNK).parquet(path)
+    stored = spark.read.schema(T.StructType([*raw_sales.schema.fields, T.StructField(CHUNK, T.IntegerType())])).parquet(path)
+    return [stored.filter(F.col(CHUNK) == i).select(*raw_sales.columns) for i in range(1, len(chunks) + 1)]
+
+
 def backfill(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore, first_run_date,
              last_run_date, chunk_days: int = 31) -> DataFrame:
     """Refresh every run date from ``first_run_date`` through ``last_run_date``, in order.
@@ -207,8 +223,9 @@ def backfill(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore,
     Dates already recorded as finished are skipped, so a stopped catch-up
     resumes at the first unfinished date and a rerun changes nothing.  Up to
     ``chunk_days`` consecutive pending dates share one set of Spark jobs; each
-    chunk's dates are recorded only after its tables are written.  The marts
-    are reloaded into the warehouse after the last chunk.
+    chunk's dates are recorded only after its tables are written.  The raw sales are
+    read once, however many chunks there are.  The marts are reloaded into the
+    warehouse after the last chunk.
     """
     first, last = as_date(first_run_date), as_date(last_run_date)
     done = finished_run_dates(spark, sales_store.runs)
@@ -220,8 +237,11 @@ def backfill(spark: SparkSession, raw_sales: DataFrame, sales_store: SalesStore,
             chunks[-1].append(d)
         else:
             chunks.append([d])
-    for i, chunk in enumerate(chunks):
-        refresh_days(spark, raw_sales, sales_store, chunk, reload=i == len(chunks) - 1)
+    loaded = [raw_sales]
+    if len(chunks) > 1:
+        loaded = split_by_chunk(spark, raw_sales, f"{sales_store.extracts}/{uuid.uuid4().hex}", chunks)
+    for i, (chunk, rows) in enumerate(zip(chunks, loaded)):
+        refresh_days(spark, rows, sales_store, chunk, reload=i == len(chunks) - 1)
     return store.read_month_mart(spark, sales_store.mart)
 
 

@@ -171,8 +171,12 @@ def read_staged(spark: SparkSession, path: str, batch_col: str, batch_type: T.Da
 
 def read_staged_batches(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,
                         batches: list) -> DataFrame:
-    """The stored rows of ``batches``; other partitions are pruned, not read."""
-    return read_staged(spark, path, batch_col, batch_type).filter(F.col(batch_col).isin(batches))
+    """The stored rows of ``batches``; only their folders are listed and read."""
+    schema = staged_schema(batch_col, batch_type)
+    paths = [folder for partitions in batch_months(spark, path, batch_col, batches).values() for folder, _ in partitions]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
 
 def read_staged_months(spark: SparkSession, path: str, batch_col: str, batch_type: T.DataType,

@@ -91,6 +91,19 @@ def test_backfill_resumes_after_a_stop(spark, tmp_path):
     assert runs.count() == runs.select("run_date").distinct().count() == 21
 
 
+def test_backfill_reads_the_raw_sales_once(spark, tmp_path):
+    raw, read = frame(spark, COURSE_SALES, LOADS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    mart = refresh.backfill(spark, raw.mapInArrow(counted, raw.schema), _store(tmp_path), "2026-01-21", "2026-02-10", chunk_days=4)
+    assert read.value == raw.count()
+    assert sorted_rows(mart) == sorted_rows(sales.mtd_mart(raw))
+
+
 def test_month_rebuild_clears_lost_days_and_leaves_other_months(spark, tmp_path):
     raw = frame(spark, COURSE_SALES, LOADS)
     st = _store(tmp_path)
