@@ -86,6 +86,34 @@ def test_segmentations_are_drawn_by_weight():
         assert abs(drawn[ids] / 4000 - chance / sum(chances.values())) < 0.03
 
 
+def test_words_are_filtered_once(monkeypatch):
+    """Lattices stay for later texts; forgetting them changes no draw."""
+    lattice = subword_sampling.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], subword_sampling.VOCABULARY))
+    filtered, filter_words = [], lattice._filter
+    monkeypatch.setattr(lattice, "_filter", lambda *words: filtered.append(words) or filter_words(*words))
+    texts = ["a token and another  token", "日本語 tokenisation", "token 日本語 and ▁"]
+    first = [ids.tolist() for ids in lattice.encode(texts, [1, 2, 3])]
+    n_filtered = len(filtered)
+    assert [lattice.encode([text], [key])[0].tolist() for text, key in zip(texts, (1, 2, 3))] == first
+    assert len(filtered) == n_filtered
+    monkeypatch.setattr(subword_sampling, "KEPT_CHARS", 5)
+    monkeypatch.setattr(subword_sampling, "FILTER_CHARS", 7)
+    monkeypatch.setattr(subword_sampling, "BATCH_BYTES", 10)
+    assert [ids.tolist() for ids in lattice.encode(["quite new words", *texts], [9, 1, 2, 3])][1:] == first
+    assert len(filtered) > n_filtered + 1
+
+
+def test_documents_are_segmented_and_decoded_in_one_python_step(spark, tmp_path):
+    texts = ["", None, "two  spaces ", "▁ 日本語", "twice", "twice"]
+    docs = spark.createDataFrame([(min(i, 4), t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = subword_sampling.document_pieces(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    rows = found.collect()
+    assert len(rows) == 6 and all(r.lossless and r.n_pieces == len(r.piece_ids) for r in rows)
+    assert len({tuple(r.piece_ids) for r in rows if r.doc_id == 4}) == 1
+
+
 def test_main_text(spark):
     """Made-up pages: one marks its article, two neighbours share their menu and footer lines."""
     template = "<div>Home</div><div>Shop</div>{}<div>All rights reserved</div>"
